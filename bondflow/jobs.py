@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondflow.operators import amounts, companies, deals, reports, terms
+from bondflow.operators import amounts, companies, deals, filings, pages, reports, terms, underwriters
 from bondflow.operators import issues as iss
-from bondflow.session import cut_lineage
+from bondflow.plans import enrich, ingest
+from bondflow.session import cut_lineage, run_dir
 from bondflow.sources import issue_table
 from bondflow.sources.tables import Tables
 
@@ -168,3 +169,129 @@ def parse_single_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     requested = t.requests.where(F.col("isin").isNotNull()).select("isin")
     return deals.parse_single_deal(t.issues, requested)
+
+
+# --- register pages ---------------------------------------------------------------------
+
+SELECT_START = "2023-01-01"
+SELECT_END = "2023-12-31"
+
+
+def extract_issue_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_issue_fields(Tables(spark, tables_dir).issue_pages)
+
+
+def extract_call_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_call_terms(Tables(spark, tables_dir).issue_pages)
+
+
+def rename_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.rename_fields(Tables(spark, tables_dir).issue_pages)
+
+
+def latest_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.latest_issue_pages(Tables(spark, tables_dir).issue_pages)
+
+
+def select_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested ISINs whose code was granted in 2023."""
+    t = Tables(spark, tables_dir)
+    return pages.select_issues(t.requests, t.issue_pages, SELECT_START, SELECT_END)
+
+
+def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.read_requests(Tables(spark, tables_dir).requests)
+
+
+def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pages.pending_requests(t.requests, t.issues)
+
+
+def ingest_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingests into a fresh issue table under the shared folder and returns the new pages."""
+    t = Tables(spark, tables_dir)
+    return ingest.ingest(spark, t.requests, t.issue_pages, t.issues, run_dir(spark, "issue_table"))
+
+
+def append_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    appended = run_dir(spark, "issue_table")
+    ingest.ingest(spark, t.requests, t.issue_pages, t.issues, appended)
+    return ingest.issue_table(spark, t.issues, appended).select("pos", "isin", "issuer_name", "korean_title", "bookrunners")
+
+
+def page_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_refetch_changes(Tables(spark, tables_dir).issue_pages)
+
+
+# --- filings and underwriters -----------------------------------------------------------
+
+def _leads(t: Tables) -> DataFrame:
+    return filings.deal_leads(iss.number_tranches(t.issues, raw_issuer=True))
+
+
+def apply_issuer_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return filings.apply_issuer_aliases(t.issues.select("issuer_name"), t.aliases)
+
+
+def match_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return filings.match_filings(_leads(t), t.filings, t.aliases)
+
+
+def pick_prospectus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    leads = cut_lineage(_leads(t))
+    return filings.pick_prospectus(filings.match_filings(leads, t.filings, t.aliases), leads, t.filings)
+
+
+def extract_underwriter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return underwriters.extract_underwriter_rows(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
+
+
+def detect_role_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return underwriters.detect_role_layout(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
+
+
+def classify_underwriters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return underwriters.classify_underwriters(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
+
+
+def promote_comanagers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return underwriters.promote_comanagers(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
+
+
+def _aligned(t: Tables):
+    tranches = iss.number_tranches(t.issues, raw_issuer=True)
+    leads = cut_lineage(filings.deal_leads(tranches))
+    picked = cut_lineage(filings.pick_prospectus(filings.match_filings(leads, t.filings, t.aliases), leads, t.filings))
+    chosen = t.filings.join(picked.select("filing_id").distinct(), "filing_id", "left_semi")
+    tables = cut_lineage(underwriters.underwriter_tables(chosen))
+    return underwriters.align_tranche_tables(tranches, picked, underwriters.table_counts(tables)), tables
+
+
+def align_tranche_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    aligned, _ = _aligned(Tables(spark, tables_dir))
+    return aligned
+
+
+def collect_underwriter_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    aligned, tables = _aligned(Tables(spark, tables_dir))
+    return underwriters.collect_underwriter_lists(aligned, underwriters.table_lists(tables))
+
+
+def filing_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    leads = cut_lineage(_leads(t))
+    candidates = cut_lineage(filings.match_filings(leads, t.filings, t.aliases))
+    picked = filings.pick_prospectus(candidates, leads, t.filings)
+    chosen = t.filings.join(picked.select("filing_id").distinct(), "filing_id", "left_semi")
+    counts = underwriters.table_counts(underwriters.underwriter_tables(chosen))
+    return reports.filing_match_coverage(leads, candidates, picked, counts)
+
+
+def enrich_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return enrich.enrich(spark, t.requests, t.issue_pages, t.issues, t.filings, t.aliases, run_dir(spark, "issue_table"))

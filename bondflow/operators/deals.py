@@ -98,7 +98,7 @@ def with_tranche_record(rows: DataFrame, synd: DataFrame, profile: dict | None =
     d.update(profile or {})
     rows = rows.join(synd, "isin", "left")
     floating = F.col("floating")
-    eligible = ~((F.size("syndicate") == 1) & (F.col("syndicate")[0]["Id"] == C.PLACEHOLDER_BANK_ID))
+    eligible = ~((F.size("syndicate") == 1) & (F.get("syndicate", 0)["Id"] == C.PLACEHOLDER_BANK_ID))
     maturity = tagged_date(F.col("maturity_type_id"), C.iso_midnight("maturity_dt"))
     values = {
         "MarketTypeId": F.lit(d["market_type_id"]),
@@ -206,7 +206,7 @@ def build_syndicate_rows(tranches: DataFrame, ids: DataFrame) -> DataFrame:
         "isin",
         F.col("member_no").cast("int"),
         F.col("m.Id").alias("company_id"),
-        F.col("m.BankTitleIds")[0].alias("bank_title_id"),
+        F.get("m.BankTitleIds", 0).alias("bank_title_id"),
         F.col("m.Participation").alias("participation"),
         F.col("m.IsLeadLeft").alias("is_lead_left"),
     )
