@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondflow.operators import amounts, companies, deals, filings, pages, reports, terms, underwriters
+from bondflow.operators import (
+    amounts, audit, companies, deals, filings, pages, publish, reports, terms, underwriters, validate,
+)
 from bondflow.operators import issues as iss
+from bondflow.plans import build as build_plan
 from bondflow.plans import enrich, ingest
+from bondflow.plans import publish as publish_plan
 from bondflow.session import cut_lineage, run_dir
-from bondflow.sources import issue_table
+from bondflow.sources import deal_docs, issue_table
 from bondflow.sources.tables import Tables
 
 
@@ -295,3 +299,160 @@ def filing_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return enrich.enrich(spark, t.requests, t.issue_pages, t.issues, t.filings, t.aliases, run_dir(spark, "issue_table"))
+
+
+# --- stored documents, publishing and logs ----------------------------------------------
+
+def read_deal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deal_docs.read_deal_documents(Tables(spark, tables_dir).deal_docs)
+
+
+def flag_rank_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.flag_rank_eligibility(Tables(spark, tables_dir).deal_docs)
+
+
+def publish_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the pending documents into a fresh deal store under the shared folder."""
+    receipts = publish_plan.publish(spark, Tables(spark, tables_dir).deal_docs, run_dir(spark, "deal_store"))
+    return receipts.select("lead_isin", "status", "deal_number", "post_note")
+
+
+def build_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    receipts = publish_plan.publish(spark, t.deal_docs, run_dir(spark, "deal_store"))
+    flags = terms.exclude_warrant_deals(iss.number_tranches(t.issues))
+    return publish.build_post_log(receipts, flags)
+
+
+def pending_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return publish.pending_deals(iss.number_tranches(t.issues), t.post_log)
+
+
+def late_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return publish.late_tranches(iss.number_tranches(t.issues), t.post_log)
+
+
+def deal_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return publish.deal_number_collisions(t.post_log, t.deal_docs)
+
+
+def stale_pending_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return publish.stale_pending_documents(t.deal_docs, t.post_log)
+
+
+def build_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the deals not yet logged; the parse log and rejects are written beside them."""
+    t = Tables(spark, tables_dir)
+    out = run_dir(spark, "build_deals")
+    built, _ = build_plan.build(t.issues, t.companies, t.aliases, t.codes, t.post_log, rejects_path=f"{out}/rejects")
+    built = cut_lineage(built)
+    deals.build_parse_log(built).write.parquet(f"{out}/parse_log")
+    built.select("lead_isin", "body").write.json(f"{out}/documents")
+    return built.select("lead_isin", "isins", "document", "parse_notes")
+
+
+def build_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return build_plan.build_and_publish(
+        spark, t.issues, t.companies, t.aliases, t.codes, t.post_log, run_dir(spark, "deal_store")
+    )
+
+
+# --- audits and repairs -----------------------------------------------------------------
+
+def audit_missing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.audit_missing_requests(t.requests, t.post_log)
+
+
+def audit_amount_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.audit_amount_rejections(t.post_log, t.issues)
+
+
+def merge_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.merge_receipts(Tables(spark, tables_dir).post_log)
+
+
+def recover_deal_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.recover_deal_numbers(t.post_log, t.deal_docs)
+
+
+def propagate_lead_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.propagate_lead_outcome(Tables(spark, tables_dir).post_log)
+
+
+def repair_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the repaired log as a new snapshot and returns it."""
+    t = Tables(spark, tables_dir)
+    path = f"{run_dir(spark, 'post_log')}/repaired"
+    audit.repair_post_log(t.post_log, t.deal_docs).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def rank_backfill_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.rank_backfill_candidates(Tables(spark, tables_dir).post_log)
+
+
+def backfill_rank_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the updated documents as a new snapshot of the store."""
+    t = Tables(spark, tables_dir)
+    path = f"{run_dir(spark, 'deal_docs')}/backfilled"
+    audit.backfill_rank_flags(t.post_log, t.deal_docs).write.parquet(path)
+    return spark.read.parquet(path).select("deal_number", "changed", "n_tranches_set")
+
+
+def replace_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes a new snapshot of the store and the corrections that name no stored deal."""
+    t = Tables(spark, tables_dir)
+    out = run_dir(spark, "deal_docs")
+    replaced = audit.replace_tranches(t.deal_docs, t.corrections)
+    replaced.select("file_name", "body", "written_at", "deal_number", "replaced", "n_tranches", "tranche_isins") \
+        .write.parquet(f"{out}/replaced")
+    audit.orphan_corrections(t.deal_docs, t.corrections).write.parquet(f"{out}/orphan_corrections")
+    return spark.read.parquet(f"{out}/replaced").select("deal_number", "replaced", "n_tranches", "tranche_isins")
+
+
+def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.correction_impact(audit.replace_tranches(t.deal_docs, t.corrections))
+
+
+# --- reports ----------------------------------------------------------------------------
+
+def issuer_issuance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.issuer_issuance_by_year(iss.number_tranches(Tables(spark, tables_dir).issues))
+
+
+def monthly_issuance_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    rows = terms.with_seniority(terms.with_coupon_terms(iss.first_rows(t.issues)), t.codes)
+    return reports.monthly_issuance_volume(rows)
+
+
+def maturity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.maturity_profile(terms.with_maturity(iss.first_rows(Tables(spark, tables_dir).issues)))
+
+
+def floating_margin_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.floating_margin_by_month(terms.with_coupon_terms(iss.first_rows(Tables(spark, tables_dir).issues)))
+
+
+def syndicate_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.syndicate_size_distribution(iss.first_rows(Tables(spark, tables_dir).issues))
+
+
+def underwriter_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.underwriter_league_table(deal_docs.stored_deals(Tables(spark, tables_dir).deal_docs))
+
+
+def validate_issue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the rejects table under the shared folder and returns it."""
+    path = f"{run_dir(spark, 'rejects')}/issue_rows"
+    validate.rejected_rows(Tables(spark, tables_dir).issues).write.parquet(path)
+    return spark.read.parquet(path)
