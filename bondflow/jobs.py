@@ -19,6 +19,7 @@ from bondflow.plans import enrich, ingest
 from bondflow.plans import publish as publish_plan
 from bondflow.session import cut_lineage, run_dir
 from bondflow.sources import deal_docs, issue_table
+from bondflow.streaming import pages as page_stream
 from bondflow.sources.tables import Tables
 
 
@@ -456,3 +457,34 @@ def validate_issue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'rejects')}/issue_rows"
     validate.rejected_rows(Tables(spark, tables_dir).issues).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --- streaming --------------------------------------------------------------------------
+
+def stream_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the stored pages file into a fresh upserted table and returns the table."""
+    out = run_dir(spark, "page_stream")
+    query = page_stream.start(spark, tables_dir, f"{out}/table", f"{out}/checkpoint", file_glob="issue_pages*.parquet")
+    query.awaitTermination()
+    return page_stream.read_table(spark, f"{out}/table")
+
+
+def translate_unmapped_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    unmapped = companies.unmapped_names(companies.normalize_names(t.issues), t.companies, t.aliases)
+    return companies.translate_unmapped_names(unmapped)
+
+
+def export_issue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the review CSV under the shared folder and returns the rows read back."""
+    issues = Tables(spark, tables_dir).issues
+    path = f"{run_dir(spark, 'export')}/issues_csv"
+    keyed = iss.with_series_keys(issues)
+    order = [F.col(c).asc_nulls_last() for c in ("issuer_name", "listing_date", "series")] + [F.col("pos")]
+    rows = issue_table.export_rows(issues)
+    sortable = rows.join(keyed.select("pos", "series"), "pos").select(*rows.columns, "series")
+    issue_table.write_csv_sorted(sortable, path, order, drop=["series"])
+    back = issue_table.read_csv(spark, path, rows.columns)
+    return back.select(
+        F.col("pos").cast("bigint").alias("pos"), "isin", "issuer_name", "bookrunners", "bkr_parts", "comanagers", "cmgr_parts"
+    )

@@ -160,3 +160,64 @@ def unresolved_company_report(issues: DataFrame, ids: DataFrame) -> DataFrame:
         .groupBy("kind", "name")
         .agg(F.countDistinct("pos").alias("n_rows"), F.countDistinct("issuer_name").alias("n_issuers"))
     )
+
+
+# Revised Romanization of Hangul: initial consonants, vowels and final consonants, in
+# Unicode syllable order (syllable = 0xAC00 + (initial * 21 + vowel) * 28 + final).
+INITIALS = ["g", "kk", "n", "d", "tt", "r", "m", "b", "pp", "s", "ss", "", "j", "jj", "ch", "k", "t", "p", "h"]
+VOWELS = ["a", "ae", "ya", "yae", "eo", "e", "yeo", "ye", "o", "wa", "wae", "oe", "yo", "u", "wo", "we", "wi",
+          "yu", "eu", "ui", "i"]
+FINALS = ["", "k", "k", "k", "n", "n", "n", "t", "l", "k", "m", "l", "l", "l", "p", "l", "m", "p", "p", "t", "t",
+          "ng", "t", "t", "k", "t", "p", "t"]
+# Company-type endings and their English names, longest first.
+NAME_ENDINGS = [
+    ("투자증권", "INVESTMENT & SECURITIES"), ("파이낸스", "FINANCE CORP"), ("에너지", "ENERGY"),
+    ("중공업", "HEAVY INDUSTRIES"), ("캐피탈", "CAPITAL"), ("홀딩스", "HOLDINGS"), ("건설", "CONSTRUCTION"),
+    ("제약", "PHARMA"), ("카드", "CARD"), ("리스", "LEASE"), ("화학", "CHEMICAL"), ("산업", "INDUSTRIAL"),
+    ("전자", "ELECTRONICS"), ("물산", "TRADING"), ("금융", "FINANCE"), ("해운", "SHIPPING"),
+    ("통신", "TELECOM"), ("증권", "SECURITIES"), ("은행", "BANK"),
+]
+HANGUL_FIRST, HANGUL_LAST = 0xAC00, 0xD7A3
+
+
+def romanize(text) -> "F.Column":
+    """Hangul syllables romanized and separated by spaces, in capitals; other characters kept."""
+    ini = F.array(*[F.lit(x) for x in INITIALS])
+    vow = F.array(*[F.lit(x) for x in VOWELS])
+    fin = F.array(*[F.lit(x) for x in FINALS])
+
+    def syllable(ch):
+        cp = F.ascii(ch)
+        idx = cp - HANGUL_FIRST
+        roman = F.concat(
+            F.element_at(ini, (F.floor(idx / 588) + 1).cast("int")),
+            F.element_at(vow, (F.floor((idx % 588) / 28) + 1).cast("int")),
+            F.element_at(fin, ((idx % 28) + 1).cast("int")),
+        )
+        return F.when(cp.between(HANGUL_FIRST, HANGUL_LAST), roman).otherwise(ch)
+
+    chars = F.filter(F.split(text, ""), lambda c: c != "")
+    return F.upper(F.array_join(F.transform(chars, syllable), " "))
+
+
+def translate_unmapped_names(unmapped: DataFrame) -> DataFrame:
+    """Proposed English directory aliases for unmapped Korean names: the stem romanized,
+    a known company-type ending translated. Names without Hangul are left out."""
+    name = F.trim(C.lookup_name("name"))
+    ending = F.lit(None).cast("string")
+    english = F.lit(None).cast("string")
+    for ko, en in reversed(NAME_ENDINGS):
+        hit = name.endswith(ko) & (F.length(name) > len(ko))
+        ending = F.when(hit, F.lit(ko)).otherwise(ending)
+        english = F.when(hit, F.lit(en)).otherwise(english)
+    rows = (
+        unmapped.where(F.col("name").rlike("[가-힣]"))
+        .withColumn("_base", name)
+        .withColumn("_ending", ending)
+        .withColumn("_english", english)
+    )
+    stem = F.when(F.col("_ending").isNull(), F.col("_base")).otherwise(
+        F.expr("substring(_base, 1, length(_base) - length(_ending))")
+    )
+    proposal = F.concat_ws(" ", romanize(stem), F.col("_english"))
+    return rows.select("name", "reason", F.trim(proposal).alias("proposed_alias"))

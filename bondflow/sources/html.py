@@ -204,10 +204,10 @@ TABLE_ROW = pa.struct([("row_no", pa.int32()), ("cells", pa.list_(pa.string()))]
 
 
 def _rows_per_record(batches, keys: list[str], fn, out_fields: list[tuple[str, pa.DataType]]):
-    """Applies ``fn(html)`` to each row's ``html``; each returned record becomes an output row."""
+    """Applies ``fn(html)`` to each row's ``_html``; each returned record becomes an output row."""
     names = [n for n, _ in out_fields]
     for batch in batches:
-        htmls = batch.column("html").to_pylist()
+        htmls = batch.column("_html").to_pylist()
         take, cols = [], {n: [] for n in names}
         for i, html in enumerate(htmls):
             if html is None:
@@ -238,7 +238,7 @@ def extract_page_tables(pages: DataFrame, keys: list[str]) -> DataFrame:
     def run(batches):
         yield from _rows_per_record(batches, keys, _page_record, out)
 
-    return pages.select(*keys, "html").mapInArrow(run, ddl)
+    return pages.select(*keys, pages["html"].alias("_html")).mapInArrow(run, ddl)
 
 
 def extract_underwriter_tables(filings: DataFrame) -> DataFrame:
@@ -250,5 +250,5 @@ def extract_underwriter_tables(filings: DataFrame) -> DataFrame:
     def run(batches):
         yield from _rows_per_record(batches, ["filing_id"], _filing_records, out)
 
-    src = filings.where("terms_html IS NOT NULL").select("filing_id", filings["terms_html"].alias("html"))
+    src = filings.where("terms_html IS NOT NULL").select("filing_id", filings["terms_html"].alias("_html"))
     return src.mapInArrow(run, ddl)

@@ -39,3 +39,46 @@ def list_rejects(issues: DataFrame) -> DataFrame:
         F.lit("read_issue_table").alias("operator"),
         F.concat(F.lit("undecodable list: "), F.concat_ws(",", *bad)).alias("reason"),
     )
+
+
+def export_rows(issues: DataFrame) -> DataFrame:
+    """Issue rows as text, the four list columns as JSON arrays (undecodable lists as written)."""
+    rows = issues
+    for c in LIST_COLUMNS:
+        decoded = C.decode_list(c)
+        rows = rows.withColumn(c, F.when(decoded.isNotNull(), F.to_json(decoded)).otherwise(F.col(c)))
+    return rows.select(*[F.col(c).cast("string").alias(c) for c in issues.columns])
+
+
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
+def write_csv_sorted(rows: DataFrame, path: str, order: list, drop: list[str] = ()) -> None:
+    """Writes rows as one CSV folder with a single header line, sorted by ``order``.
+
+    The header travels as the first row of the sort, so the write stays parallel (no
+    funnel into one task) and the folder still has exactly one header line. Columns in
+    ``drop`` only serve the sort.
+    """
+    cols = [c for c in rows.columns if c not in drop]
+    header = rows.sparkSession.createDataFrame([tuple(cols)], ", ".join(f"`{c}` string" for c in cols))
+    for c in drop:
+        header = header.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
+    data = rows.select(*[F.col(c).cast("string") for c in cols], *drop)
+    keyed = header.withColumn("_h", F.lit(0)).unionByName(data.withColumn("_h", F.lit(1)))
+    (keyed.orderBy(F.col("_h"), *order).drop("_h", *drop)
+     .write.options(**CSV_OPTIONS).option("header", "false").mode("errorifexists").csv(path))
+
+
+def read_csv(spark, path: str, columns: list[str]) -> DataFrame:
+    """Reads a folder written by ``write_csv``: every column as text, the header line dropped."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    rows = spark.read.options(**CSV_OPTIONS).option("header", "false").schema(schema).csv(path)
+    return rows.where(~(F.col(columns[0]).eqNullSafe(F.lit(columns[0]))))
