@@ -147,13 +147,13 @@ def _ids(t: Tables) -> DataFrame:
 
 def build_syndicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return deals.build_syndicate_rows(iss.number_tranches(t.issues), _ids(t))
+    return deals.build_syndicate_rows(cut_lineage(iss.number_tranches(t.issues)), _ids(t))
 
 
 def build_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     tranches = iss.number_tranches(t.issues)
-    rows = deals.tranche_rows(tranches, t.codes)
+    rows = cut_lineage(deals.tranche_rows(tranches, t.codes))
     synd = deals.syndicates(deals.member_rows(rows), _ids(t), rows.select("isin"))
     return deals.with_tranche_record(rows, synd).select("isin", "lead_isin", "tranche_no", "tranche")
 

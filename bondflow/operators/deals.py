@@ -15,6 +15,7 @@ from bondflow.operators import amounts, terms
 from bondflow.operators.documents import (
     DEAL_FIELDS, MEMBER_FIELDS, TRANCHE_FIELDS, int_array, record, tagged_date,
 )
+from bondflow.session import cut_lineage
 from bondflow.sources.issue_table import decode_lists
 
 NO_BOOKRUNNER_NOTE = "no original book runner info"
@@ -187,8 +188,12 @@ def assemble_deals(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def build_deals(tranches: DataFrame, ids: DataFrame, codes: DataFrame, profile: dict | None = None) -> DataFrame:
-    """Numbered tranches and resolved ids to one document row per deal (see ``assemble_deals``)."""
-    rows = tranche_rows(tranches, codes)
+    """Numbered tranches and resolved ids to one document row per deal (see ``assemble_deals``).
+
+    The tranche rows feed both the syndicates and the tranche records, so they are
+    materialised once in the shared checkpoint folder.
+    """
+    rows = cut_lineage(tranche_rows(tranches, codes))
     synd = syndicates(member_rows(rows), ids, rows.select("isin"))
     return assemble_deals(with_tranche_record(rows, synd, profile), ids)
 

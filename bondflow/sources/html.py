@@ -13,7 +13,7 @@ entities decoded, never trimmed.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CELL = {"td", "th"}
 SECTION = {"thead", "tbody", "tfoot"}
 BLOCK = {"table", "div", "p", "ul", "ol", "dl", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "section", "hr"}
+_NEWLINE = re.compile("\n")
 ANCHOR_TEXT = "인수인"  # the "underwriter" header that marks an underwriter table
 ROLE_HEADER = "구분"  # the "category" header of tables with a role column
 
@@ -63,10 +64,7 @@ class _Builder(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.html = html
-        self.line_starts = [0]
-        for i, ch in enumerate(html):
-            if ch == "\n":
-                self.line_starts.append(i + 1)
+        self.line_starts = [0] + [m.end() for m in _NEWLINE.finditer(html)]
         self.root = Node("#root", [], None, 0)
         self.stack = [self.root]
 
@@ -227,6 +225,14 @@ def _key_ddl(df: DataFrame, keys: list[str]) -> str:
     return ", ".join(f"{k} {types[k]}" for k in keys)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows spread over the cluster's cores before a Python stage, when the input arrives in
+    fewer partitions than that (a small or single-file corpus). A large corpus already has
+    many partitions and is left as it is: no shuffle of the HTML at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def extract_page_tables(pages: DataFrame, keys: list[str]) -> DataFrame:
     """One row per page: (keys..., tables), each table with attribute names, id, th and td texts."""
     ddl = (
@@ -238,7 +244,8 @@ def extract_page_tables(pages: DataFrame, keys: list[str]) -> DataFrame:
     def run(batches):
         yield from _rows_per_record(batches, keys, _page_record, out)
 
-    return pages.select(*keys, pages["html"].alias("_html")).mapInArrow(run, ddl)
+    src = pages.select(*keys, pages["html"].alias("_html"))
+    return (src if pages.isStreaming else spread(src)).mapInArrow(run, ddl)
 
 
 def extract_underwriter_tables(filings: DataFrame) -> DataFrame:
@@ -251,4 +258,4 @@ def extract_underwriter_tables(filings: DataFrame) -> DataFrame:
         yield from _rows_per_record(batches, ["filing_id"], _filing_records, out)
 
     src = filings.where("terms_html IS NOT NULL").select("filing_id", filings["terms_html"].alias("_html"))
-    return src.mapInArrow(run, ddl)
+    return spread(src).mapInArrow(run, ddl)
