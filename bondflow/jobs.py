@@ -488,3 +488,7 @@ def export_issue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(
         F.col("pos").cast("bigint").alias("pos"), "isin", "issuer_name", "bookrunners", "bkr_parts", "comanagers", "cmgr_parts"
     )
+
+
+def issuer_english_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.issuer_english_names(Tables(spark, tables_dir).issues)

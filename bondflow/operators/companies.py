@@ -221,3 +221,21 @@ def translate_unmapped_names(unmapped: DataFrame) -> DataFrame:
     )
     proposal = F.concat_ws(" ", romanize(stem), F.col("_english"))
     return rows.select("name", "reason", F.trim(proposal).alias("proposed_alias"))
+
+
+def issuer_english_names(issues: DataFrame) -> DataFrame:
+    """Per bracket-free issuer name, the English name its tranches' English titles use most.
+
+    The English title ends with the series ('HAN BIT CAPITAL 116-1'); dropping that last
+    token leaves the name. Ties go to the alphabetically first name. Such names are the
+    romanized spellings the directory aliases need.
+    """
+    titled = issues.select(
+        C.strip_brackets("issuer_name").alias("issuer_name"),
+        F.trim(F.regexp_replace(F.trim("english_title"), r"\s+[0-9][^ ]*$", "")).alias("english_name"),
+    ).where(F.col("issuer_name").isNotNull() & F.col("english_name").isNotNull() & (F.col("english_name") != ""))
+    counts = titled.groupBy("issuer_name", "english_name").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("issuer_name").agg(
+        F.min_by("english_name", F.struct(-F.col("n"), F.col("english_name"))).alias("english_name"),
+        F.max("n").alias("n_titles"),
+    )
