@@ -12,22 +12,20 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def first_by(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """The row with the smallest ``order`` per ``key`` (a partial aggregate: map-side combine)."""
-    cols = [c for c in df.columns]
-    packed = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[F.col(c) for c in order])
-    return (
-        df.groupBy(*key)
-        .agg(F.min_by(packed, ordering).alias("_row"))
-        .select("_row.*")
-    )
+    """The row with the smallest ``order`` per ``key``.
+
+    Planned as ``row_number() = 1``: Catalyst prunes the columns nobody reads and inserts a
+    partial ``WindowGroupLimit`` before the shuffle, so each map task keeps one row per key
+    (a hot key is cut down map-side, like a partial aggregate).
+    """
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def last_by(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per ``key``."""
-    packed = F.struct(*[F.col(c) for c in df.columns])
-    ordering = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(*key).agg(F.max_by(packed, ordering).alias("_row")).select("_row.*")
+    """The row with the greatest ``order`` per ``key`` (see ``first_by``)."""
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
