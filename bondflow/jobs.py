@@ -48,7 +48,10 @@ def deal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- amounts ----------------------------------------------------------------------------
 
 def read_issue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return issue_table.read_issue_table(Tables(spark, tables_dir).issues)
+    """Decodes the list columns; rows that cannot be decoded go to a rejects table as well."""
+    issues = Tables(spark, tables_dir).issues
+    issue_table.list_rejects(issues).write.parquet(f"{run_dir(spark, 'rejects')}/issue_lists")
+    return issue_table.read_issue_table(issues)
 
 
 def normalize_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +116,7 @@ def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def company_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     cands = companies.company_candidates(companies.normalize_names(t.issues), t.companies, t.aliases)
-    return cands.select("name", "company_id", "proper_name", "country_id", "via_alias").dropDuplicates(
-        ["name", "company_id"]
-    )
+    return cands.select("name", "company_id", "proper_name", "country_id", "via_alias")
 
 
 def best_company(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bondflow.functions import columns as C
 from bondflow.sources.issue_table import decode_lists
 
-MIN_PHRASE = 3  # phrases of at most 2 characters are never searched
+SHORT_NAME = 2  # a clean name this short is looked up by its alias first
 
 
 def normalize_names(issues: DataFrame) -> DataFrame:
@@ -33,18 +33,18 @@ def normalize_names(issues: DataFrame) -> DataFrame:
 
 
 def directory_prefixes(companies: DataFrame) -> DataFrame:
-    """(prefix, company_id, proper_name, country_id) for every prefix of at least 3 characters
-    of an active company's lower-cased proper or local name."""
+    """(prefix, company_id, proper_name, country_id) for every prefix of an active company's
+    lower-cased proper or local name."""
     active = companies.where(F.col("is_active"))
     names = active.select(
         "company_id", "proper_name", "country_id",
         F.explode(F.array_distinct(F.array(F.lower("proper_name"), F.lower("local_name")))).alias("n"),
-    ).where(F.col("n").isNotNull() & (F.length("n") >= MIN_PHRASE))
+    ).where(F.col("n").isNotNull() & (F.length("n") >= 1))
     return (
         names.select(
             "company_id", "proper_name", "country_id",
             F.explode(
-                F.transform(F.sequence(F.lit(MIN_PHRASE), F.length("n")), lambda k: F.substring(F.col("n"), 1, k))
+                F.transform(F.sequence(F.lit(1), F.length("n")), lambda k: F.substring(F.col("n"), 1, k))
             ).alias("prefix"),
         )
         .dropDuplicates(["prefix", "company_id"])
@@ -66,8 +66,8 @@ def lookup_phrases(names: DataFrame, aliases: DataFrame) -> DataFrame:
     lk = lk.join(
         dir_alias.select(F.col("name").alias("clean_name"), F.col("alias").alias("clean_alias")), "clean_name", "left"
     )
-    phrase = F.when(F.length("clean_name") <= 2, F.coalesce("clean_alias", "clean_name")).otherwise(F.col("clean_name"))
-    lk = lk.withColumn("phrase", phrase).withColumn("short", F.length("phrase") <= 2)
+    phrase = F.when(F.length("clean_name") <= SHORT_NAME, F.coalesce("clean_alias", "clean_name")).otherwise(F.col("clean_name"))
+    lk = lk.withColumn("phrase", phrase).withColumn("short", F.length("phrase") <= SHORT_NAME)
     return lk.join(
         dir_alias.select(F.col("name").alias("phrase"), F.col("alias").alias("alias_phrase")), "phrase", "left"
     )
@@ -85,7 +85,7 @@ def company_candidates(names: DataFrame, companies: DataFrame, aliases: DataFram
     second = retry.join(prefixes, F.lower(retry["alias_phrase"]) == prefixes["prefix"]).select(
         retry["name"], retry["clean_name"], "company_id", "proper_name", "country_id", F.lit(True).alias("via_alias")
     )
-    return first.unionByName(second)
+    return first.unionByName(second).dropDuplicates(["name", "company_id"])
 
 
 def best_company(candidates: DataFrame, country_id: int = C.HOME_COUNTRY_ID) -> DataFrame:
@@ -127,8 +127,8 @@ def unmapped_names(names: DataFrame, companies: DataFrame, aliases: DataFrame) -
     clean = names.select(F.col("clean_name").alias("name")).distinct()
     clean = clean.join(dir_alias.select("name", F.lit(True).alias("has_alias")), "name", "left")
     no_alias = clean.where(F.col("has_alias").isNull())
-    short = no_alias.where(F.length("name") <= 2).select("name", F.lit("short").alias("reason"))
-    longer = no_alias.where(F.length("name") > 2)
+    short = no_alias.where(F.length("name") <= SHORT_NAME).select("name", F.lit("short").alias("reason"))
+    longer = no_alias.where(F.length("name") > SHORT_NAME)
     no_hit = longer.join(prefixes, F.lower(longer["name"]) == prefixes["prefix"], "left_anti").select(
         "name", F.lit("no_hit").alias("reason")
     )

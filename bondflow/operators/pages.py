@@ -64,16 +64,22 @@ def parse_pages(pages: DataFrame, keys: list[str] = PAGE_KEY) -> DataFrame:
     return field_pairs(extract_page_tables(pages, keys))
 
 
+def distinct_pages(parsed: DataFrame) -> DataFrame:
+    """One parsed page per (isin, fetched_at): a page stored twice is one page. Deduplicating
+    after parsing moves the extracted pairs through the shuffle, not the raw HTML."""
+    return parsed.dropDuplicates(PAGE_KEY)
+
+
 def extract_issue_fields(pages: DataFrame) -> DataFrame:
     """One row per page (isin, fetched_at) and remaining label."""
-    return parse_pages(pages).select(*PAGE_KEY, F.explode("pairs").alias("p")).select(
+    return distinct_pages(parse_pages(pages)).select(*PAGE_KEY, F.explode("pairs").alias("p")).select(
         *PAGE_KEY, F.col("p.label").alias("label"), F.col("p.value").alias("value")
     )
 
 
 def extract_call_terms(pages: DataFrame) -> DataFrame:
     """The first two label/value pairs of each page's call-option table."""
-    parsed = extract_page_tables(pages, PAGE_KEY)
+    parsed = distinct_pages(extract_page_tables(pages, PAGE_KEY))
     call = F.get(F.filter("tables", lambda t: t["table_id"] == CALL_TABLE_ID), 0)
     two = F.struct(
         F.slice(call["ths"], 1, 2).alias("ths"), F.slice(call["tds"], 1, 2).alias("tds"), call["table_no"].alias("table_no")
@@ -92,7 +98,7 @@ def _label_map(pairs: str = "pairs") -> Column:
 
 def rename_fields(pages: DataFrame) -> DataFrame:
     """One row per page with English columns for the main labels and ``extra_fields`` for the rest."""
-    parsed = parse_pages(pages).withColumn("_m", _label_map())
+    parsed = distinct_pages(parse_pages(pages)).withColumn("_m", _label_map())
     known = list(PIVOT_LABELS.values())
     cols = [F.try_element_at(F.col("_m"), F.lit(label)).alias(name) for name, label in PIVOT_LABELS.items()]
     extra = F.map_filter("_m", lambda k, v: ~k.isin(*known)).alias("extra_fields")

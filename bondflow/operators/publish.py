@@ -33,9 +33,9 @@ def flag_rank_eligibility(docs: DataFrame) -> DataFrame:
 def review(pending: DataFrame) -> DataFrame:
     """Status of each pending document: (lead_isin, file_name, status, deal_number, post_note, doc).
 
-    Rejected: the body is not a JSON object; a tranche's non-null participations do not sum
-    to its CurrencyAmount; the issuer or a syndicate bank is unresolved (-1). The note names
-    the first failing field.
+    Rejected: the body is not a JSON object; the issuer or a syndicate bank is unresolved (-1);
+    a tranche's non-null participations do not sum to its CurrencyAmount. The note names the
+    first failing field in document order.
     """
     tranches = F.coalesce(F.col("doc.Tranches"), F.array())
 
@@ -44,15 +44,20 @@ def review(pending: DataFrame) -> DataFrame:
         total = F.aggregate(parts, F.lit(0).cast("decimal(28,2)"), lambda a, m: (a + m["Participation"]).cast("decimal(28,2)"))
         return (F.size(parts) > 0) & ~total.eqNullSafe(t["CurrencyAmount"].cast("decimal(28,2)"))
 
-    bad_amount = F.exists(tranches, amount_off)
-    bad_issuer = F.coalesce(F.col("doc.IssuerId") == -1, F.lit(False))
-    bad_bank = F.exists(tranches, lambda t: F.exists(F.coalesce(t["Syndicate"], F.array()), lambda m: m["Id"] == -1))
-    note = (
-        F.when(~F.col("parsed"), "body")
-        .when(bad_amount, "CurrencyAmount")
-        .when(bad_issuer, "IssuerId")
-        .when(F.coalesce(bad_bank, F.lit(False)), "Syndicate.Id")
+    def bad_bank(t):
+        return F.exists(F.coalesce(t["Syndicate"], F.array()), lambda m: m["Id"] == -1)
+
+    # The first failing field in document order: IssuerId, then per tranche in order its
+    # CurrencyAmount (which precedes Syndicate in the tranche) and its Syndicate ids.
+    per_tranche = F.filter(
+        F.transform(
+            tranches,
+            lambda t: F.when(amount_off(t), F.lit("CurrencyAmount")).when(F.coalesce(bad_bank(t), F.lit(False)), F.lit("Syndicate.Id")),
+        ),
+        lambda x: x.isNotNull(),
     )
+    bad_issuer = F.coalesce(F.col("doc.IssuerId") == -1, F.lit(False))
+    note = F.when(~F.col("parsed"), "body").when(bad_issuer, "IssuerId").otherwise(F.get(per_tranche, 0))
     return pending.withColumn("post_note", note).select(
         "lead_isin", "file_name", "body", "doc",
         F.when(F.col("post_note").isNull(), "posted").otherwise("rejected").alias("status"),
