@@ -31,13 +31,13 @@ def read_issue_table(issues: DataFrame) -> DataFrame:
 
 def list_rejects(issues: DataFrame) -> DataFrame:
     """Rows whose lists cannot be decoded, with a reason, for the rejects table."""
-    decoded = decode_lists(issues)
     bad = [F.when(C.decode_list(c).isNull(), F.lit(c)) for c in LIST_COLUMNS]
-    return decoded.where(~F.col("lists_ok")).select(
+    undecodable = F.concat_ws(",", *bad)
+    return issues.where(undecodable != "").select(
         "pos",
         "isin",
         F.lit("read_issue_table").alias("operator"),
-        F.concat(F.lit("undecodable list: "), F.concat_ws(",", *bad)).alias("reason"),
+        F.concat(F.lit("undecodable list: "), undecodable).alias("reason"),
     )
 
 
