@@ -6,7 +6,7 @@ Repairs never overwrite their input: they return (and the plans write) a new sna
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.operators.documents import DEAL_FIELDS, record
@@ -35,15 +35,22 @@ def audit_amount_rejections(post_log: DataFrame, issues: DataFrame) -> DataFrame
 
 
 def merge_receipts(post_log: DataFrame) -> DataFrame:
-    """Each log row takes its deal's latest receipt (number and note), if there is one."""
-    order = F.when(F.col("deal_number").isNotNull(), F.struct("logged_at", "run_id"))
-    receipt = F.max_by(F.struct("deal_number", "post_note"), order).over(Window.partitionBy("lead_isin"))
-    has = F.max(F.col("deal_number").isNotNull().cast("int")).over(Window.partitionBy("lead_isin")) == 1
-    r = post_log.withColumn("_r", receipt).withColumn("_has", has)
+    """Each log row takes its deal's latest receipt (number and note), if there is one.
+
+    The receipt per lead ISIN is a partial aggregate joined back, so a deal with very many
+    log rows is combined map-side and its join can be split by adaptive execution.
+    """
+    receipts = (
+        post_log.where(F.col("deal_number").isNotNull())
+        .groupBy("lead_isin")
+        .agg(F.max_by(F.struct("deal_number", "post_note"), F.struct("logged_at", "run_id")).alias("_r"))
+    )
+    r = post_log.join(receipts, "lead_isin", "left")
+    has = F.col("_r").isNotNull()
     return r.select(
         "run_id", "isin", "lead_isin",
-        F.when(F.col("_has"), F.col("_r.deal_number")).otherwise(F.col("deal_number")).alias("deal_number"),
-        F.when(F.col("_has"), F.col("_r.post_note")).otherwise(F.col("post_note")).alias("post_note"),
+        F.when(has, F.col("_r.deal_number")).otherwise(F.col("deal_number")).alias("deal_number"),
+        F.when(has, F.col("_r.post_note")).otherwise(F.col("post_note")).alias("post_note"),
         "logged_at",
     )
 
@@ -68,16 +75,18 @@ def recover_deal_numbers(post_log: DataFrame, docs: DataFrame) -> DataFrame:
 def propagate_lead_outcome(post_log: DataFrame) -> DataFrame:
     """In deals with several log rows, every row takes the lead row's number and, if not
     null, its note. The latest lead row wins; deals without a lead row are unchanged."""
-    deal = Window.partitionBy("lead_isin")
     is_lead = F.col("isin") == F.col("lead_isin")
-    lead = F.max_by(F.struct("deal_number", "post_note"), F.when(is_lead, F.struct("logged_at", "run_id"))).over(deal)
-    has_lead = F.max(is_lead.cast("int")).over(deal) == 1
-    many = F.count(F.lit(1)).over(deal) > 1
-    r = post_log.withColumn("_lead", lead).withColumn("_apply", has_lead & many)
+    per_deal = post_log.groupBy("lead_isin").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.struct("deal_number", "post_note"), F.when(is_lead, F.struct("logged_at", "run_id"))).alias("_lead"),
+        F.max(is_lead.cast("int")).alias("_has_lead"),
+    )
+    r = post_log.join(per_deal, "lead_isin", "left")
+    apply = (F.col("_n") > 1) & (F.col("_has_lead") == 1)
     return r.select(
         "run_id", "isin", "lead_isin",
-        F.when(F.col("_apply"), F.col("_lead.deal_number")).otherwise(F.col("deal_number")).alias("deal_number"),
-        F.when(F.col("_apply") & F.col("_lead.post_note").isNotNull(), F.col("_lead.post_note"))
+        F.when(apply, F.col("_lead.deal_number")).otherwise(F.col("deal_number")).alias("deal_number"),
+        F.when(apply & F.col("_lead.post_note").isNotNull(), F.col("_lead.post_note"))
         .otherwise(F.col("post_note")).alias("post_note"),
         "logged_at",
     )

@@ -7,7 +7,7 @@ which searches filings, groups by the raw issuer name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.functions import columns as C
@@ -39,30 +39,44 @@ def number_tranches(issues: DataFrame, raw_issuer: bool = False) -> DataFrame:
 
     Rows with a null listing date belong to no deal. Within a deal, tranches are ordered by
     series as text (so 5-10 precedes 5-2), then ISIN; the first is the lead.
+
+    No step holds a whole deal in one task: rows are ranked in the global order (deal key,
+    series, ISIN) by range partitioning, which splits even a deal holding a third of all
+    rows across tasks; each deal's first rank, lead and size are partial aggregates; a
+    tranche's number is its rank minus its deal's first rank.
     """
     rows = with_series_keys(first_rows(issues)).where(F.col("listing_date").isNotNull())
     issuer = F.col("issuer_name") if raw_issuer else C.strip_brackets("issuer_name")
     rows = rows.withColumn("deal_issuer", issuer)
-    w = Window.partitionBy(*DEAL_KEY).orderBy("series", "isin")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.withColumn("tranche_no", (F.row_number().over(w) - 1).cast("int"))
-        .withColumn("lead_isin", F.first("isin").over(whole))
-        .withColumn("n_tranches", F.count(F.lit(1)).over(whole).cast("int"))
+    order = [F.col(c).asc_nulls_first() for c in (*DEAL_KEY, "series", "isin")]
+    ranked = global_rank(rows, order, "_rank")
+    deals = ranked.groupBy(*DEAL_KEY).agg(
+        F.min("_rank").alias("_first"),
+        F.min_by("isin", "_rank").alias("lead_isin"),
+        F.count(F.lit(1)).cast("int").alias("n_tranches"),
     )
+    on = [ranked[c].eqNullSafe(deals[c]) for c in DEAL_KEY]
+    return ranked.join(deals, on).select(
+        ranked["*"],
+        (ranked["_rank"] - deals["_first"]).cast("int").alias("tranche_no"),
+        deals["lead_isin"],
+        deals["n_tranches"],
+    ).drop("_rank")
 
 
 def group_tranches(tranches: DataFrame) -> DataFrame:
     """One row per deal: ordered ISINs, lead ISIN and tranche count."""
     return (
-        tranches.groupBy(*DEAL_KEY)
+        tranches.groupBy("lead_isin")
         .agg(
             F.array_sort(F.collect_list(F.struct("tranche_no", "isin"))).alias("_t"),
-            F.first("lead_isin").alias("lead_isin"),
+            F.first("deal_issuer").alias("issuer_name"),
+            F.first("listing_date").alias("listing_date"),
+            F.first("series_stem").alias("series_stem"),
             F.count(F.lit(1)).cast("int").alias("n_tranches"),
         )
         .select(
-            F.col("deal_issuer").alias("issuer_name"),
+            "issuer_name",
             "listing_date",
             "series_stem",
             "lead_isin",

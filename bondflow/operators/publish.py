@@ -8,11 +8,10 @@ collisions against the store and within the run before anything is appended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.functions import columns as C
-from bondflow.operators.issues import DEAL_KEY
 from bondflow.sources.deal_docs import with_document
 
 NO_BOOKRUNNER_NOTE = "no original book runner info"
@@ -107,19 +106,19 @@ def build_post_log(receipts: DataFrame, exclusions: DataFrame) -> DataFrame:
 def pending_deals(tranches: DataFrame, post_log: DataFrame) -> DataFrame:
     """Every tranche of deals with at least one ISIN missing from the post log."""
     logged = post_log.select("isin").distinct().withColumn("_logged", F.lit(True))
-    t = tranches.join(logged, "isin", "left")
-    missing = F.max(F.col("_logged").isNull().cast("int")).over(Window.partitionBy(*DEAL_KEY))
-    return t.withColumn("_missing", missing).where(F.col("_missing") == 1).select("isin", "lead_isin")
+    t = tranches.select("isin", "lead_isin").join(logged, "isin", "left")
+    pending = t.where(F.col("_logged").isNull()).select("lead_isin").distinct()
+    return tranches.select("isin", "lead_isin").join(pending, "lead_isin", "left_semi")
 
 
 def late_tranches(tranches: DataFrame, post_log: DataFrame) -> DataFrame:
     """Tranches absent from the post log whose deal has a logged ISIN; the logged lead ISIN."""
     logged = post_log.groupBy("isin").agg(F.min("lead_isin").alias("_logged_lead"))
-    t = tranches.join(logged, "isin", "left")
-    deal_lead = F.min("_logged_lead").over(Window.partitionBy(*DEAL_KEY))
+    t = tranches.select("isin", "lead_isin").join(logged, "isin", "left")
+    per_deal = t.groupBy("lead_isin").agg(F.min("_logged_lead").alias("logged_lead_isin"))
     return (
-        t.withColumn("logged_lead_isin", deal_lead)
-        .where(F.col("_logged_lead").isNull() & F.col("logged_lead_isin").isNotNull())
+        t.where(F.col("_logged_lead").isNull())
+        .join(per_deal.where(F.col("logged_lead_isin").isNotNull()), "lead_isin")
         .select("isin", F.col("lead_isin").alias("deal_lead_isin"), "logged_lead_isin")
     )
 

@@ -7,12 +7,11 @@ columns, so a change of code id needs no code change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.functions import columns as C
 from bondflow.operators.common import first_by, sized_broadcast
-from bondflow.operators.issues import DEAL_KEY
 
 WARRANT_BOND = "일반채권 -분리형BW"  # special bond type of a bond with detachable warrants
 COVERED_BOND = "커버드본드"  # guarantee text of a covered bond
@@ -154,16 +153,12 @@ def apply_defaults(isins: DataFrame, profile: dict | None = None) -> DataFrame:
 
 
 def exclude_warrant_deals(tranches: DataFrame) -> DataFrame:
-    """Per tranche: excluded when the deal's lead tranche is a bond with detachable warrants.
-
-    The window reuses the deal-key partitioning of ``number_tranches``: no extra shuffle.
-    """
+    """Per tranche: excluded when the deal's lead tranche is a bond with detachable warrants."""
     is_warrant = F.coalesce(F.col("special_bond_type").contains(WARRANT_BOND), F.lit(False))
-    deal = Window.partitionBy(*DEAL_KEY)
-    excluded = F.coalesce(F.max(F.when(F.col("tranche_no") == 0, is_warrant)).over(deal), F.lit(False))
-    return tranches.withColumn("excluded", excluded).select(
+    leads = tranches.where(F.col("tranche_no") == 0).select("lead_isin", is_warrant.alias("excluded"))
+    return tranches.select("isin", "lead_isin").join(leads, "lead_isin", "left").select(
         "isin",
         "lead_isin",
-        "excluded",
+        F.coalesce("excluded", F.lit(False)).alias("excluded"),
         F.when(F.col("excluded"), F.lit(-1).cast("bigint")).alias("deal_number"),
     )
