@@ -433,7 +433,7 @@ def issuer_issuance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_issuance_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    rows = terms.with_seniority(terms.with_coupon_terms(iss.first_rows(t.issues)), t.codes)
+    rows = terms.with_seniority(terms.with_coupon_terms(iss.first_rows(t.issues)), terms.code_lookup(t.codes))
     return reports.monthly_issuance_volume(rows)
 
 

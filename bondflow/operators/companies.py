@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.functions import columns as C
+from bondflow.session import cut_lineage
 from bondflow.sources.issue_table import decode_lists
 
 SHORT_NAME = 2  # a clean name this short is looked up by its alias first
@@ -114,8 +115,11 @@ def attach_company_ids(names: DataFrame, best: DataFrame) -> DataFrame:
 
 
 def resolve_names(issues: DataFrame, companies: DataFrame, aliases: DataFrame) -> DataFrame:
-    """normalize_names, then candidates, best match and ids: (kind, name, company_id)."""
-    names = normalize_names(issues)
+    """normalize_names, then candidates, best match and ids: (kind, name, company_id).
+
+    The distinct names feed three branches, so they are materialised once.
+    """
+    names = cut_lineage(normalize_names(issues))
     best = best_company(company_candidates(names, companies, aliases))
     return attach_company_ids(names, best)
 

@@ -67,13 +67,14 @@ def syndicates(deduped: DataFrame, ids: DataFrame, tranche_isins: DataFrame) ->
 
 def tranche_rows(tranches: DataFrame, codes: DataFrame) -> DataFrame:
     """Numbered deal tranches with decoded lists, members, dates, maturity, coupon terms and codes."""
+    lookup = terms.code_lookup(codes)
     rows = amounts.with_members(decode_lists(tranches))
     rows = terms.with_dates(rows)
     rows = terms.with_maturity(rows)
     rows = terms.with_coupon_terms(rows)
-    rows = terms.with_coupon_frequency(rows, codes)
-    rows = terms.with_seniority(rows, codes)
-    return terms.with_issue_type_id(rows, codes)
+    rows = terms.with_coupon_frequency(rows, lookup)
+    rows = terms.with_seniority(rows, lookup)
+    return terms.with_issue_type_id(rows, lookup)
 
 
 def member_rows(rows: DataFrame) -> DataFrame:

@@ -48,20 +48,24 @@ def number_tranches(issues: DataFrame, raw_issuer: bool = False) -> DataFrame:
     rows = with_series_keys(first_rows(issues)).where(F.col("listing_date").isNotNull())
     issuer = F.col("issuer_name") if raw_issuer else C.strip_brackets("issuer_name")
     rows = rows.withColumn("deal_issuer", issuer)
+    # Rank a narrow projection (the ranking materialises its input), then join the numbers
+    # back by ISIN, so scans of the issue table still read only the columns callers use.
+    keys = rows.select("isin", *DEAL_KEY, "series")
     order = [F.col(c).asc_nulls_first() for c in (*DEAL_KEY, "series", "isin")]
-    ranked = global_rank(rows, order, "_rank")
+    ranked = global_rank(keys, order, "_rank")
     deals = ranked.groupBy(*DEAL_KEY).agg(
         F.min("_rank").alias("_first"),
         F.min_by("isin", "_rank").alias("lead_isin"),
         F.count(F.lit(1)).cast("int").alias("n_tranches"),
     )
     on = [ranked[c].eqNullSafe(deals[c]) for c in DEAL_KEY]
-    return ranked.join(deals, on).select(
-        ranked["*"],
+    numbered = ranked.join(deals, on).select(
+        ranked["isin"],
         (ranked["_rank"] - deals["_first"]).cast("int").alias("tranche_no"),
         deals["lead_isin"],
         deals["n_tranches"],
-    ).drop("_rank")
+    )
+    return rows.join(numbered, "isin")
 
 
 def group_tranches(tranches: DataFrame) -> DataFrame:

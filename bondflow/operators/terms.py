@@ -40,11 +40,17 @@ def attach_codes(codes: DataFrame) -> DataFrame:
     return first_by(codes, ["list", "name"], ["pos"]).select("list", "name", "id")
 
 
-def _code_lookup(codes: DataFrame, list_name: str, name_col: str, id_col: str) -> DataFrame:
-    table = attach_codes(codes).where(F.col("list") == list_name).select(
-        F.col("name").alias(name_col), F.col("id").alias(id_col)
-    )
-    return sized_broadcast(table)
+def code_lookup(codes: DataFrame) -> DataFrame:
+    """The (list, name, id) lookup of ``attach_codes``, broadcast after one row-count check.
+
+    The ``with_*`` helpers take this table, so a job joining several code lists checks
+    its size once.
+    """
+    return sized_broadcast(attach_codes(codes))
+
+
+def _code_lookup(lookup: DataFrame, list_name: str, name_col: str, id_col: str) -> DataFrame:
+    return lookup.where(F.col("list") == list_name).select(F.col("name").alias(name_col), F.col("id").alias(id_col))
 
 
 def with_dates(rows: DataFrame) -> DataFrame:
@@ -102,14 +108,16 @@ def derive_coupon_terms(issues: DataFrame) -> DataFrame:
     )
 
 
-def with_coupon_frequency(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Adds ``coupon_frequency_id`` (fixed) and ``coupon_set_frequency_id`` (floating)."""
+def with_coupon_frequency(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Adds ``coupon_frequency_id`` (fixed) and ``coupon_set_frequency_id`` (floating).
+
+    ``lookup`` is the table of ``code_lookup``."""
     cycle = C.cycle_months("interest_calculation_cycle_months")
     name = F.when(F.col("initial_interest_payment_date").isNull(), F.lit("None"))
     for months, label in CYCLE_NAMES.items():
         name = name.when(cycle == months, F.lit(label))
     rows = rows.withColumn("_freq_name", name)
-    rows = rows.join(_code_lookup(codes, "CouponFrequency", "_freq_name", "_freq_code"), "_freq_name", "left")
+    rows = rows.join(_code_lookup(lookup, "CouponFrequency", "_freq_name", "_freq_code"), "_freq_name", "left")
     freq = F.when(F.col("_freq_name").isNull(), F.lit(-1)).otherwise(F.col("_freq_code"))
     return (
         rows.withColumn("coupon_frequency_id", F.when(~F.col("floating"), freq).cast("int"))
@@ -119,14 +127,15 @@ def with_coupon_frequency(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def derive_coupon_frequency(issues: DataFrame, codes: DataFrame) -> DataFrame:
-    rows = with_coupon_frequency(with_coupon_terms(issues), codes)
+    rows = with_coupon_frequency(with_coupon_terms(issues), code_lookup(codes))
     return rows.select("pos", "coupon_frequency_id", "coupon_set_frequency_id")
 
 
-def with_seniority(rows: DataFrame, codes: DataFrame) -> DataFrame:
+def with_seniority(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Adds ``seniority_id`` and ``is_subordinated``; ``lookup`` is the table of ``code_lookup``."""
     name = F.when(F.col("guarantee_collateral") == COVERED_BOND, "Senior Secured").otherwise("Senior Unsecured")
     rows = rows.withColumn("_sen_name", name).join(
-        _code_lookup(codes, "Seniority", "_sen_name", "seniority_id"), "_sen_name", "left"
+        _code_lookup(lookup, "Seniority", "_sen_name", "seniority_id"), "_sen_name", "left"
     )
     return rows.withColumn(
         "is_subordinated", ~F.coalesce(F.col("seniority_id").isin(1, 2), F.lit(False))
@@ -134,11 +143,12 @@ def with_seniority(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def derive_seniority(issues: DataFrame, codes: DataFrame) -> DataFrame:
-    return with_seniority(issues, codes).select("pos", F.col("seniority_id").cast("int"), "is_subordinated")
+    return with_seniority(issues, code_lookup(codes)).select("pos", F.col("seniority_id").cast("int"), "is_subordinated")
 
 
-def with_issue_type_id(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    return rows.join(_code_lookup(codes, "IssueType", "issue_type", "issue_type_id"), "issue_type", "left")
+def with_issue_type_id(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Adds ``issue_type_id`` for ``issue_type``; ``lookup`` is the table of ``code_lookup``."""
+    return rows.join(_code_lookup(lookup, "IssueType", "issue_type", "issue_type_id"), "issue_type", "left")
 
 
 def apply_defaults(isins: DataFrame, profile: dict | None = None) -> DataFrame:
