@@ -35,21 +35,18 @@ def normalize_names(issues: DataFrame) -> DataFrame:
 
 def directory_prefixes(companies: DataFrame) -> DataFrame:
     """(prefix, company_id, proper_name, country_id) for every prefix of an active company's
-    lower-cased proper or local name."""
+    lower-cased proper or local name. A company's prefixes are de-duplicated within its own
+    row, so building the table needs no shuffle."""
+    def prefixes(name):
+        n = F.lower(name)
+        return F.when(
+            n.isNotNull() & (F.length(n) >= 1),
+            F.transform(F.sequence(F.lit(1), F.length(n)), lambda k: F.substring(n, 1, k)),
+        ).otherwise(F.array().cast("array<string>"))
+
     active = companies.where(F.col("is_active"))
-    names = active.select(
-        "company_id", "proper_name", "country_id",
-        F.explode(F.array_distinct(F.array(F.lower("proper_name"), F.lower("local_name")))).alias("n"),
-    ).where(F.col("n").isNotNull() & (F.length("n") >= 1))
-    return (
-        names.select(
-            "company_id", "proper_name", "country_id",
-            F.explode(
-                F.transform(F.sequence(F.lit(1), F.length("n")), lambda k: F.substring(F.col("n"), 1, k))
-            ).alias("prefix"),
-        )
-        .dropDuplicates(["prefix", "company_id"])
-    )
+    both = F.array_distinct(F.concat(prefixes(F.col("proper_name")), prefixes(F.col("local_name"))))
+    return active.select("company_id", "proper_name", "country_id", F.explode(both).alias("prefix"))
 
 
 def _directory_aliases(aliases: DataFrame) -> DataFrame:
@@ -75,18 +72,24 @@ def lookup_phrases(names: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def company_candidates(names: DataFrame, companies: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per (name, candidate company), with ``via_alias`` when the retry found it."""
+    """One row per (name, candidate company), with ``via_alias`` when the retry found it.
+
+    The first search and the alias retry are one join against the prefix table; retry hits
+    are kept only for names whose first search found nothing.
+    """
     prefixes = directory_prefixes(companies)
     lk = lookup_phrases(names, aliases).where(~F.col("short"))
-    first = lk.join(prefixes, F.lower(lk["phrase"]) == prefixes["prefix"]).select(
-        lk["name"], lk["clean_name"], "company_id", "proper_name", "country_id", F.lit(False).alias("via_alias")
+    searches = lk.select("name", "clean_name", F.lower("phrase").alias("prefix"), F.lit(False).alias("via_alias")).unionByName(
+        lk.where(F.col("alias_phrase").isNotNull()).select(
+            "name", "clean_name", F.lower("alias_phrase").alias("prefix"), F.lit(True).alias("via_alias")
+        )
     )
-    missed = lk.join(first.select("name", "clean_name").distinct(), ["name", "clean_name"], "left_anti")
-    retry = missed.where(F.col("alias_phrase").isNotNull())
-    second = retry.join(prefixes, F.lower(retry["alias_phrase"]) == prefixes["prefix"]).select(
-        retry["name"], retry["clean_name"], "company_id", "proper_name", "country_id", F.lit(True).alias("via_alias")
+    hits = searches.join(prefixes, "prefix").select(
+        "name", "clean_name", "company_id", "proper_name", "country_id", "via_alias"
     )
-    return first.unionByName(second).dropDuplicates(["name", "company_id"])
+    found_first = hits.where(~F.col("via_alias")).select("name", "clean_name").distinct()
+    retry = hits.where(F.col("via_alias")).join(found_first, ["name", "clean_name"], "left_anti")
+    return hits.where(~F.col("via_alias")).unionByName(retry).dropDuplicates(["name", "company_id"])
 
 
 def best_company(candidates: DataFrame, country_id: int = C.HOME_COUNTRY_ID) -> DataFrame:
