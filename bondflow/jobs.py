@@ -347,20 +347,21 @@ def stale_pending_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds the deals not yet logged; the parse log and rejects are written beside them."""
+    """Builds every deal not yet in this run folder's parse log; the parse log, documents and
+    rejects are written beside them, so a rerun on the same folder builds nothing again."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "build_deals")
-    built, _ = build_plan.build(t.issues, t.companies, t.aliases, t.codes, t.post_log, rejects_path=f"{out}/rejects")
-    built = cut_lineage(built)
-    deals.build_parse_log(built).write.parquet(f"{out}/parse_log")
-    built.select("lead_isin", "body").write.json(f"{out}/documents")
+    built = build_plan.build_resumable(spark, t.issues, t.companies, t.aliases, t.codes,
+                                       run_dir(spark, "build_deals"), run_id=1)
     return built.select("lead_isin", "isins", "document", "parse_notes")
 
 
 def build_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the deals the post log does not cover and publishes them into a fresh store;
+    deals posted among the stored documents count as already published."""
     t = Tables(spark, tables_dir)
     return build_plan.build_and_publish(
-        spark, t.issues, t.companies, t.aliases, t.codes, t.post_log, run_dir(spark, "deal_store")
+        spark, t.issues, t.companies, t.aliases, t.codes, t.post_log, run_dir(spark, "deal_store"),
+        published_docs=t.deal_docs,
     )
 
 

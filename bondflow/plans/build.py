@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from bondflow.operators import companies, deals, publish as pb, terms, validate
 from bondflow.operators import issues as iss
 from bondflow.plans.publish import publish
-from bondflow.session import cut_lineage
-from bondflow.sources.deal_docs import document_json
+from bondflow.session import cut_lineage, path_exists
+from bondflow.sources.deal_docs import document_json, with_document
 
 
 def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame,
@@ -25,8 +25,9 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
 
     Documents: one row per deal to build (lead_isin, isins, document, parse_notes, body).
     Deals come from the whole table, so a pending deal keeps all its tranches. With
-    ``post_log``, deals whose ISINs are all logged are skipped; with ``isins``, only deals
-    containing one of them are built.
+    ``post_log`` (any table with an ``isin`` column: a post log or an earlier parse log),
+    deals whose ISINs are all logged are skipped; with ``isins``, only deals containing
+    one of them are built.
     """
     checked = validate.validate_issue_rows(issues)
     if rejects_path is not None:
@@ -46,6 +47,24 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
     return built, flags
 
 
+PARSE_LOG_SCHEMA = "isin string, lead_isin string, parse_notes array<string>, run_id bigint"
+
+
+def build_resumable(spark: SparkSession, issues: DataFrame, companies_df: DataFrame, aliases: DataFrame,
+                    codes: DataFrame, out_dir: str, run_id: int) -> DataFrame:
+    """Builds the deals not yet in the parse log under ``out_dir`` and appends their parse
+    log, documents and rejects there; returns the documents of this run."""
+    log_path = f"{out_dir}/parse_log"
+    parsed = spark.read.schema(PARSE_LOG_SCHEMA).parquet(log_path) if path_exists(spark, log_path) else None
+    built, _ = build(issues, companies_df, aliases, codes, parsed, rejects_path=f"{out_dir}/rejects/run={run_id}")
+    built = cut_lineage(built)
+    deals.build_parse_log(built).withColumn("run_id", F.lit(run_id).cast("bigint")).write.mode("append").parquet(log_path)
+    built.select("lead_isin", "body", F.lit(run_id).cast("bigint").alias("run_id")).write.mode("append").parquet(
+        f"{out_dir}/documents"
+    )
+    return built
+
+
 def as_deal_docs(built: DataFrame) -> DataFrame:
     """Built deals as pending documents: (file_name, body, written_at)."""
     return built.select(
@@ -55,9 +74,16 @@ def as_deal_docs(built: DataFrame) -> DataFrame:
 
 def build_and_publish(spark: SparkSession, issues: DataFrame, companies_df: DataFrame, aliases: DataFrame,
                       codes: DataFrame, post_log: DataFrame | None, store_dir: str,
-                      isins: DataFrame | None = None) -> DataFrame:
-    """Builds pending deals, publishes them and returns this run's post-log rows."""
+                      isins: DataFrame | None = None, published_docs: DataFrame | None = None) -> DataFrame:
+    """Builds the deals the post log does not cover, publishes them and returns this run's
+    post-log rows. Deals already posted among ``published_docs`` are never sent again."""
     built, flags = build(issues, companies_df, aliases, codes, post_log, isins)
     docs = cut_lineage(as_deal_docs(built))
-    receipts = publish(spark, docs, store_dir)
+    published = None
+    if published_docs is not None:
+        published = (
+            with_document(published_docs).where(F.col("posted") & F.col("deal_number").isNotNull())
+            .select("deal_number", "lead_isin")
+        )
+    receipts = publish(spark, docs, store_dir, published=published)
     return pb.build_post_log(receipts, flags)

@@ -32,11 +32,19 @@ def read_receipts(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return spark.read.schema(RECEIPT_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
-def publish(spark: SparkSession, docs: DataFrame, store_dir: str, run_id: int | None = None) -> DataFrame:
+def publish(spark: SparkSession, docs: DataFrame, store_dir: str, run_id: int | None = None,
+            published: DataFrame | None = None) -> DataFrame:
     """Sends pending documents; returns this run's receipts (lead_isin, status, deal_number,
-    post_note, isins)."""
+    post_note, isins, doc).
+
+    ``published`` adds (deal_number, lead_isin) pairs published outside this store: those
+    deals are not sent again and their numbers count in the collision check.
+    """
     run_id = int(time.time() * 1000) if run_id is None else run_id
     store = read_store(spark, store_dir)
+    if published is not None:
+        held = published.select("deal_number", "lead_isin")
+        store = held if store is None else store.select("deal_number", "lead_isin").unionByName(held)
     reviewed = pb.review(pb.pending_documents(docs, store))
     reviewed = cut_lineage(pb.receipt_isins(pb.block_collisions(reviewed, store)))
     now = F.current_timestamp()

@@ -13,11 +13,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from bondflow.operators import audit, pages as pg
+from bondflow.plans import build as build_plan
 from bondflow.plans import ingest as ingest_plan
 from bondflow.plans import publish as publish_plan
 from bondflow.sources import issue_table
 from bondflow.streaming import pages as page_stream
 from tests.helpers import issue, table
+from tests.test_rules import codes
 
 
 def page_html(isin: str, name: str, size: str) -> str:
@@ -168,3 +170,17 @@ def test_export_round_trip_single_header(spark, tmp_path):
     assert text.count("pos,issuer_code") == 1
     exported = {r.pos: r.bookrunners for r in out.collect()}
     assert json.loads(exported["0"]) == ["a, b", "c's"] and exported["1"] == "['\\xa0']"
+
+
+def test_build_resumes_from_its_parse_log(spark, tmp_path):
+    issues_df = table(spark, "issues", [issue(0, "A", "가나 1-1"), issue(1, "B", "가나 1-2"), issue(2, "C", "다라 2-1")])
+    comp = table(spark, "companies", [])
+    al = table(spark, "aliases", [])
+    first = build_plan.build_resumable(spark, issues_df, comp, al, codes(spark), str(tmp_path), run_id=1)
+    assert sorted(r.lead_isin for r in first.collect()) == ["A", "C"]
+    again = build_plan.build_resumable(spark, issues_df, comp, al, codes(spark), str(tmp_path), run_id=2)
+    assert again.count() == 0
+    more = table(spark, "issues", [issue(0, "A", "가나 1-1"), issue(1, "B", "가나 1-2"), issue(2, "C", "다라 2-1"),
+                                   issue(3, "D", "가나 1-3")])
+    late = build_plan.build_resumable(spark, more, comp, al, codes(spark), str(tmp_path), run_id=3)
+    assert [r.isins for r in late.collect()] == [["A", "B", "D"]]
