@@ -60,3 +60,20 @@ def tranche_array(text: Column) -> Column:
 def document_json(doc: Column) -> Column:
     """A document as JSON text with every field written, nulls included."""
     return F.to_json(doc, {"ignoreNullFields": "false"})
+
+
+def read_document_files(spark, folder: str) -> DataFrame:
+    """A folder of deal documents, one JSON file each, as (file_name, body, written_at)."""
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    )
+    return files
+
+
+def write_documents(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Deal documents as JSON Lines, null fields written out, one line per deal.
+
+    ``documents`` has ``lead_isin`` and the nested ``document``."""
+    documents.select("lead_isin", F.col("document")).write.mode(mode).option("ignoreNullFields", "false").json(path)

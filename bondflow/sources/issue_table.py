@@ -82,3 +82,17 @@ def read_csv(spark, path: str, columns: list[str]) -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in columns)
     rows = spark.read.options(**CSV_OPTIONS).option("header", "false").schema(schema).csv(path)
     return rows.where(~(F.col(columns[0]).eqNullSafe(F.lit(columns[0]))))
+
+
+def read_issue_csv(spark, path: str) -> DataFrame:
+    """An issue table saved as CSV with one header line (quotes doubled, cells may span lines),
+    every column as text, bound by name to the issue-table schema; absent columns are null."""
+    from bondflow.sources.tables import ISSUE_PAGE_FIELDS
+
+    raw = spark.read.options(**CSV_OPTIONS).option("header", "true").option("inferSchema", "false").csv(path)
+    cols = {c.strip(): c for c in raw.columns}
+    out = [
+        (F.col(f"`{cols[c]}`") if c in cols else F.lit(None)).cast("string").alias(c)
+        for c in ["pos", *ISSUE_PAGE_FIELDS, *LIST_COLUMNS]
+    ]
+    return raw.select(*out).withColumn("pos", F.col("pos").try_cast("bigint"))

@@ -70,7 +70,7 @@ def docs(spark):
     bad_bank["Tranches"][0]["Syndicate"][0]["Id"] = -1
     t = dt.datetime(2025, 1, 1)
     return table(spark, "deal_docs", [
-        {"file_name": "A1.json", "body": "﻿" + json.dumps(DOC_OK), "written_at": t},
+        {"file_name": "A1.json", "body": "\ufeff" + json.dumps(DOC_OK), "written_at": t},
         {"file_name": "B1.json", "body": json.dumps(bad_amount), "written_at": t},
         {"file_name": "C1.json", "body": json.dumps(bad_bank), "written_at": t},
         {"file_name": "D1.json", "body": json.dumps(DOC_OK)[:40], "written_at": t},
