@@ -106,11 +106,14 @@ def rename_fields(pages: DataFrame) -> DataFrame:
 
 
 def english_fields(pairs: str = "pairs") -> Column:
-    """Page pairs as a map keyed by English column name (unknown labels keep their label)."""
+    """Page pairs as a map keyed by English column name (unknown labels keep their label).
+    Should a kept label equal another label's English name, the later pair wins."""
     names = F.create_map(*[x for k, v in FIELD_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    return F.map_from_entries(
-        F.transform(pairs, lambda p: F.struct(F.coalesce(F.try_element_at(names, p["label"]), p["label"]), p["value"]))
+    renamed = F.transform(
+        pairs, lambda p: F.struct(F.coalesce(F.try_element_at(names, p["label"]), p["label"]).alias("k"), p["value"].alias("v"))
     )
+    last = F.filter(renamed, lambda e, i: ~F.exists(F.slice(renamed, i + 2, F.size(renamed)), lambda q: q["k"] == e["k"]))
+    return F.map_from_entries(last)
 
 
 def latest_issue_pages(pages: DataFrame) -> DataFrame:

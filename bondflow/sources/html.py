@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CELL = {"td", "th"}
+RAW_TEXT = {"script", "style"}  # their contents are code, not text
 SECTION = {"thead", "tbody", "tfoot"}
 BLOCK = {"table", "div", "p", "ul", "ol", "dl", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "section", "hr"}
 _NEWLINE = re.compile("\n")
@@ -120,7 +121,8 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        if self.stack[-1].tag not in RAW_TEXT:
+            self.stack[-1].children.append(data)
 
 
 def parse(html: str) -> Node:
@@ -137,7 +139,7 @@ def page_tables(html: str) -> list[tuple]:
     root = parse(html)
     out = []
     for no, table in enumerate(root.iter("table")):
-        names = [k for k, _ in table.attrs]
+        names = list(dict.fromkeys(k for k, _ in table.attrs))
         table_id = next((v for k, v in table.attrs if k == "id"), None)
         ths = [n.text() for n in table.iter("th")]
         tds = [n.text() for n in table.iter("td")]
