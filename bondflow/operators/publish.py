@@ -108,7 +108,7 @@ def pending_deals(tranches: DataFrame, post_log: DataFrame) -> DataFrame:
     logged = post_log.select("isin").distinct().withColumn("_logged", F.lit(True))
     t = tranches.select("isin", "lead_isin").join(logged, "isin", "left")
     pending = t.where(F.col("_logged").isNull()).select("lead_isin").distinct()
-    return tranches.select("isin", "lead_isin").join(pending, "lead_isin", "left_semi")
+    return tranches.select("isin", "lead_isin").join(pending, "lead_isin", "left_semi").select("isin", "lead_isin")
 
 
 def late_tranches(tranches: DataFrame, post_log: DataFrame) -> DataFrame:
