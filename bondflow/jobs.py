@@ -496,3 +496,8 @@ def export_issue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def issuer_english_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companies.issuer_english_names(Tables(spark, tables_dir).issues)
+
+
+def unresolved_bank_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return companies.unresolved_bank_amounts(iss.first_rows(t.issues), companies.resolve_names(t.issues, t.companies, t.aliases))

@@ -246,3 +246,26 @@ def issuer_english_names(issues: DataFrame) -> DataFrame:
         F.min_by("english_name", F.struct(-F.col("n"), F.col("english_name"))).alias("english_name"),
         F.max("n").alias("n_titles"),
     )
+
+
+def unresolved_bank_amounts(first: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per bank name with no directory id: tranches it underwrites, issuers, and the millions
+    its member amounts add up to, to rank alias work by the money at stake.
+
+    ``first`` are first issue rows; ``ids`` the (kind, name, company_id) of ``resolve_names``.
+    """
+    from bondflow.operators.amounts import with_members
+
+    members = with_members(decode_lists(first)).select(
+        "isin", "issuer_name", F.explode("members").alias("m")
+    ).where(F.col("m.name").isNotNull())
+    unresolved = ids.where((F.col("kind") == "bank") & (F.col("company_id") == -1)).select("name")
+    return (
+        members.join(unresolved, members["m.name"] == unresolved["name"])
+        .groupBy("name")
+        .agg(
+            F.countDistinct("isin").alias("n_tranches"),
+            F.countDistinct("issuer_name").alias("n_issuers"),
+            F.sum("m.millions").cast("decimal(28,2)").alias("total_millions"),
+        )
+    )

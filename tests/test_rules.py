@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from bondflow.operators import amounts, audit, companies, deals, filings, issues as iss, pages, terms, underwriters
 from bondflow.plans import build as build_plan
