@@ -53,3 +53,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 def test_each_isin_in_one_deal(spark, data_dir):
     rows = jobs.number_tranches(spark, str(data_dir / "sf0.01")).collect()
     assert len(rows) == len({r.isin for r in rows})
+
+
+def test_global_rank_is_a_permutation_independent_of_input_partitioning(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from bondflow.operators.common import global_rank
+    from bondflow.sources.tables import read_table
+
+    issues = read_table(spark, str(data_dir / "sf0.01"), "issues").select("pos", "issuer_name")
+    order = [F.col("issuer_name").asc_nulls_last(), F.col("pos").asc()]
+    a = {r.pos: r.rank_no for r in global_rank(issues.repartition(7), order).collect()}
+    b = {r.pos: r.rank_no for r in global_rank(issues.repartition(2, "issuer_name"), order).collect()}
+    assert a == b
+    assert sorted(a.values()) == list(range(len(a)))
+    by_rank = sorted(issues.collect(), key=lambda r: (r.issuer_name is None, r.issuer_name or "", r.pos))
+    assert [a[r.pos] for r in by_rank] == list(range(len(a)))
