@@ -468,7 +468,10 @@ def validate_issue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the stored pages file into a fresh upserted table and returns the table."""
     out = run_dir(spark, "page_stream")
-    query = page_stream.start(spark, tables_dir, f"{out}/table", f"{out}/checkpoint", file_glob="issue_pages*.parquet")
+    query = page_stream.start(
+        spark, tables_dir, f"{out}/table", f"{out}/checkpoint", file_glob="issue_pages*.parquet",
+        spread=spark.sparkContext.defaultParallelism,
+    )
     query.awaitTermination()
     return page_stream.read_table(spark, f"{out}/table")
 
