@@ -16,9 +16,10 @@ BRACKETS = r"(?d)[(\[].*?[)\]]"
 LOOKUP_NOISE = r"(?d)㈜|\n+|[(\[].*?[)\]]"
 # Underwriter cell cleaning: every (Unicode) whitespace run and bracketed spans.
 CELL_NOISE = r"(?Ud)\s+|[(\[].*?[)\]]"
-# A list literal of quoted strings, as Python writes it: ['a', "b's"].
-_QUOTED = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
-LIST_LITERAL = rf"^\[\s*(?:{_QUOTED}\s*(?:,\s*{_QUOTED}\s*)*)?\]$"
+# A list literal of quoted strings, as Python writes it: ['a', "b's"]. The quoted strings are
+# written as unrolled loops with possessive quantifiers, so matching never backtracks.
+_QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+LIST_LITERAL = rf"^\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?\]$"
 WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
 DATE_PATTERN = "yyyy-M-d"
 

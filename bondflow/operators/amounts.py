@@ -23,17 +23,16 @@ def _member_array(names: str, parts: str, role: str, offset: Column) -> Column:
     zipped = F.arrays_zip(F.col(names).alias("n"), F.col(parts).alias("a"))
 
     def one(z, i):
-        won = F.when(z["a"].isNotNull(), C.member_won(z["a"]))
         return F.struct(
             F.lit(role).alias("role"),
             (i + offset).cast("int").alias("row_no"),
             z["n"].alias("name"),
             z["a"].alias("amount_text"),
-            won.alias("won"),
-            C.to_millions(won).alias("millions"),
+            F.when(z["a"].isNotNull(), C.member_won(z["a"])).alias("won"),
         )
 
-    return F.transform(zipped, one)
+    # Amounts are parsed once per member; millions derive from the parsed amount.
+    return F.transform(F.transform(zipped, one), lambda m: m.withField("millions", C.to_millions(m["won"])))
 
 
 def with_members(rows: DataFrame) -> DataFrame:

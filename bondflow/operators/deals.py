@@ -19,6 +19,13 @@ from bondflow.session import cut_lineage
 from bondflow.sources.issue_table import decode_lists
 
 NO_BOOKRUNNER_NOTE = "no original book runner info"
+TRANCHE_ROW_COLUMNS = [
+    "isin", "lead_isin", "tranche_no", "deal_issuer", "listing_date", "series_stem", "issuer_name",
+    "principal_paying_agency", "settlement_dt", "pricing_dt", "first_coupon_dt", "maturity_type_id", "maturity_dt",
+    "floating", "issue_type", "issue_type_id", "coupon", "margin", "discount_margin_bp", "basis_id",
+    "coupon_frequency_id", "coupon_set_frequency_id", "seniority_id", "is_subordinated",
+    "size_millions", "members", "reconciled",
+]
 
 
 def _ids(ids: DataFrame, kind: str, name_col: str, id_col: str) -> DataFrame:
@@ -74,7 +81,9 @@ def tranche_rows(tranches: DataFrame, codes: DataFrame) -> DataFrame:
     rows = terms.with_coupon_terms(rows)
     rows = terms.with_coupon_frequency(rows, lookup)
     rows = terms.with_seniority(rows, lookup)
-    return terms.with_issue_type_id(rows, lookup)
+    rows = terms.with_issue_type_id(rows, lookup)
+    # Only what the documents use, so a materialised copy stays narrow and scans stay pruned.
+    return rows.select(*TRANCHE_ROW_COLUMNS)
 
 
 def member_rows(rows: DataFrame) -> DataFrame:

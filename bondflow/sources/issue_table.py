@@ -13,15 +13,17 @@ def decode_lists(issues: DataFrame) -> DataFrame:
     """Replaces the four list-literal columns by arrays and adds ``lists_ok``.
 
     A row whose any list cannot be decoded gets ``lists_ok`` false and four null arrays.
+    Each literal is decoded once (into its own column) and then reused.
     """
-    decoded = {c: C.decode_list(c) for c in LIST_COLUMNS}
+    out = issues.select("*", *[C.decode_list(c).alias(f"_d_{c}") for c in LIST_COLUMNS])
     ok = F.lit(True)
     for c in LIST_COLUMNS:
-        ok = ok & decoded[c].isNotNull()
-    out = issues.withColumn("lists_ok", ok)
-    for c in LIST_COLUMNS:
-        out = out.withColumn(c, F.when(F.col("lists_ok"), decoded[c]))
-    return out
+        ok = ok & F.col(f"_d_{c}").isNotNull()
+    out = out.withColumn("lists_ok", ok)
+    return out.select(
+        *[F.when(F.col("lists_ok"), F.col(f"_d_{c}")).alias(c) if c in LIST_COLUMNS else F.col(c) for c in issues.columns],
+        "lists_ok",
+    )
 
 
 def read_issue_table(issues: DataFrame) -> DataFrame:
