@@ -232,25 +232,18 @@ def parse_single_deal(issues: DataFrame, requested: DataFrame) -> DataFrame:
 
     ``requested`` has a column ``isin``. The requested row is that ISIN's first issue row;
     its deal is every first row with the same bracket-free issuer, listing date text and
-    series stem. Warrant deals are not excluded.
+    series stem, numbered as in ``number_tranches`` (no deal is collected into one task).
+    Warrant deals are not excluded.
     """
-    from bondflow.operators.issues import first_rows, with_series_keys
+    from bondflow.operators.issues import number_tranches
 
-    first = with_series_keys(first_rows(issues)).withColumn("deal_issuer", C.strip_brackets("issuer_name"))
-    req = requested.select("isin").distinct().join(first, "isin").select(
+    tranches = number_tranches(issues).where(F.col("deal_issuer").isNotNull())
+    req = requested.select("isin").distinct().join(tranches, "isin").select(
         F.col("isin").alias("requested_isin"),
-        "deal_issuer", "listing_date", "series_stem",
+        "lead_isin",
         F.col("issuer_name").alias("deal_issuer_name"),
         F.col("listing_date").alias("deal_listing_date"),
     )
-    members = req.join(first.select("isin", "series", "deal_issuer", "listing_date", "series_stem"),
-                       ["deal_issuer", "listing_date", "series_stem"])
-    ordered = members.groupBy("requested_isin", "deal_issuer_name", "deal_listing_date").agg(
-        F.array_sort(F.collect_list(F.struct("series", "isin"))).alias("ts")
-    )
-    return ordered.select(
-        "requested_isin", F.posexplode("ts").alias("tranche_no", "t"), "deal_issuer_name", "deal_listing_date"
-    ).select(
-        "requested_isin", F.col("t.isin").alias("isin"), F.col("tranche_no").cast("int"),
-        "deal_issuer_name", "deal_listing_date",
+    return req.join(tranches.select("lead_isin", "isin", "tranche_no"), "lead_isin").select(
+        "requested_isin", "isin", "tranche_no", "deal_issuer_name", "deal_listing_date"
     )
