@@ -26,22 +26,27 @@ from bondflow.sources.tables import Tables
 # --- issues and deals -------------------------------------------------------------------
 
 def derive_series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series, series suffix and series stem of every issue row's Korean title."""
     return iss.derive_series_keys(Tables(spark, tables_dir).issues)
 
 
 def group_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals: tranches of one bracket-free issuer, listing date and series stem, with ordered ISINs and lead."""
     return iss.group_tranches(iss.number_tranches(Tables(spark, tables_dir).issues))
 
 
 def number_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal tranche's position in its deal (series as text, then ISIN) and its lead ISIN."""
     return iss.number_tranches(Tables(spark, tables_dir).issues).select("isin", "lead_isin", "tranche_no")
 
 
 def sort_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every issue row's rank by issuer, listing date and series as text, for review exports."""
     return iss.sort_issues(Tables(spark, tables_dir).issues)
 
 
 def deal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per deal: issuer, pricing date, tranche count, total size and how many tranches' amounts add up."""
     return reports.deal_summary(iss.number_tranches(Tables(spark, tables_dir).issues))
 
 
@@ -55,18 +60,22 @@ def read_issue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue sizes and underwriter amounts from text to won and millions of won."""
     return amounts.normalize_amounts(Tables(spark, tables_dir).issues)
 
 
 def reconcile_participations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Underwriter members per tranche, participations nulled where amounts miss the issue size."""
     return amounts.reconcile_participations(iss.first_rows(Tables(spark, tables_dir).issues))
 
 
 def reconciliation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tranches whose underwriter amounts miss the issue size, with the difference."""
     return amounts.reconciliation_failures(iss.first_rows(Tables(spark, tables_dir).issues))
 
 
 def dedupe_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One member per tranche, role and cleaned bank name: first position, last amount."""
     rec = amounts.reconcile_participations(iss.first_rows(Tables(spark, tables_dir).issues))
     return amounts.dedupe_members(rec).drop("raw_name")
 
@@ -74,68 +83,82 @@ def dedupe_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- terms ------------------------------------------------------------------------------
 
 def derive_deal_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlement, accrual, announcement and pricing dates of every issue row."""
     return terms.derive_deal_dates(Tables(spark, tables_dir).issues)
 
 
 def derive_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged maturity of every issue row: dated, or undated for perpetual and zero-coupon bonds."""
     return terms.derive_maturity(Tables(spark, tables_dir).issues)
 
 
 def derive_coupon_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed or floating per issue row, with coupon, or margin, discount margin and basis."""
     return terms.derive_coupon_terms(Tables(spark, tables_dir).issues)
 
 
 def derive_coupon_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon (or coupon-set) frequency code of every issue row from its calculation cycle."""
     t = Tables(spark, tables_dir)
     return terms.derive_coupon_frequency(t.issues, t.codes)
 
 
 def derive_seniority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seniority code and subordination flag of every issue row from its guarantee text."""
     t = Tables(spark, tables_dir)
     return terms.derive_seniority(t.issues, t.codes)
 
 
 def attach_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code id of every (list, name): the first row by position wins."""
     return terms.attach_codes(Tables(spark, tables_dir).codes)
 
 
 def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The constant tranche fields of the published document, per ISIN."""
     return terms.apply_defaults(Tables(spark, tables_dir).issues.select("isin").distinct())
 
 
 def exclude_warrant_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal tranches, flagged excluded when the deal's lead is a bond with detachable warrants."""
     return terms.exclude_warrant_deals(iss.number_tranches(Tables(spark, tables_dir).issues))
 
 
 # --- companies --------------------------------------------------------------------------
 
 def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issuer, paying-agent and bank names with their lookup form."""
     return companies.normalize_names(Tables(spark, tables_dir).issues)
 
 
 def company_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory candidates per name, with the alias retry for short names and misses."""
     t = Tables(spark, tables_dir)
     cands = companies.company_candidates(companies.normalize_names(t.issues), t.companies, t.aliases)
     return cands.select("name", "company_id", "proper_name", "country_id", "via_alias")
 
 
 def best_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One home-country company per name: a unique exact match, else the smallest id."""
     t = Tables(spark, tables_dir)
     names = companies.normalize_names(t.issues)
     return companies.best_company(companies.company_candidates(names, t.companies, t.aliases))
 
 
 def attach_company_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every issuer, paying-agent and bank name with its directory id, -1 when unresolved."""
     t = Tables(spark, tables_dir)
     return companies.resolve_names(t.issues, t.companies, t.aliases)
 
 
 def unmapped_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup names that need a directory alias and have none."""
     t = Tables(spark, tables_dir)
     return companies.unmapped_names(companies.normalize_names(t.issues), t.companies, t.aliases)
 
 
 def unresolved_company_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unresolved names with the issue rows and issuers they affect."""
     t = Tables(spark, tables_dir)
     return companies.unresolved_company_report(t.issues, companies.resolve_names(t.issues, t.companies, t.aliases))
 
@@ -147,11 +170,13 @@ def _ids(t: Tables) -> DataFrame:
 
 
 def build_syndicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal tranche's syndicate members with ids, titles and participations."""
     t = Tables(spark, tables_dir)
     return deals.build_syndicate_rows(cut_lineage(iss.number_tranches(t.issues)), _ids(t))
 
 
 def build_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 47-field tranche record of every deal tranche."""
     t = Tables(spark, tables_dir)
     tranches = iss.number_tranches(t.issues)
     rows = cut_lineage(deals.tranche_rows(tranches, t.codes))
@@ -160,12 +185,14 @@ def build_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested deal document per deal."""
     t = Tables(spark, tables_dir)
     built = deals.build_deals(iss.number_tranches(t.issues), _ids(t), t.codes)
     return built.select("lead_isin", "isins", "document")
 
 
 def build_parse_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One parse-log row per deal ISIN with all notes of its deal."""
     t = Tables(spark, tables_dir)
     return deals.build_parse_log(deals.build_deals(iss.number_tranches(t.issues), _ids(t), t.codes))
 
@@ -184,18 +211,22 @@ SELECT_END = "2023-12-31"
 
 
 def extract_issue_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label/value pairs of every register page's field tables."""
     return pages.extract_issue_fields(Tables(spark, tables_dir).issue_pages)
 
 
 def extract_call_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first two label/value pairs of each page's call-option table."""
     return pages.extract_call_terms(Tables(spark, tables_dir).issue_pages)
 
 
 def rename_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register pages pivoted to English issue columns, other labels kept aside."""
     return pages.rename_fields(Tables(spark, tables_dir).issue_pages)
 
 
 def latest_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest fetch of each ISIN's register page, with the number of fetches."""
     return pages.latest_issue_pages(Tables(spark, tables_dir).issue_pages)
 
 
@@ -206,10 +237,12 @@ def select_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct requested ISINs with their first position and count."""
     return pages.read_requests(Tables(spark, tables_dir).requests)
 
 
 def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested ISINs the issue table lacks, with their first position."""
     t = Tables(spark, tables_dir)
     return pages.pending_requests(t.requests, t.issues)
 
@@ -221,6 +254,7 @@ def ingest_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The issue table after new pages are ingested: saved rows and new rows."""
     t = Tables(spark, tables_dir)
     appended = run_dir(spark, "issue_table")
     ingest.ingest(spark, t.requests, t.issue_pages, t.issues, appended)
@@ -228,6 +262,7 @@ def append_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields whose value changed between an ISIN's first and latest fetch."""
     return pages.page_refetch_changes(Tables(spark, tables_dir).issue_pages)
 
 
@@ -238,34 +273,41 @@ def _leads(t: Tables) -> DataFrame:
 
 
 def apply_issuer_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name each issuer files prospectuses under."""
     t = Tables(spark, tables_dir)
     return filings.apply_issuer_aliases(t.issues.select("issuer_name"), t.aliases)
 
 
 def match_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate prospectuses of each deal, filed around its issue date."""
     t = Tables(spark, tables_dir)
     return filings.match_filings(_leads(t), t.filings, t.aliases)
 
 
 def pick_prospectus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prospectus of each deal: the first candidate naming the lead series."""
     t = Tables(spark, tables_dir)
     leads = cut_lineage(_leads(t))
     return filings.pick_prospectus(filings.match_filings(leads, t.filings, t.aliases), leads, t.filings)
 
 
 def extract_underwriter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows of the underwriter tables in every filing's terms section."""
     return underwriters.extract_underwriter_rows(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
 
 
 def detect_role_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each underwriter row carries a role column."""
     return underwriters.detect_role_layout(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
 
 
 def classify_underwriters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Underwriter rows as members: role, cleaned name and amount text."""
     return underwriters.classify_underwriters(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
 
 
 def promote_comanagers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member roles after co-managers of tables without a bookrunner are promoted."""
     return underwriters.promote_comanagers(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
 
 
@@ -281,16 +323,19 @@ def _aligned(t: Tables):
 
 
 def align_tranche_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The underwriter table each deal tranche takes from its deal's prospectus."""
     aligned, _ = _aligned(Tables(spark, tables_dir))
     return aligned
 
 
 def collect_underwriter_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal tranche's four underwriter lists from its prospectus table."""
     aligned, tables = _aligned(Tables(spark, tables_dir))
     return underwriters.collect_underwriter_lists(aligned, underwriters.table_lists(tables))
 
 
 def filing_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing month: deals, deals with candidates, a prospectus, tables, matched by suffix."""
     t = Tables(spark, tables_dir)
     leads = cut_lineage(_leads(t))
     candidates = cut_lineage(filings.match_filings(leads, t.filings, t.aliases))
@@ -301,6 +346,7 @@ def filing_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, pages and filings to issue rows with underwriter lists, ready for deal building."""
     t = Tables(spark, tables_dir)
     return enrich.enrich(spark, t.requests, t.issue_pages, t.issues, t.filings, t.aliases, run_dir(spark, "issue_table"))
 
@@ -308,10 +354,12 @@ def enrich_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- stored documents, publishing and logs ----------------------------------------------
 
 def read_deal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored deal documents parsed, with lead ISIN, deal number and tranche ISINs."""
     return deal_docs.read_deal_documents(Tables(spark, tables_dir).deal_docs)
 
 
 def flag_rank_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank eligibility of every stored tranche from its syndicate."""
     return publish.flag_rank_eligibility(Tables(spark, tables_dir).deal_docs)
 
 
@@ -322,6 +370,7 @@ def publish_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post-log rows for a publishing run over the pending documents and the warrant exclusions."""
     t = Tables(spark, tables_dir)
     receipts = publish_plan.publish(spark, t.deal_docs, run_dir(spark, "deal_store"))
     flags = terms.exclude_warrant_deals(iss.number_tranches(t.issues))
@@ -329,21 +378,25 @@ def build_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tranche of deals with an ISIN the post log lacks."""
     t = Tables(spark, tables_dir)
     return publish.pending_deals(iss.number_tranches(t.issues), t.post_log)
 
 
 def late_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tranches saved after their deal was logged, with the logged lead ISIN."""
     t = Tables(spark, tables_dir)
     return publish.late_tranches(iss.number_tranches(t.issues), t.post_log)
 
 
 def deal_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal numbers that two or more lead ISINs use."""
     t = Tables(spark, tables_dir)
     return publish.deal_number_collisions(t.post_log, t.deal_docs)
 
 
 def stale_pending_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending documents never posted, with attempts, last note and posted copies."""
     t = Tables(spark, tables_dir)
     return publish.stale_pending_documents(t.deal_docs, t.post_log)
 
@@ -370,25 +423,30 @@ def build_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- audits and repairs -----------------------------------------------------------------
 
 def audit_missing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested ISINs that never reached the post log."""
     t = Tables(spark, tables_dir)
     return audit.audit_missing_requests(t.requests, t.post_log)
 
 
 def audit_amount_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue rows whose post failed on the currency amount, with their lists."""
     t = Tables(spark, tables_dir)
     return audit.audit_amount_rejections(t.post_log, t.issues)
 
 
 def merge_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log row with its deal's latest receipt."""
     return audit.merge_receipts(Tables(spark, tables_dir).post_log)
 
 
 def recover_deal_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows with the deal numbers their posted file names carry."""
     t = Tables(spark, tables_dir)
     return audit.recover_deal_numbers(t.post_log, t.deal_docs)
 
 
 def propagate_lead_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows with their deal's lead-row outcome."""
     return audit.propagate_lead_outcome(Tables(spark, tables_dir).post_log)
 
 
@@ -401,6 +459,7 @@ def repair_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_backfill_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posted multi-row deals without a missing-bookrunner note."""
     return audit.rank_backfill_candidates(Tables(spark, tables_dir).post_log)
 
 
@@ -424,6 +483,7 @@ def replace_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each applied correction changes in a stored deal."""
     t = Tables(spark, tables_dir)
     return audit.correction_impact(audit.replace_tranches(t.deal_docs, t.corrections))
 
@@ -431,28 +491,34 @@ def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------------------
 
 def issuer_issuance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issuer and year: deals, tranches, issued millions, floating share."""
     return reports.issuer_issuance_by_year(iss.number_tranches(Tables(spark, tables_dir).issues))
 
 
 def monthly_issuance_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issue month, issue type and seniority: tranches and issued millions."""
     t = Tables(spark, tables_dir)
     rows = terms.with_seniority(terms.with_coupon_terms(iss.first_rows(t.issues)), terms.code_lookup(t.codes))
     return reports.monthly_issuance_volume(rows)
 
 
 def maturity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issued millions per maturity year, undated bonds apart."""
     return reports.maturity_profile(terms.with_maturity(iss.first_rows(Tables(spark, tables_dir).issues)))
 
 
 def floating_margin_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average and range of floating margins per issue month."""
     return reports.floating_margin_by_month(terms.with_coupon_terms(iss.first_rows(Tables(spark, tables_dir).issues)))
 
 
 def syndicate_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tranches per listing year and syndicate size."""
     return reports.syndicate_size_distribution(iss.first_rows(Tables(spark, tables_dir).issues))
 
 
 def underwriter_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly league table of banks over rank-eligible stored tranches."""
     return reports.underwriter_league_table(deal_docs.stored_deals(Tables(spark, tables_dir).deal_docs))
 
 
@@ -477,6 +543,7 @@ def stream_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def translate_unmapped_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposed English aliases for unmapped Korean names, by transliteration."""
     t = Tables(spark, tables_dir)
     unmapped = companies.unmapped_names(companies.normalize_names(t.issues), t.companies, t.aliases)
     return companies.translate_unmapped_names(unmapped)
@@ -498,9 +565,11 @@ def export_issue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def issuer_english_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each issuer's English name as its tranches' English titles write it."""
     return companies.issuer_english_names(Tables(spark, tables_dir).issues)
 
 
 def unresolved_bank_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Millions underwritten by bank names without a directory id."""
     t = Tables(spark, tables_dir)
     return companies.unresolved_bank_amounts(iss.first_rows(t.issues), companies.resolve_names(t.issues, t.companies, t.aliases))
