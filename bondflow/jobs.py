@@ -573,3 +573,9 @@ def unresolved_bank_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Millions underwritten by bank names without a directory id."""
     t = Tables(spark, tables_dir)
     return companies.unresolved_bank_amounts(iss.first_rows(t.issues), companies.resolve_names(t.issues, t.companies, t.aliases))
+
+
+def requests_without_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested ISINs that neither the issue table nor any register page covers."""
+    t = Tables(spark, tables_dir)
+    return audit.requests_without_pages(t.requests, t.issues, t.issue_pages)

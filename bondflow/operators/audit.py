@@ -26,6 +26,21 @@ def audit_missing_requests(requests: DataFrame, post_log: DataFrame) -> DataFram
     )
 
 
+def requests_without_pages(requests: DataFrame, saved: DataFrame, pages: DataFrame) -> DataFrame:
+    """Requested ISINs the issue table lacks and no register page covers, so ingestion cannot
+    add them: (isin, pos, n_requests), compared exactly as written."""
+    wanted = (
+        requests.where(F.col("isin").isNotNull())
+        .groupBy("isin")
+        .agg(F.min("pos").alias("pos"), F.count(F.lit(1)).alias("n_requests"))
+    )
+    return (
+        wanted.join(saved.select("isin"), "isin", "left_anti")
+        .join(pages.select("isin"), "isin", "left_anti")
+        .select("isin", "pos", "n_requests")
+    )
+
+
 def audit_amount_rejections(post_log: DataFrame, issues: DataFrame) -> DataFrame:
     """Issue rows whose post failed on the currency amount, with size and underwriter lists."""
     rejected = post_log.where(F.col("post_note").contains(AMOUNT_FIELD)).select("isin").distinct()
