@@ -542,6 +542,8 @@ def stream_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_stream.read_table(spark, f"{out}/table")
 
 
+# --- names, exports and audits ----------------------------------------------------------
+
 def translate_unmapped_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed English aliases for unmapped Korean names, by transliteration."""
     t = Tables(spark, tables_dir)
