@@ -17,17 +17,19 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder for checkpoints and job outputs, from ``spark.checkpoint.dir``."""
+    """Folder for checkpoints and job outputs: ``spark.checkpoint.dir``, else the folder set
+    with ``SparkContext.setCheckpointDir``. A local-mode session with neither gets a fresh
+    scratch folder; on a cluster the setting is required."""
     path = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running bondflow jobs on a cluster"
             )
         path = tempfile.mkdtemp(prefix="bondflow-")
-        spark.conf.set(_CONF, path)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
