@@ -24,6 +24,11 @@ WITH f AS (
     CASE WHEN regexp_full_match(settlement_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
          THEN try_strptime(settlement_date, '%Y-%m-%d')::DATE END AS settle
   FROM n
+), l2 AS (
+  SELECT *,
+    (bookrunners IN ('[]', '[[]]') OR regexp_full_match(bookrunners, '\[\s*(?:(?:''[^''\\]*''|"[^"\\]*")\s*(?:,\s*(?:''[^''\\]*''|"[^"\\]*")\s*)*)?\]'))
+      AND (comanagers IN ('[]', '[[]]') OR regexp_full_match(comanagers, '\[\s*(?:(?:''[^''\\]*''|"[^"\\]*")\s*(?:,\s*(?:''[^''\\]*''|"[^"\\]*")\s*)*)?\]')) AS names_ok
+  FROM l
 ), m AS (
   SELECT l.isin, sum(
     round(coalesce(
@@ -31,13 +36,14 @@ WITH f AS (
       CASE WHEN regexp_full_match(regexp_replace(replace(u.a, ',', ''), '(?s).$', ''), '\s*[+-]?[0-9]+\s*')
            THEN try_cast(trim(regexp_replace(replace(u.a, ',', ''), '(?s).$', '')) AS DECIMAL(20,0)) END,
       0) * 0.000001, 2)) AS members_m
-  FROM l, unnest(list_concat(l.bp, l.cp)) AS u(a)
+  FROM l2 l, unnest(list_concat(l.bp, l.cp)) AS u(a)
+  WHERE l.names_ok
   GROUP BY l.isin
 ), t AS (
-  SELECT l.*, CASE WHEN l.size_m IS NULL OR l.bp IS NULL OR l.cp IS NULL THEN NULL
+  SELECT l.*, CASE WHEN l.size_m IS NULL OR l.bp IS NULL OR l.cp IS NULL OR NOT l.names_ok THEN NULL
                    WHEN len(l.bp) = 0 THEN true
                    ELSE coalesce(m.members_m, 0) = l.size_m END AS reconciled
-  FROM l LEFT JOIN m USING (isin)
+  FROM l2 l LEFT JOIN m USING (isin)
 )
 SELECT lead_isin,
        first(issuer_key) AS issuer_name,
