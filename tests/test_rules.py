@@ -258,3 +258,13 @@ def test_no_bookrunner_gives_placeholder_not_rank_eligible(spark):
     assert [(m.Id, m.BankTitleIds, m.Participation) for m in t.Syndicate] == [(141783, [2], None)]
     assert t.IsRankEligible is False
     assert "no original book runner info" in deal.parse_notes
+
+
+def test_unresolved_bank_amounts(spark):
+    rows = [issue(0, "A", "가나 1-1", bookrunners="['없는증권', '다라증권']", bkr_parts="['1,000,000,000', '2,000,000,000']"),
+            issue(1, "B", "가나 2-1", issuer_name="마바(주)", bookrunners="['없는증권']", bkr_parts="['500,000,000원']")]
+    issues_df = table(spark, "issues", rows)
+    comp = table(spark, "companies", [co(201, "다라증권")])
+    ids = companies.resolve_names(issues_df, comp, table(spark, "aliases", []))
+    got = [tuple(r) for r in companies.unresolved_bank_amounts(iss.first_rows(issues_df), ids).collect()]
+    assert got == [("없는증권", 2, 2, Decimal("1500.00"))]
