@@ -269,7 +269,7 @@ def page_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- filings and underwriters -----------------------------------------------------------
 
 def _leads(t: Tables) -> DataFrame:
-    return filings.deal_leads(iss.number_tranches(t.issues, raw_issuer=True))
+    return filings.deal_leads(iss.lead_rows(t.issues, raw_issuer=True))
 
 
 def apply_issuer_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,7 +315,7 @@ def _aligned(t: Tables):
     """Tranches numbered within their deals, each deal with the tables of the prospectus
     picked for its lead (whose filing search groups by the raw issuer name)."""
     tranches = iss.number_tranches(t.issues)
-    leads = cut_lineage(filings.deal_leads(iss.number_tranches(t.issues, raw_issuer=True)))
+    leads = cut_lineage(filings.deal_leads(iss.lead_rows(t.issues, raw_issuer=True)))
     picked = cut_lineage(filings.pick_prospectus(filings.match_filings(leads, t.filings, t.aliases), leads, t.filings))
     chosen = t.filings.join(picked.select("filing_id").distinct(), "filing_id", "left_semi")
     tables = cut_lineage(underwriters.underwriter_tables(chosen))

@@ -68,6 +68,24 @@ def number_tranches(issues: DataFrame, raw_issuer: bool = False) -> DataFrame:
     return rows.join(numbered, "isin")
 
 
+def lead_rows(issues: DataFrame, raw_issuer: bool = False,
+              columns: tuple[str, ...] = ("issuer_name", "settlement_date")) -> DataFrame:
+    """Each deal's lead row (first by series as text, then ISIN), with ``lead_isin``, the deal
+    key, the series keys and ``columns``: one partial aggregate per deal, so no deal is
+    numbered or held whole, and the scan reads only the columns asked for."""
+    rows = with_series_keys(first_rows(issues)).where(F.col("listing_date").isNotNull())
+    issuer = F.col("issuer_name") if raw_issuer else C.strip_brackets("issuer_name")
+    rows = rows.withColumn("deal_issuer", issuer)
+    keep = ["isin", "series", "series_suffix", *[c for c in columns if c not in DEAL_KEY]]
+    packed = F.struct(*[F.col(c) for c in keep])
+    return (
+        rows.groupBy(*DEAL_KEY)
+        .agg(F.min_by(packed, F.struct("series", "isin")).alias("_lead"))
+        .select(*DEAL_KEY, "_lead.*")
+        .withColumn("lead_isin", F.col("isin"))
+    )
+
+
 def group_tranches(tranches: DataFrame) -> DataFrame:
     """One row per deal: ordered ISINs, lead ISIN and tranche count."""
     return (
@@ -97,8 +115,3 @@ def sort_issues(issues: DataFrame) -> DataFrame:
     return global_rank(keyed, order, "sort_no").select(
         "pos", "isin", "issuer_name", "listing_date", "series", "sort_no"
     )
-
-
-def lead_rows(tranches: DataFrame) -> DataFrame:
-    """The lead tranche row of each deal."""
-    return tranches.where(F.col("tranche_no") == 0)
