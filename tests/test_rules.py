@@ -268,3 +268,18 @@ def test_unresolved_bank_amounts(spark):
     ids = companies.resolve_names(issues_df, comp, table(spark, "aliases", []))
     got = [tuple(r) for r in companies.unresolved_bank_amounts(iss.first_rows(issues_df), ids).collect()]
     assert got == [("없는증권", 2, 2, Decimal("1500.00"))]
+
+
+def test_filing_match_coverage_counts(spark):
+    from bondflow.operators import reports
+
+    leads = spark.createDataFrame(
+        [("A", "2020-09-07"), ("B", "2020-09-20"), ("C", "2020-10-01"), ("D", "2020-02-30")],
+        "lead_isin string, listing_date string",
+    )
+    candidates = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), ("C", 4)], "lead_isin string, filing_id bigint")
+    picked = spark.createDataFrame([("A", 1, "series"), ("B", 3, "suffix")], "lead_isin string, filing_id bigint, matched_key string")
+    counts = spark.createDataFrame([(1, 2)], "filing_id bigint, n_tables int")
+    got = {r.month.isoformat(): (r.n_deals, r.n_candidates, r.n_picked, r.n_with_tables, r.n_by_suffix)
+           for r in reports.filing_match_coverage(leads, candidates, picked, counts).collect()}
+    assert got == {"2020-09-01": (2, 2, 2, 1, 1), "2020-10-01": (1, 1, 0, 0, 0)}
