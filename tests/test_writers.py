@@ -184,3 +184,17 @@ def test_build_resumes_from_its_parse_log(spark, tmp_path):
                                    issue(3, "D", "가나 1-3")])
     late = build_plan.build_resumable(spark, more, comp, al, codes(spark), str(tmp_path), run_id=3)
     assert [r.isins for r in late.collect()] == [["A", "B", "D"]]
+
+
+def test_page_refetch_changes(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    old = page_html("R1", "가", "1")
+    new = old.replace("<td>1</td>", "<td>2</td>").replace("<tr><th>미등록</th><td>x</td></tr>", "")
+    rows = [
+        {"isin": "R1", "code_grant_date": dt.date(2023, 1, 1), "fetched_at": t0, "html": old},
+        {"isin": "R1", "code_grant_date": dt.date(2023, 1, 1), "fetched_at": t0, "html": old},
+        {"isin": "R1", "code_grant_date": dt.date(2023, 1, 1), "fetched_at": t0 + dt.timedelta(days=9), "html": new},
+        {"isin": "S1", "code_grant_date": dt.date(2023, 1, 1), "fetched_at": t0, "html": old},
+    ]
+    got = sorted(tuple(r) for r in pg.page_refetch_changes(table(spark, "issue_pages", rows)).collect())
+    assert got == [("R1", "미등록", "x", None), ("R1", "발행금액", "1", "2")]
