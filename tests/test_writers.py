@@ -198,3 +198,12 @@ def test_page_refetch_changes(spark):
     ]
     got = sorted(tuple(r) for r in pg.page_refetch_changes(table(spark, "issue_pages", rows)).collect())
     assert got == [("R1", "미등록", "x", None), ("R1", "발행금액", "1", "2")]
+
+
+def test_rename_fields_pivot_and_extras(spark):
+    rows = [{"isin": "R1", "code_grant_date": dt.date(2023, 1, 1), "fetched_at": dt.datetime(2024, 1, 1),
+             "html": page_html("R1", "가나(주)", "10,000")}]
+    (r,) = pg.rename_fields(table(spark, "issue_pages", rows)).collect()
+    assert (r.issuer_name, r.page_isin, r.listing_date, r.korean_title, r.issue_size) == (
+        "가나(주)", "R1", "2021-01-04", "가나 1-1", "10,000")
+    assert r.settlement_date is None and r.extra_fields == {"미등록": "x"}
