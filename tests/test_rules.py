@@ -283,3 +283,17 @@ def test_filing_match_coverage_counts(spark):
     got = {r.month.isoformat(): (r.n_deals, r.n_candidates, r.n_picked, r.n_with_tables, r.n_by_suffix)
            for r in reports.filing_match_coverage(leads, candidates, picked, counts).collect()}
     assert got == {"2020-09-01": (2, 2, 2, 1, 1), "2020-10-01": (1, 1, 0, 0, 0)}
+
+
+def test_table_without_body_rows_keeps_its_number(spark):
+    fl = table(spark, "filings", [{"filing_id": 9, "company_name": "x", "title": "투자설명서", "result_rank": 1,
+                                   "terms_html": "<table><tr><th>인수인</th></tr></table><table><tr><th>인수인</th>"
+                                                 "</tr><tr><td>가</td><td>1</td><td>x</td><td>5</td></tr></table>"}])
+    got = sorted((r.table_no, r.row_no, r.cells) for r in underwriters.extract_underwriter_rows(underwriters.underwriter_tables(fl)).collect())
+    assert got == [(0, None, None), (1, 1, ["가", "1", "x", "5"])]
+
+
+def test_role_flag_runs_from_the_first_role_row(spark):
+    t = uw_table(spark, [["가증권", "1", "x", "5"], ["대표", "나증권", "2", "y", "6"], ["다증권", "3", "z", "7", "8"]])
+    got = [r.has_role for r in underwriters.detect_role_layout(t).orderBy("row_no").collect()]
+    assert got == [False, True, True]
