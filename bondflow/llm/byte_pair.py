@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: How byte-level tokenizers split text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Where a space follows other white space, words can't be told apart by spaces alone.
-_RUN_OF_SPACES = re.compile(r"\s ")
+RUN_OF_SPACES = re.compile(r"\s ")
 #: Distinct words, and pieces between spaces, whose ids a task remembers; others are encoded each time.
 WORDS_REMEMBERED, PIECES_REMEMBERED = 800_000, 200_000
 
@@ -38,7 +38,7 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in shown else next(free)) for b in range(256)]
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """Ids by text; unknown texts are encoded on first use, and up to ``most`` are kept."""
 
     def __init__(self, encode: Callable[[str], Sequence[int]], most: int) -> None:
@@ -76,8 +76,8 @@ class BytePairCodec:
         self.strings = pa.array(strings, pa.large_binary())
         self.special = special
         self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.words = _Remembered(self._encode_word, WORDS_REMEMBERED)
-        self.after_space = _Remembered(lambda piece: self._encode_piece(" " + piece), PIECES_REMEMBERED)
+        self.words = Remembered(self._encode_word, WORDS_REMEMBERED)
+        self.after_space = Remembered(lambda piece: self._encode_piece(" " + piece), PIECES_REMEMBERED)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply all merges to a word's symbols, the lowest rank first and the leftmost of equals."""
@@ -120,7 +120,7 @@ class BytePairCodec:
         for part in parts:
             if part in self.special:
                 found.append((self.special[part],))
-            elif _RUN_OF_SPACES.search(part):
+            elif RUN_OF_SPACES.search(part):
                 found.append(self._encode_piece(part))
             elif part:
                 head, *words = part.split(" ")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.components import connected_components
-from bondflow.session import cut_lineage
+from bondflow.llm.files import saved
 
 SEED = 42
 
@@ -130,8 +130,8 @@ def near_duplicate_groups(
     """
     if not 1 <= max_bits <= 3:
         raise ValueError("max_bits must be 1, 2 or 3: the index keeps at least five positional bytes")
-    prints = cut_lineage(fingerprints(docs, shingle_words, id_col, text_col))
-    nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    prints = saved(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
     parts = connected_components(fingerprint_links(nodes.select("fingerprint"), max_bits))
     placed = nodes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "node", F.coalesce("component", "fingerprint").alias("component")
