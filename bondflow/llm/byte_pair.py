@@ -10,10 +10,9 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Where a space follows other white space, words can't be told apart by spaces alone.
 RUN_OF_SPACES = re.compile(r"\s ")
 #: Distinct words, and pieces between spaces, whose ids a task remembers; others are encoded each time.
-WORDS_REMEMBERED, PIECES_REMEMBERED = 800_000, 200_000
+WORDS_REMEMBERED, PIECES_REMEMBERED = 500_000, 150_000
 
 
 def byte_symbols() -> list[str]:
@@ -39,12 +38,12 @@ def byte_symbols() -> list[str]:
 
 
 class Remembered(dict):
-    """Ids by text; unknown texts are encoded on first use, and up to ``most`` are kept."""
+    """Ids by text, as packed integers; unknown texts are encoded on first use, and up to ``most`` are kept."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], most: int) -> None:
+    def __init__(self, encode: Callable[[str], bytes], most: int) -> None:
         self.encode, self.most = encode, most
 
-    def __missing__(self, text: str) -> Sequence[int]:
+    def __missing__(self, text: str) -> bytes:
         ids = self.encode(text)
         if len(self) < self.most:
             self[text] = ids
@@ -106,27 +105,27 @@ class BytePairCodec:
                     heappush(queue, rank * n + h)
         return [s for s in symbols if s >= 0]
 
-    def _encode_word(self, word: str) -> Sequence[int]:
+    def _encode_word(self, word: str) -> bytes:
         first = self.first
-        return array("i", self.merge([first[b] for b in word.encode()]))
+        return array("i", self.merge([first[b] for b in word.encode()])).tobytes()
 
-    def _encode_piece(self, piece: str) -> Sequence[int]:
-        return tuple(chain.from_iterable(map(self.words.__getitem__, WORDS.findall(piece))))
+    def _encode_piece(self, piece: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, WORDS.findall(piece)))
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text; special tokens written out in it get their own ids."""
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as packed 32-bit integers; special tokens written out in it get their own ids."""
         parts = self.split_special.split(text) if self.split_special else [text]
         found = []
         for part in parts:
             if part in self.special:
-                found.append((self.special[part],))
+                found.append(array("i", [self.special[part]]).tobytes())
             elif RUN_OF_SPACES.search(part):
                 found.append(self._encode_piece(part))
             elif part:
                 head, *words = part.split(" ")
                 found.append(self._encode_piece(head))
                 found += map(self.after_space.__getitem__, words)
-        return list(chain.from_iterable(found))
+        return b"".join(found)
 
     def decode(self, ids: pa.ListArray | pa.LargeListArray) -> pa.Array:
         """Texts of lists of ids; bytes that aren't UTF-8 become replacement characters."""
@@ -155,9 +154,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(tokenizer_path)
         for batch in batches:
-            lists = [own.encode(t) if t else [] for t in batch.column(1).to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            flat = np.fromiter(chain.from_iterable(lists), np.int32, int(offsets[-1]))
+            packed = [own.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
+            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in packed])]).astype(np.int32)
+            flat = np.frombuffer(b"".join(packed), np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["doc_id", "token_ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

@@ -14,9 +14,11 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondflow.llm.sampling import sample_by_hash
+
 #: Bytes compressed at a time. A dictionary helps most at the start of a block, so every part
 #: of a long text is judged like a short text.
 BLOCK = 1024
@@ -78,9 +80,9 @@ def train_compression_model(
 ) -> CompressionModel | None:
     """Build dictionaries and calibration from rows labelled 1 (good) or 0 (bad).
 
-    At most ``texts_per_label`` texts of each label are used, those with the smallest hashes, and
-    of each at most 2,000 characters from a place that its hash sets; every third one calibrates, the
-    others fill the dictionaries with a passage each. Null texts and labels don't count. None if
+    About ``texts_per_label`` texts of each label are used, chosen by their hashes, and of each at
+    most 2,000 characters from a place that its hash sets; every third one calibrates, the others
+    fill the dictionaries with a passage each. Null texts and labels don't count. None if
     a label has fewer than three texts.
     """
     hashed = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
@@ -91,21 +93,20 @@ def train_compression_model(
     counts = {r.label: r["count"] for r in passages.groupBy("label").count().collect()}
     if min(counts.get(0, 0), counts.get(1, 0)) < 3:
         return None
-    first = Window.partitionBy("label").orderBy("order", "passage")
-    rows = passages.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= texts_per_label).collect()
-    rows = sorted(rows, key=lambda r: (r.label, r.nth))
+    rows = sorted(sample_by_hash(passages, "label", texts_per_label).collect(), key=lambda r: (r.order, r.passage))
+    passages_of = {k: [r.passage for r in rows if r.label == k] for k in (0, 1)}
+    if min(map(len, passages_of.values())) < 3:
+        return None
     contents = []
     for label in (1, 0):
-        texts = [r.passage.encode() for r in rows if r.label == label and r.nth % 3]
+        texts = [p.encode() for n, p in enumerate(passages_of[label]) if n % 3]
         share = max(64, dictionary_bytes // max(1, len(texts)))
         contents.append(b"".join(t[:share] for t in texts)[:dictionary_bytes])
     model = CompressionModel(*contents)
-    kept = [r for r in rows if r.nth % 3 == 0]
-    truth = np.array([r.label for r in kept], float)
+    kept = [(p, k) for k in (0, 1) for p in passages_of[k][::3]]
+    model.at, model.score = _rising_curve(model.differences([p for p, _ in kept]), np.array([k for _, k in kept], float))
     # Weigh the labels as the corpus has them, not as the sample does.
-    model.at, model.score = _rising_curve(model.differences([r.passage for r in kept]), truth)
-    taken = {k: min(texts_per_label, counts[k]) for k in (0, 1)}
-    odds = (counts[1] / taken[1]) / (counts[0] / taken[0])
+    odds = (counts[1] / len(passages_of[1])) / (counts[0] / len(passages_of[0]))
     model.score = model.score * odds / (model.score * odds + 1 - model.score)
     return model
 

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondflow.llm.sampling import sample_by_hash
+
 UNKNOWN = "und"
 WINDOW = 64
 HIDDEN = 8
@@ -196,20 +198,18 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
 
 
 def train_language_model(labelled: DataFrame, texts_per_language: int = 300, text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """Train on at most ``texts_per_language`` labelled texts of each language.
+    """Train on about ``texts_per_language`` labelled texts of each language.
 
-    The texts with the smallest hashes are taken, and of each one passage of 256 characters at
-    a position that also follows from its hash, so the sample sent to the driver is bounded
-    and repeatable. Rows with a null text or language don't count. None if no row is left.
+    Texts are chosen by their hashes, and of each one passage of 256 characters at a position that
+    also follows from its hash, so the sample sent to the driver is bounded and repeatable. Rows with a null text or language don't count. None if no row is left.
     """
     hashed = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("order"), F.col(text_col).alias("text")
     )
     at = F.pmod("order", F.greatest(F.length("text") - 255, F.lit(1))).cast("int") + 1
     passages = hashed.select("lang", "order", F.substring("text", at, F.lit(256)).alias("passage"))
-    first = Window.partitionBy("lang").orderBy("order", "passage")
-    rows = passages.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= texts_per_language)
-    sample = sorted((r.lang, r.order, r.passage) for r in rows.collect() if any(map(str.isalpha, r.passage)))
+    rows = sample_by_hash(passages, "lang", texts_per_language).collect()
+    sample = sorted((r.lang, r.order, r.passage) for r in rows if any(map(str.isalpha, r.passage)))
     if not sample:
         return None
     languages = sorted({lang for lang, _, _ in sample})

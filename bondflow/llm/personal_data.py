@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondflow.llm.sampling import sample_by_hash
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Longest candidate segment, in tokens; a token is a run of letters and digits or one other character.
 LONGEST = 18
@@ -236,16 +238,16 @@ def label_passage(text: str) -> list[Span]:
 
 
 def train_span_model(docs: DataFrame, passages: int = 400, text_col: str = "text") -> SpanModel:
-    """Train on the regions of at most ``passages`` texts with digits or ``@`` signs.
+    """Train on the regions of about ``passages`` texts with digits or ``@`` signs.
 
-    The texts with the smallest hashes are taken, 400 characters around the first such sign of
-    each, so what reaches the driver is bounded and repeatable.
+    Texts are chosen by their hashes, and of each the 400 characters around its first such sign,
+    so what reaches the driver is bounded and repeatable.
     """
     at = F.regexp_instr(text_col, F.lit("[0-9@]"))
     near = docs.where(at > 0).select(
-        F.xxhash64(text_col).alias("order"), F.substring(F.col(text_col), F.greatest(at - 100, F.lit(1)), F.lit(400)).alias("passage")
+        F.lit(1).alias("all"), F.xxhash64(text_col).alias("order"), F.substring(F.col(text_col), F.greatest(at - 100, F.lit(1)), F.lit(400)).alias("passage")
     )
-    rows = near.orderBy("order", "passage").limit(passages).collect()
+    rows = sorted(sample_by_hash(near, "all", passages).collect())
     found = [r.passage[a:b] for r in rows for a, b in regions(r.passage)]
     model = SpanModel()
     model.learn([(t, label_passage(t)) for t in found if len(t) <= 400])

@@ -16,6 +16,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondflow.llm.sampling import sample_by_hash
 from bondflow.session import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -204,14 +205,14 @@ def first_rule(rules: list[Rule]) -> Column:
     return chosen
 
 
-def labelled_statistics(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
-    """``text_statistics`` and ``label`` of at most ``most_rows`` labelled documents.
+def labelled_statistics(docs: DataFrame, labels: DataFrame, rows_per_label: int = 8_000) -> DataFrame:
+    """``text_statistics`` and ``label`` of about ``rows_per_label`` documents of each label.
 
-    Those with the smallest hashes of their ids are taken, so only a list of bounded size is
-    broadcast and no text moves.
+    They are chosen by hashes of their ids, so only a list of bounded size is broadcast and no
+    text moves.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    chosen = sample_by_hash(known.withColumn("order", F.xxhash64("doc_id")), "label", rows_per_label).drop("order")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
     return text_statistics(texts).join(F.broadcast(chosen), "doc_id").drop("doc_id")
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -24,7 +23,7 @@ from bondflow.llm.byte_pair import PIECES_REMEMBERED, RUN_OF_SPACES, WORDS, Reme
 from bondflow.llm.files import file_system
 
 #: Tokens packed together; it bounds a task's memory, and the last rows of a block are its only loose ones.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 8_000_000
 
 
 class Room:
@@ -76,22 +75,24 @@ def pack(lengths: list[int], length: int) -> list[list[tuple[int, int, int]]]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[Remembered, int]:
-    """Ids by piece between spaces, for a rank file, and the number of ids."""
+def _encoder(path: str) -> tuple[Remembered, type]:
+    """Ids by piece between spaces, for a rank file, and the integer type that holds them."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    ids = max(ranks.values()) + 1
+    kind = np.uint16 if ids <= 1 << 16 else np.uint32
     encode = tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return Remembered(lambda piece: tuple(encode(piece)), 2 * PIECES_REMEMBERED), max(ranks.values()) + 1
+    return Remembered(lambda piece: np.array(encode(piece), kind).tobytes(), 2 * PIECES_REMEMBERED), kind
 
 
-def encode(text: str | None, known: Remembered) -> list[int]:
-    """Ids of a whole text; special tokens written out in it are ordinary text."""
+def encode(text: str | None, known: Remembered) -> bytes:
+    """Packed ids of a whole text; special tokens written out in it are ordinary text."""
     if not text:
-        return []
+        return b""
     if RUN_OF_SPACES.search(text):
-        return list(known.encode(text))
+        return known.encode(text)
     head, *pieces = text.split(" ")
-    return list(chain(known.encode(head), chain.from_iterable(map(known.__getitem__, [" " + p for p in pieces]))))
+    return b"".join([known.encode(head), *map(known.__getitem__, [" " + p for p in pieces])])
 
 
 def write_packed(docs: DataFrame, tokenizer_path: str, folder: str, length: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,10 +107,9 @@ def write_packed(docs: DataFrame, tokenizer_path: str, folder: str, length: int
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ids = _encoder(tokenizer_path)
+        known, kind = _encoder(tokenizer_path)
         system, root = file_system(folder)
         system.create_dir(root, recursive=True)
-        kind = np.uint16 if ids <= 1 << 16 else np.uint32
 
         def save(name: str, values: np.ndarray) -> None:
             with system.open_output_stream(f"{root}/{name}.npy", compression=None) as out:
@@ -144,7 +144,7 @@ def write_packed(docs: DataFrame, tokenizer_path: str, folder: str, length: int
         for batch in batches:
             for owner, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 owners.append(owner)
-                tokens.append(np.array(encode(text.as_py(), known), kind))
+                tokens.append(np.frombuffer(encode(text.as_py(), known), kind))
                 held += len(tokens[-1])
                 if held >= BLOCK_TOKENS:
                     yield written(owners, tokens)
