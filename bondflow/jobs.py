@@ -15,7 +15,7 @@ from bondflow.operators import (
 )
 from bondflow.operators import issues as iss
 from bondflow.plans import build as build_plan
-from bondflow.plans import enrich, ingest
+from bondflow.plans import enrich, ingest, late
 from bondflow.plans import publish as publish_plan
 from bondflow.session import cut_lineage, run_dir
 from bondflow.sources import deal_docs, issue_table
@@ -170,9 +170,9 @@ def _ids(t: Tables) -> DataFrame:
 
 
 def build_syndicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each deal tranche's syndicate members with ids, titles and participations."""
+    """Each ISIN's syndicate members with ids, titles and participations."""
     t = Tables(spark, tables_dir)
-    return deals.build_syndicate_rows(cut_lineage(iss.number_tranches(t.issues)), _ids(t))
+    return deals.build_syndicate_rows(cut_lineage(iss.first_rows(t.issues)), _ids(t))
 
 
 def build_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,7 +365,9 @@ def flag_rank_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the pending documents into a fresh deal store under the shared folder."""
-    receipts = publish_plan.publish(spark, Tables(spark, tables_dir).deal_docs, run_dir(spark, "deal_store"))
+    docs = Tables(spark, tables_dir).deal_docs
+    taken = deal_docs.with_document(docs).where(F.col("deal_number").isNotNull())
+    receipts = publish_plan.publish(spark, docs, run_dir(spark, "deal_store"), taken=taken)
     return receipts.select("lead_isin", "status", "deal_number", "post_note")
 
 
@@ -467,19 +469,31 @@ def backfill_rank_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the updated documents as a new snapshot of the store."""
     t = Tables(spark, tables_dir)
     path = f"{run_dir(spark, 'deal_docs')}/backfilled"
-    audit.backfill_rank_flags(t.post_log, t.deal_docs).write.parquet(path)
-    return spark.read.parquet(path).select("deal_number", "changed", "n_tranches_set")
+    updated = cut_lineage(audit.backfill_rank_flags(t.post_log, t.deal_docs))
+    audit.store_snapshot(t.deal_docs, updated).write.parquet(path)
+    return updated.select("deal_number", "changed", "n_tranches_set")
 
 
 def replace_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes a new snapshot of the store and the corrections that name no stored deal."""
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "deal_docs")
-    replaced = audit.replace_tranches(t.deal_docs, t.corrections)
-    replaced.select("file_name", "body", "written_at", "deal_number", "replaced", "n_tranches", "tranche_isins") \
-        .write.parquet(f"{out}/replaced")
+    replaced = cut_lineage(audit.replace_tranches(t.deal_docs, t.corrections).drop("old_tranches", "new_tranches"))
+    audit.store_snapshot(t.deal_docs, replaced).write.parquet(f"{out}/replaced")
     audit.orphan_corrections(t.deal_docs, t.corrections).write.parquet(f"{out}/orphan_corrections")
-    return spark.read.parquet(f"{out}/replaced").select("deal_number", "replaced", "n_tranches", "tranche_isins")
+    return replaced.select("deal_number", "replaced", "n_tranches", "tranche_isins")
+
+
+def update_late_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds late tranches to the stored deals they belong to; writes a new snapshot of the store
+    and the log rows of those tranches."""
+    t = Tables(spark, tables_dir)
+    issues = t.issues.unionByName(t.new_issues.join(t.issues.select("isin"), "isin", "left_anti"))
+    changes = cut_lineage(late.update_late_deals(issues, t.companies, t.aliases, t.codes, t.deal_docs))
+    out = run_dir(spark, "deal_docs")
+    audit.store_snapshot(t.deal_docs, changes).write.parquet(f"{out}/with_late_tranches")
+    late.late_log(changes).write.parquet(f"{out}/late_log")
+    return changes.select("file_name", "deal_number", "late_isins", "tranche_isins")
 
 
 def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

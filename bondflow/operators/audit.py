@@ -126,7 +126,7 @@ def rank_backfill_candidates(post_log: DataFrame) -> DataFrame:
     )
 
 
-def _with_tranches(doc: str, tranches) -> object:
+def with_tranches(doc: str, tranches) -> object:
     """The document struct with its ``Tranches`` replaced; every other field unchanged."""
     values = {name: F.col(f"{doc}.{name}") for name, _ in DEAL_FIELDS}
     values["Tranches"] = tranches
@@ -144,7 +144,7 @@ def backfill_rank_flags(post_log: DataFrame, docs: DataFrame) -> DataFrame:
     tranches = F.coalesce(F.col("doc.Tranches"), F.array())
     n_set = F.size(F.filter(tranches, lambda t: ~F.coalesce(t["IsRankEligible"], F.lit(False))))
     flagged = F.transform(tranches, lambda t: t.withField("IsRankEligible", F.lit(True)))
-    new_body = document_json(_with_tranches("doc", flagged))
+    new_body = document_json(with_tranches("doc", flagged))
     return s.select(
         "file_name", "deal_number", "changed",
         F.when(F.col("changed"), n_set).otherwise(0).cast("int").alias("n_tranches_set"),
@@ -153,6 +153,13 @@ def backfill_rank_flags(post_log: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def store_snapshot(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every document of the store (file_name, body, written_at), with the bodies in ``changes``
+    (file_name, body) and all others byte for byte."""
+    new = changes.select("file_name", F.col("body").alias("_new"))
+    return docs.join(new, "file_name", "left").select("file_name", F.coalesce("_new", "body").alias("body"), "written_at")
+
+
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """Per deal number, the correction prepared last (ties: greatest body)."""
     return corrections.groupBy("deal_number").agg(
@@ -174,7 +181,7 @@ def replace_tranches(docs: DataFrame, corrections: DataFrame) -> DataFrame:
         "file_name", "deal_number", "replaced",
         F.size(result).cast("int").alias("n_tranches"),
         F.transform(result, lambda t: F.get(t["ISINs"], 0)).alias("tranche_isins"),
-        F.when(F.col("replaced"), document_json(_with_tranches("doc", F.col("_new")))).otherwise(F.col("body")).alias("body"),
+        F.when(F.col("replaced"), document_json(with_tranches("doc", F.col("_new")))).otherwise(F.col("body")).alias("body"),
         "written_at",
         F.col("doc.Tranches").alias("old_tranches"),
         F.col("_new").alias("new_tranches"),

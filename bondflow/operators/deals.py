@@ -86,10 +86,11 @@ def tranche_rows(tranches: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.select(*TRANCHE_ROW_COLUMNS)
 
 
-def member_rows(rows: DataFrame) -> DataFrame:
-    """Reconciled, deduplicated members of tranche rows (see ``amounts``)."""
+def member_rows(rows: DataFrame, any_size: bool = False) -> DataFrame:
+    """Reconciled, deduplicated members of tranche rows (see ``amounts``). With ``any_size``, also
+    those of rows with an unreadable issue size, without participations."""
     rec = (
-        rows.where(F.col("size_millions").isNotNull())
+        rows.where(F.lit(any_size) | F.col("size_millions").isNotNull())
         .select("isin", "reconciled", F.explode("members").alias("m"))
         .select(
             "isin",
@@ -216,7 +217,7 @@ def build_parse_log(deals: DataFrame) -> DataFrame:
 def build_syndicate_rows(tranches: DataFrame, ids: DataFrame) -> DataFrame:
     """Flat syndicate members per tranche: (isin, member_no, company_id, title, participation)."""
     rows = amounts.with_members(decode_lists(tranches))
-    synd = syndicates(member_rows(rows), ids, tranches.select("isin"))
+    synd = syndicates(member_rows(rows, any_size=True), ids, tranches.select("isin"))
     return synd.select("isin", F.posexplode("syndicate").alias("member_no", "m")).select(
         "isin",
         F.col("member_no").cast("int"),

@@ -168,11 +168,14 @@ def ingest_issue_pages(requests: DataFrame, pages: DataFrame, saved: DataFrame)
 
 
 def new_issue_rows(ingested: DataFrame, saved: DataFrame) -> DataFrame:
-    """Ingested pages as issue-table rows: positions after the saved maximum, in request order."""
+    """Ingested pages as issue-table rows: positions after the saved maximum, in request order.
+
+    ``isin`` is the requested one, so that a later run finds it saved however the page spells it.
+    """
     top = saved.agg(F.coalesce(F.max("pos"), F.lit(-1))).scalar()
     ranked = global_rank(ingested, [F.col("request_pos").asc(), F.col("isin").asc()], "_rank")
     cols = [
-        (F.coalesce(F.col("fields")["isin"], F.col("isin")) if c == "isin" else F.col("fields")[c]).alias(c)
+        (F.col("isin") if c == "isin" else F.col("fields")[c]).alias(c)
         for c in ISSUE_PAGE_FIELDS
     ]
     lists = [F.lit(None).cast("string").alias(c) for c in LIST_COLUMNS]

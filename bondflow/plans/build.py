@@ -13,21 +13,25 @@ from pyspark.sql import functions as F
 
 from bondflow.operators import companies, deals, publish as pb, terms, validate
 from bondflow.operators import issues as iss
-from bondflow.plans.publish import publish
+from bondflow.operators.common import last_by
+from bondflow.plans import late
+from bondflow.plans.publish import publish, read_store
 from bondflow.session import cut_lineage, path_exists
 from bondflow.sources.deal_docs import document_json, with_document
+from bondflow.sources.tables import SCHEMAS
 
 
 def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame,
           post_log: DataFrame | None = None, isins: DataFrame | None = None,
-          rejects_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+          rejects_path: str | None = None, published: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Returns (documents, exclusions).
 
     Documents: one row per deal to build (lead_isin, isins, document, parse_notes, body).
     Deals come from the whole table, so a pending deal keeps all its tranches. With
     ``post_log`` (any table with an ``isin`` column: a post log or an earlier parse log),
     deals whose ISINs are all logged are skipped; with ``isins``, only deals containing
-    one of them are built.
+    one of them are built. Deals with an ISIN in ``published`` are left out: their late
+    tranches join the stored document instead.
     """
     checked = validate.validate_issue_rows(issues)
     if rejects_path is not None:
@@ -40,6 +44,11 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
     if isins is not None:
         chosen = todo.join(isins.select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
         todo = todo.join(chosen, "lead_isin", "left_semi")
+    if published is not None:
+        # Deals are looked up in the whole table, as an unusable row can be the published one.
+        every = iss.number_tranches(issues).select("isin", "lead_isin")
+        stored = every.join(published.select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
+        todo = todo.join(every.join(stored, "lead_isin", "left_semi").select("isin"), "isin", "left_anti")
     flags = terms.exclude_warrant_deals(todo)
     kept = todo.join(flags.where(~F.col("excluded")).select("isin"), "isin", "left_semi")
     ids = cut_lineage(companies.resolve_names(issues, companies_df, aliases))
@@ -58,10 +67,11 @@ def build_resumable(spark: SparkSession, issues: DataFrame, companies_df: DataFr
     parsed = spark.read.schema(PARSE_LOG_SCHEMA).parquet(log_path) if path_exists(spark, log_path) else None
     built, _ = build(issues, companies_df, aliases, codes, parsed, rejects_path=f"{out_dir}/rejects/run={run_id}")
     built = cut_lineage(built)
-    deals.build_parse_log(built).withColumn("run_id", F.lit(run_id).cast("bigint")).write.mode("append").parquet(log_path)
+    # The log comes last: deals of a run that stops in between are built again, under a later run_id.
     built.select("lead_isin", "body", F.lit(run_id).cast("bigint").alias("run_id")).write.mode("append").parquet(
         f"{out_dir}/documents"
     )
+    deals.build_parse_log(built).withColumn("run_id", F.lit(run_id).cast("bigint")).write.mode("append").parquet(log_path)
     return built
 
 
@@ -72,18 +82,43 @@ def as_deal_docs(built: DataFrame) -> DataFrame:
     )
 
 
+POST_LOG_SCHEMA = "isin string, lead_isin string, deal_number bigint, post_note string"
+
+
+def _saved(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def build_and_publish(spark: SparkSession, issues: DataFrame, companies_df: DataFrame, aliases: DataFrame,
                       codes: DataFrame, post_log: DataFrame | None, store_dir: str,
                       isins: DataFrame | None = None, published_docs: DataFrame | None = None) -> DataFrame:
     """Builds the deals the post log does not cover, publishes them and returns this run's
-    post-log rows. Deals already posted among ``published_docs`` are never sent again."""
-    built, flags = build(issues, companies_df, aliases, codes, post_log, isins)
-    docs = cut_lineage(as_deal_docs(built))
-    published = None
+    post-log rows, which are also saved under ``store_dir``.
+
+    A deal of which ``published_docs`` or the store already holds a tranche keeps its document
+    and number: its late tranches are added there (new bodies under ``updates/``) and logged.
+    A later run on the same store counts all of that as done.
+    """
+    log_path, updates_path = f"{store_dir}/post_log", f"{store_dir}/updates"
+    documents = SCHEMAS["deal_docs"]
+    logged = _saved(spark, log_path, POST_LOG_SCHEMA).select("isin")
+    if post_log is not None:
+        logged = logged.unionByName(post_log.select("isin"))
+    docs = _saved(spark, updates_path, documents)
+    if (store := read_store(spark, store_dir)) is not None:
+        docs = docs.unionByName(store.select("file_name", "body", F.col("posted_at").alias("written_at")))
     if published_docs is not None:
-        published = (
-            with_document(published_docs).where(F.col("posted") & F.col("deal_number").isNotNull())
-            .select("deal_number", "lead_isin")
-        )
-    receipts = publish(spark, docs, store_dir, published=published)
-    return pb.build_post_log(receipts, flags)
+        docs = docs.unionByName(published_docs.select("file_name", "body", "written_at"))
+    docs = cut_lineage(last_by(docs, ["file_name"], ["written_at", "body"]))
+    published = late.published_tranches(docs)
+
+    changes = cut_lineage(late.update_late_deals(issues, companies_df, aliases, codes, docs, isins))
+    built, flags = build(issues, companies_df, aliases, codes, logged, isins, published=published)
+    pending = cut_lineage(as_deal_docs(built))
+    numbers = with_document(docs).where(F.col("posted") & F.col("deal_number").isNotNull()).select("deal_number", "lead_isin")
+    receipts = publish(spark, pending, store_dir, published=numbers)
+    log = cut_lineage(pb.build_post_log(receipts, flags).unionByName(late.late_log(changes)))
+    # Documents first, the log last, so that what a stopped run left out is done again.
+    changes.select("file_name", "body", F.current_timestamp().alias("written_at")).write.mode("append").parquet(updates_path)
+    log.write.mode("append").parquet(log_path)
+    return log

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bondflow.operators import publish as pb
 from bondflow.session import cut_lineage, path_exists
+from bondflow.sources.deal_docs import with_document
 
 STORE_SCHEMA = "deal_number bigint, lead_isin string, file_name string, body string, run_id bigint, posted_at timestamp"
 RECEIPT_SCHEMA = (
@@ -32,21 +33,39 @@ def read_receipts(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return spark.read.schema(RECEIPT_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
+def missing_receipts(store: DataFrame, receipts: DataFrame | None) -> DataFrame:
+    """Receipts of stored deals that have none."""
+    if receipts is not None:
+        store = store.join(receipts.where("status = 'posted'").select("lead_isin", "run_id"), ["lead_isin", "run_id"], "left_anti")
+    read = with_document(store.select("file_name", "body", "run_id", "posted_at"))
+    return cut_lineage(pb.receipt_isins(read).select(
+        "run_id", "lead_isin", "isins", F.lit("posted").alias("status"), "deal_number",
+        F.lit(None).cast("string").alias("post_note"), F.col("posted_at").alias("logged_at"),
+    ))
+
+
 def publish(spark: SparkSession, docs: DataFrame, store_dir: str, run_id: int | None = None,
-            published: DataFrame | None = None) -> DataFrame:
+            published: DataFrame | None = None, taken: DataFrame | None = None) -> DataFrame:
     """Sends pending documents; returns this run's receipts (lead_isin, status, deal_number,
     post_note, isins, doc).
 
     ``published`` adds (deal_number, lead_isin) pairs published outside this store: those
-    deals are not sent again and their numbers count in the collision check.
+    deals are not sent again and their numbers count in the collision check. Pairs in ``taken``
+    count in that check alone. Stored deals that a stopped run left without a receipt get theirs.
     """
     run_id = int(time.time() * 1000) if run_id is None else run_id
     store = read_store(spark, store_dir)
+    if store is not None:
+        missing_receipts(store, read_receipts(spark, store_dir)).write.mode("append").parquet(f"{store_dir}/receipts")
     if published is not None:
         held = published.select("deal_number", "lead_isin")
         store = held if store is None else store.select("deal_number", "lead_isin").unionByName(held)
     reviewed = pb.review(pb.pending_documents(docs, store))
-    reviewed = cut_lineage(pb.receipt_isins(pb.block_collisions(reviewed, store)))
+    numbers = store
+    if taken is not None:
+        held = taken.select("deal_number", "lead_isin")
+        numbers = held if store is None else store.select("deal_number", "lead_isin").unionByName(held)
+    reviewed = cut_lineage(pb.receipt_isins(pb.block_collisions(reviewed, numbers)))
     now = F.current_timestamp()
     accepted = reviewed.where(F.col("status") == "posted").select(
         "deal_number", "lead_isin",

@@ -53,9 +53,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["shared_dir", "run_dir", "cut_lineage", "path_exists", "local_path"]
+__all__ = ["shared_dir", "run_dir", "cut_lineage", "path_exists"]

@@ -24,6 +24,8 @@ LIST_COLUMNS = ["bookrunners", "bkr_parts", "comanagers", "cmgr_parts"]
 SCHEMAS = {
     "issues": "pos bigint, "
     + ", ".join(f"`{c}` string" for c in ISSUE_PAGE_FIELDS + LIST_COLUMNS),
+    "new_issues": "pos bigint, "
+    + ", ".join(f"`{c}` string" for c in ISSUE_PAGE_FIELDS + LIST_COLUMNS),
     "issue_pages": "isin string, code_grant_date date, fetched_at timestamp, html string",
     "requests": "pos bigint, isin string",
     "filings": "filing_id bigint, company_name string, filed_date date, title string, "
