@@ -91,7 +91,9 @@ def member_rows(rows: DataFrame, any_size: bool = False) -> DataFrame:
     those of rows with an unreadable issue size, without participations."""
     rec = (
         rows.where(F.lit(any_size) | F.col("size_millions").isNotNull())
-        .select("isin", "reconciled", F.explode("members").alias("m"))
+        .select(
+            "isin", (F.col("reconciled") & F.col("size_millions").isNotNull()).alias("reconciled"), F.explode("members").alias("m")
+        )
         .select(
             "isin",
             F.col("m.role").alias("role"),
