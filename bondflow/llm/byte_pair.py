@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondflow.llm.slices import in_slices
+
 #: How byte-level tokenizers split text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Where a space follows other white space, words can't be told apart by spaces alone.
@@ -129,8 +131,9 @@ class BytePairCodec:
 
     def decode(self, ids: pa.ListArray | pa.LargeListArray) -> pa.Array:
         """Texts of lists of ids; bytes that aren't UTF-8 become replacement characters."""
-        offsets = pa.array(ids.offsets.to_numpy(), pa.int64())
-        flat = self.strings.take(ids.values)
+        offsets = ids.offsets.to_numpy().astype(np.int64)
+        flat = self.strings.take(ids.values[offsets[0] : offsets[-1]])
+        offsets = pa.array(offsets - offsets[0])
         joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, flat), pa.scalar(b"", pa.large_binary()))
         try:
             return joined.cast(pa.large_string())
@@ -144,23 +147,32 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False
+) -> DataFrame:
     """(doc_id, token_ids array<int>) of every row; null and empty texts have no tokens.
 
+    ``with_decoded`` adds the text that the ids decode to, as ``decode_tokens`` does, without sending
+    the ids to a second Python worker.
+
     ``tokenizer_path`` names a byte-level BPE file in the JSON form of the ``tokenizers`` library,
     at the same place on every machine. Repeated rows come back repeated.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(tokenizer_path)
-        for batch in batches:
+        for batch in in_slices(batches):
             packed = [own.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in packed])]).astype(np.int32)
             flat = np.frombuffer(b"".join(packed), np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["doc_id", "token_ids"])
+            found = {"doc_id": batch.column(0), "token_ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
+            if with_decoded:
+                found["decoded"] = own.decode(found["token_ids"]).cast(pa.string())
+            yield pa.RecordBatch.from_pydict(found)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
+    kinds = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>"
+    return rows.mapInArrow(run, kinds + ", decoded string" * with_decoded)
 
 
 def decode_tokens(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -168,7 +180,7 @@ def decode_tokens(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(tokenizer_path)
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = own.decode(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts.cast(pa.string())], ["doc_id", "token_ids", "decoded"])
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.sampling import sample_by_hash
+from bondflow.llm.slices import in_slices
 
 #: Bytes compressed at a time. A dictionary helps most at the start of a block, so every part
 #: of a long text is judged like a short text.
@@ -119,7 +120,7 @@ def score_quality(docs: DataFrame, model: CompressionModel | None, id_col: str =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             scores = model.scores(batch.column(1).to_pylist()) if model else np.full(batch.num_rows, 0.5)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondflow.llm.slices import in_slices
 from bondflow.session import cut_lineage
 
 #: Words that count as a unit when they follow a number.
@@ -124,7 +125,7 @@ def template_windows(rows: DataFrame, sizes: list[int], wanted: np.ndarray | Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("id", pa.int64()), ("at", pa.int32()), ("size", pa.int32()), ("code", pa.int64()), ("template", pa.string()), ("slots", pa.list_(pa.string()))])
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = batch.column(0).to_pylist()
             for first, raws in _blocks(batch.column(1).to_pylist()):
                 found = Template(raws)
@@ -149,7 +150,7 @@ def _item_sizes(items: DataFrame, window: int, least: int) -> DataFrame:
     """(item_id, tokens, size): each question's template length and the window length it is searched by."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             counts = [len(Template([(t or "").encode("utf-8", "replace")]).code) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int32())], ["item_id", "tokens"])
 

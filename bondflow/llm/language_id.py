@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.sampling import sample_by_hash
+from bondflow.llm.slices import in_slices
 
 UNKNOWN = "und"
 WINDOW = 64
@@ -236,7 +237,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             names, scores = predict(model, batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
@@ -252,7 +253,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             names, scores = predict(model, batch.column(batch.schema.get_field_index(text_col)).to_pylist())
             yield batch.filter(pa.array([n != UNKNOWN and s >= least for n, s in zip(names, scores)], pa.bool_()))
 

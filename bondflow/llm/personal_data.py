@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.sampling import sample_by_hash
+from bondflow.llm.slices import in_slices
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Longest candidate segment, in tokens; a token is a run of letters and digits or one other character.
@@ -293,7 +294,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, id_col: str = "doc_id"
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_format", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [[dict(zip(("kind", "start", "end", "by_format"), s)) for s in find_spans(t, model)] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "spans"])
 
@@ -305,7 +306,7 @@ def mask_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
     """All rows and columns of ``docs``, with the personal data in ``text_col`` masked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             at = batch.schema.get_field_index(text_col)
             masked = [t and mask_spans(t, find_spans(t, model)) for t in batch.column(at).to_pylist()]
             columns = [pa.array(masked, batch.schema.field(at).type) if i == at else c for i, c in enumerate(batch.columns)]

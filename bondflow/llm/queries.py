@@ -59,8 +59,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    path = _tokenizer("byte_bpe_50k.json")
-    tokens = byte_pair.decode_tokens(byte_pair.encode_texts(_table(spark, tables_dir, "documents"), path), path)
+    tokens = byte_pair.encode_texts(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), with_decoded=True)
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

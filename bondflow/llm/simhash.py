@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from bondflow.llm.components import connected_components
 from bondflow.llm.files import saved
+from bondflow.llm.slices import in_slices
 
 SEED = 42
 
@@ -60,7 +61,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     """(id, fingerprint) of every document; the fingerprint is the 64 bits read as a signed bigint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 

@@ -28,6 +28,8 @@ def test_ids_equal_the_tokenizers_library_and_decode_exactly(spark):
     for r in found:
         assert r.token_ids == known.encode(wanted[r.doc_id], add_special_tokens=False).ids
         assert r.decoded == wanted[r.doc_id]
+    at_once = encode_texts(documents(spark, rows), path, with_decoded=True)
+    assert sorted(map(str, at_once.collect())) == sorted(map(str, found))
     assert encode_texts(documents(spark, []), path).collect() == []
 
 
