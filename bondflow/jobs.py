@@ -19,6 +19,7 @@ from bondflow.plans import enrich, ingest, late
 from bondflow.plans import publish as publish_plan
 from bondflow.session import cut_lineage, run_dir
 from bondflow.sources import deal_docs, issue_table
+from bondflow.sources.html import spread
 from bondflow.streaming import pages as page_stream
 from bondflow.sources.tables import Tables
 
@@ -32,7 +33,7 @@ def derive_series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deals: tranches of one bracket-free issuer, listing date and series stem, with ordered ISINs and lead."""
-    return iss.group_tranches(iss.number_tranches(Tables(spark, tables_dir).issues))
+    return iss.group_tranches(iss.deal_rows(Tables(spark, tables_dir).issues))
 
 
 def number_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def sort_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per deal: issuer, pricing date, tranche count, total size and how many tranches' amounts add up."""
-    return reports.deal_summary(iss.number_tranches(Tables(spark, tables_dir).issues))
+    return reports.deal_summary(iss.deal_rows(Tables(spark, tables_dir).issues))
 
 
 # --- amounts ----------------------------------------------------------------------------
@@ -194,7 +195,7 @@ def assemble_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_parse_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One parse-log row per deal ISIN with all notes of its deal."""
     t = Tables(spark, tables_dir)
-    return deals.build_parse_log(deals.build_deals(iss.number_tranches(t.issues), _ids(t), t.codes))
+    return deals.build_parse_log(deals.deal_notes(iss.deal_rows(t.issues), _ids(t)))
 
 
 def parse_single_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,8 +318,7 @@ def _aligned(t: Tables):
     tranches = iss.number_tranches(t.issues)
     leads = cut_lineage(filings.deal_leads(iss.lead_rows(t.issues, raw_issuer=True)))
     picked = cut_lineage(filings.pick_prospectus(filings.match_filings(leads, t.filings, t.aliases), leads, t.filings))
-    chosen = t.filings.join(picked.select("filing_id").distinct(), "filing_id", "left_semi")
-    tables = cut_lineage(underwriters.underwriter_tables(chosen))
+    tables = cut_lineage(underwriters.underwriter_tables(t.filings, picked))
     return underwriters.align_tranche_tables(tranches, picked, underwriters.table_counts(tables)), tables
 
 
@@ -339,9 +339,8 @@ def filing_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     leads = cut_lineage(_leads(t))
     candidates = cut_lineage(filings.match_filings(leads, t.filings, t.aliases))
-    picked = filings.pick_prospectus(candidates, leads, t.filings)
-    chosen = t.filings.join(picked.select("filing_id").distinct(), "filing_id", "left_semi")
-    counts = underwriters.table_counts(underwriters.underwriter_tables(chosen))
+    picked = cut_lineage(filings.pick_prospectus(candidates, leads, t.filings))
+    counts = underwriters.table_counts(underwriters.underwriter_tables(t.filings, picked))
     return reports.filing_match_coverage(leads, candidates, picked, counts)
 
 
@@ -506,7 +505,7 @@ def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def issuer_issuance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per issuer and year: deals, tranches, issued millions, floating share."""
-    return reports.issuer_issuance_by_year(iss.number_tranches(Tables(spark, tables_dir).issues))
+    return reports.issuer_issuance_by_year(iss.deal_rows(Tables(spark, tables_dir).issues))
 
 
 def monthly_issuance_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,8 +548,7 @@ def stream_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the stored pages file into a fresh upserted table and returns the table."""
     out = run_dir(spark, "page_stream")
     query = page_stream.start(
-        spark, tables_dir, f"{out}/table", f"{out}/checkpoint", file_glob="issue_pages*.parquet",
-        spread=spark.sparkContext.defaultParallelism,
+        spark, tables_dir, f"{out}/table", f"{out}/checkpoint", file_glob="issue_pages*.parquet"
     )
     query.awaitTermination()
     return page_stream.read_table(spark, f"{out}/table")
@@ -569,12 +567,10 @@ def export_issue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the review CSV under the shared folder and returns the rows read back."""
     issues = Tables(spark, tables_dir).issues
     path = f"{run_dir(spark, 'export')}/issues_csv"
-    keyed = iss.with_series_keys(issues)
     order = [F.col(c).asc_nulls_last() for c in ("issuer_name", "listing_date", "series")] + [F.col("pos")]
-    rows = issue_table.export_rows(issues)
-    sortable = rows.join(keyed.select("pos", "series"), "pos").select(*rows.columns, "series")
+    sortable = iss.with_series_keys(issue_table.export_rows(spread(issues))).select(*issues.columns, "series")
     issue_table.write_csv_sorted(sortable, path, order, drop=["series"])
-    back = issue_table.read_csv(spark, path, rows.columns)
+    back = issue_table.read_csv(spark, path, issues.columns)
     return back.select(
         F.col("pos").cast("bigint").alias("pos"), "isin", "issuer_name", "bookrunners", "bkr_parts", "comanagers", "cmgr_parts"
     )

@@ -7,7 +7,7 @@ deal. Each group is one deal or one tranche, never a whole issuer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.functions import columns as C
@@ -15,6 +15,7 @@ from bondflow.operators import amounts, terms
 from bondflow.operators.documents import (
     DEAL_FIELDS, MEMBER_FIELDS, TRANCHE_FIELDS, int_array, record, tagged_date,
 )
+from bondflow.operators.issues import DEAL_KEY, number_tranches
 from bondflow.session import cut_lineage
 from bondflow.sources.issue_table import decode_lists
 
@@ -148,6 +149,23 @@ def with_tranche_record(rows: DataFrame, synd: DataFrame, profile: dict | None =
     return rows.withColumn("tranche", record(TRANCHE_FIELDS, values))
 
 
+def _with_notes(deals: DataFrame, ids: DataFrame) -> DataFrame:
+    """Adds ``issuer_id`` (-1 if unresolved) and ``parse_notes`` to deals that have the ``lead``
+    tranche's names and their tranches' ``bank_notes`` in order in ``ts``."""
+    deals = deals.join(_ids(ids, "issuer", "_issuer", "issuer_id"), F.col("lead.issuer_name") == F.col("_issuer"), "left")
+    deals = deals.join(_ids(ids, "agent", "_agent", "agent_id"), F.col("lead.principal_paying_agency") == F.col("_agent"), "left")
+
+    def missing(company: str, text: str, name: str) -> Column:
+        note = F.array(F.concat(F.lit(text), F.coalesce(name, F.lit(""))))
+        return F.when(F.coalesce(company, F.lit(-1)) == -1, note).otherwise(F.array().cast("array<string>"))
+
+    return deals.withColumn("parse_notes", F.concat(
+        missing("issuer_id", "cannot find issuer comanpy id ", "lead.issuer_name"),
+        missing("agent_id", "cannot find principal_paying_agency_id ", "lead.principal_paying_agency"),
+        F.flatten(F.transform("ts", lambda t: t["bank_notes"])),
+    )).withColumn("issuer_id", F.coalesce("issuer_id", F.lit(-1).cast("bigint")))
+
+
 def assemble_deals(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """One row per deal: ``lead_isin``, ``isins``, ``document`` (30 fields) and ``parse_notes``.
 
@@ -161,20 +179,10 @@ def assemble_deals(rows: DataFrame, ids: DataFrame) -> DataFrame:
         F.first("listing_date").alias("listing_date"),
         F.first("series_stem").alias("series_stem"),
     )
-    deals = deals.join(_ids(ids, "issuer", "_issuer", "issuer_id"), F.col("lead.issuer_name") == F.col("_issuer"), "left")
-    deals = deals.join(_ids(ids, "agent", "_agent", "agent_id"), F.col("lead.principal_paying_agency") == F.col("_agent"), "left")
-    issuer_id = F.coalesce("issuer_id", F.lit(-1).cast("bigint"))
-    agent_id = F.coalesce("agent_id", F.lit(-1).cast("bigint"))
-    notes = F.concat(
-        F.when(issuer_id == -1, F.array(F.concat(F.lit("cannot find issuer comanpy id "), F.coalesce("lead.issuer_name", F.lit("")))))
-        .otherwise(F.array().cast("array<string>")),
-        F.when(agent_id == -1, F.array(F.concat(F.lit("cannot find principal_paying_agency_id "), F.coalesce("lead.principal_paying_agency", F.lit("")))))
-        .otherwise(F.array().cast("array<string>")),
-        F.flatten(F.transform("ts", lambda t: t["bank_notes"])),
-    )
+    deals = _with_notes(deals, ids)
     announce = tagged_date(1, C.iso_midnight("lead.pricing_dt"))
     document = record(DEAL_FIELDS, {
-        "IssuerId": issuer_id,
+        "IssuerId": F.col("issuer_id"),
         "IsInvestmentGrade": F.lit(True),
         "NationalityId": F.lit(C.HOME_COUNTRY_ID),
         "NationalityOfRiskIds": int_array(C.HOME_COUNTRY_ID),
@@ -196,7 +204,7 @@ def assemble_deals(rows: DataFrame, ids: DataFrame) -> DataFrame:
         "listing_date",
         "series_stem",
         document.alias("document"),
-        notes.alias("parse_notes"),
+        "parse_notes",
     )
 
 
@@ -211,6 +219,22 @@ def build_deals(tranches: DataFrame, ids: DataFrame, codes: DataFrame, profile:
     return assemble_deals(with_tranche_record(rows, synd, profile), ids)
 
 
+def deal_notes(tranches: DataFrame, ids: DataFrame) -> DataFrame:
+    """(lead_isin, isins, parse_notes) of every deal in ``issues.deal_rows``, as ``assemble_deals``
+    has them, but without building tranche records or documents."""
+    rows = cut_lineage(amounts.with_members(decode_lists(tranches)).select(
+        *DEAL_KEY, "series", "isin", "issuer_name", "principal_paying_agency", "size_millions", "members", "reconciled"
+    ))
+    banks = syndicates(member_rows(rows), ids, rows.select("isin")).select("isin", "bank_notes")
+    deals = rows.join(banks, "isin").groupBy(*DEAL_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("series", "isin", "bank_notes"))).alias("ts"),
+        F.min_by(F.struct("issuer_name", "principal_paying_agency"), F.struct("series", "isin")).alias("lead"),
+    )
+    return _with_notes(deals, ids).select(
+        F.get("ts", F.lit(0))["isin"].alias("lead_isin"), F.transform("ts", lambda t: t["isin"]).alias("isins"), "parse_notes"
+    )
+
+
 def build_parse_log(deals: DataFrame) -> DataFrame:
     """One row per ISIN of each deal with the lead ISIN and all notes of the deal."""
     return deals.select(F.explode("isins").alias("isin"), "lead_isin", "parse_notes")
@@ -238,8 +262,6 @@ def parse_single_deal(issues: DataFrame, requested: DataFrame) -> DataFrame:
     series stem, numbered as in ``number_tranches`` (no deal is collected into one task).
     Warrant deals are not excluded.
     """
-    from bondflow.operators.issues import number_tranches
-
     tranches = number_tranches(issues).where(F.col("deal_issuer").isNotNull())
     req = requested.select("isin").distinct().join(tranches, "isin").select(
         F.col("isin").alias("requested_isin"),

@@ -34,20 +34,26 @@ def first_rows(issues: DataFrame) -> DataFrame:
     return first_by(issues, ["isin"], ["pos"])
 
 
+def deal_rows(issues: DataFrame, raw_issuer: bool = False) -> DataFrame:
+    """First rows that belong to a deal (a null listing date belongs to none), with the deal key
+    and the series keys."""
+    rows = with_series_keys(first_rows(issues)).where(F.col("listing_date").isNotNull())
+    return rows.withColumn("deal_issuer", F.col("issuer_name") if raw_issuer else C.strip_brackets("issuer_name"))
+
+
 def number_tranches(issues: DataFrame, raw_issuer: bool = False) -> DataFrame:
-    """First rows that belong to a deal, with deal key, ``tranche_no``, ``lead_isin``, ``n_tranches``.
+    """``deal_rows`` with ``tranche_no``, ``lead_isin`` and ``n_tranches``.
 
-    Rows with a null listing date belong to no deal. Within a deal, tranches are ordered by
-    series as text (so 5-10 precedes 5-2), then ISIN; the first is the lead.
+    Within a deal, tranches are ordered by series as text (so 5-10 precedes 5-2), then ISIN;
+    the first is the lead. Where only the lead or the order within one deal is needed, an
+    aggregate on the deal key is cheaper.
 
     No step holds a whole deal in one task: rows are ranked in the global order (deal key,
     series, ISIN) by range partitioning, which splits even a deal holding a third of all
     rows across tasks; each deal's first rank, lead and size are partial aggregates; a
     tranche's number is its rank minus its deal's first rank.
     """
-    rows = with_series_keys(first_rows(issues)).where(F.col("listing_date").isNotNull())
-    issuer = F.col("issuer_name") if raw_issuer else C.strip_brackets("issuer_name")
-    rows = rows.withColumn("deal_issuer", issuer)
+    rows = deal_rows(issues, raw_issuer)
     # Rank a narrow projection (the ranking materialises its input), then join the numbers
     # back by ISIN, so scans of the issue table still read only the columns callers use.
     keys = rows.select("isin", *DEAL_KEY, "series")
@@ -73,9 +79,7 @@ def lead_rows(issues: DataFrame, raw_issuer: bool = False,
     """Each deal's lead row (first by series as text, then ISIN), with ``lead_isin``, the deal
     key, the series keys and ``columns``: one partial aggregate per deal, so no deal is
     numbered or held whole, and the scan reads only the columns asked for."""
-    rows = with_series_keys(first_rows(issues)).where(F.col("listing_date").isNotNull())
-    issuer = F.col("issuer_name") if raw_issuer else C.strip_brackets("issuer_name")
-    rows = rows.withColumn("deal_issuer", issuer)
+    rows = deal_rows(issues, raw_issuer)
     keep = ["isin", "series", "series_suffix", *[c for c in columns if c not in DEAL_KEY]]
     packed = F.struct(*[F.col(c) for c in keep])
     return (
@@ -86,25 +90,16 @@ def lead_rows(issues: DataFrame, raw_issuer: bool = False,
     )
 
 
-def group_tranches(tranches: DataFrame) -> DataFrame:
-    """One row per deal: ordered ISINs, lead ISIN and tranche count."""
-    return (
-        tranches.groupBy("lead_isin")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("tranche_no", "isin"))).alias("_t"),
-            F.first("deal_issuer").alias("issuer_name"),
-            F.first("listing_date").alias("listing_date"),
-            F.first("series_stem").alias("series_stem"),
-            F.count(F.lit(1)).cast("int").alias("n_tranches"),
-        )
-        .select(
-            "issuer_name",
-            "listing_date",
-            "series_stem",
-            "lead_isin",
-            F.transform("_t", lambda t: t["isin"]).alias("isins"),
-            "n_tranches",
-        )
+def group_tranches(rows: DataFrame) -> DataFrame:
+    """One row per deal of ``deal_rows``: ordered ISINs, lead ISIN and tranche count."""
+    deals = rows.groupBy(*DEAL_KEY).agg(F.array_sort(F.collect_list(F.struct("series", "isin"))).alias("_t"))
+    return deals.select(
+        F.col("deal_issuer").alias("issuer_name"),
+        "listing_date",
+        "series_stem",
+        F.get("_t", F.lit(0))["isin"].alias("lead_isin"),
+        F.transform("_t", lambda t: t["isin"]).alias("isins"),
+        F.size("_t").alias("n_tranches"),
     )
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondflow.operators.common import global_rank, last_by
+from bondflow.operators.common import global_rank, last_by, sized_broadcast
+from bondflow.session import cut_lineage
 from bondflow.sources.fields import FIELD_NAMES
-from bondflow.sources.html import extract_page_tables
+from bondflow.sources.html import extract_page_tables, spread
 from bondflow.sources.tables import ISSUE_PAGE_FIELDS, LIST_COLUMNS
 
 CALL_TABLE_ID = "id_call_option"
@@ -72,14 +73,14 @@ def distinct_pages(parsed: DataFrame) -> DataFrame:
 
 def extract_issue_fields(pages: DataFrame) -> DataFrame:
     """One row per page (isin, fetched_at) and remaining label."""
-    return distinct_pages(parse_pages(pages)).select(*PAGE_KEY, F.explode("pairs").alias("p")).select(
+    return distinct_pages(parse_pages(spread(pages))).select(*PAGE_KEY, F.explode("pairs").alias("p")).select(
         *PAGE_KEY, F.col("p.label").alias("label"), F.col("p.value").alias("value")
     )
 
 
 def extract_call_terms(pages: DataFrame) -> DataFrame:
     """The first two label/value pairs of each page's call-option table."""
-    parsed = distinct_pages(extract_page_tables(pages, PAGE_KEY))
+    parsed = distinct_pages(extract_page_tables(spread(pages), PAGE_KEY))
     call = F.get(F.filter("tables", lambda t: t["table_id"] == CALL_TABLE_ID), 0)
     two = F.struct(
         F.slice(call["ths"], 1, 2).alias("ths"), F.slice(call["tds"], 1, 2).alias("tds"), call["table_no"].alias("table_no")
@@ -98,7 +99,7 @@ def _label_map(pairs: str = "pairs") -> Column:
 
 def rename_fields(pages: DataFrame) -> DataFrame:
     """One row per page with English columns for the main labels and ``extra_fields`` for the rest."""
-    parsed = distinct_pages(parse_pages(pages)).withColumn("_m", _label_map())
+    parsed = distinct_pages(parse_pages(spread(pages))).withColumn("_m", _label_map())
     known = list(PIVOT_LABELS.values())
     cols = [F.try_element_at(F.col("_m"), F.lit(label)).alias(name) for name, label in PIVOT_LABELS.items()]
     extra = F.map_filter("_m", lambda k, v: ~k.isin(*known)).alias("extra_fields")
@@ -118,11 +119,10 @@ def english_fields(pairs: str = "pairs") -> Column:
 
 def latest_issue_pages(pages: DataFrame) -> DataFrame:
     """One page per ISIN: the latest fetch (ties: greatest HTML), with the number of fetches."""
-    ordering = F.struct("fetched_at", "html")
     return pages.groupBy("isin").agg(
-        F.max_by(F.struct("isin", "code_grant_date", "fetched_at", "html"), ordering).alias("p"),
+        F.max(F.struct("fetched_at", "html", "code_grant_date")).alias("p"),
         F.count(F.lit(1)).alias("n_fetches"),
-    ).select("p.*", "n_fetches")
+    ).select("isin", "p.code_grant_date", "p.fetched_at", "p.html", "n_fetches")
 
 
 def select_issues(requests: DataFrame, pages: DataFrame, start: str, end: str) -> DataFrame:
@@ -158,12 +158,16 @@ def ingest_issue_pages(requests: DataFrame, pages: DataFrame, saved: DataFrame)
     """New issue rows for pending ISINs: (isin, request_pos, fetched_at, fields).
 
     Only the latest page of each pending ISIN is parsed; ``fields`` maps English column
-    names (or unmapped Korean labels) to the untrimmed values.
+    names (or unmapped Korean labels) to the untrimmed values. The latest fetches are found
+    without reading HTML and then looked up where the pages are read. Of several pages
+    fetched at that time the one with the greatest HTML counts.
     """
     pending = pending_requests(requests, saved).withColumnRenamed("pos", "request_pos")
-    candidates = pages.join(pending.select("isin"), "isin", "left_semi")
-    latest = last_by(candidates.select("isin", "fetched_at", "html"), ["isin"], ["fetched_at", "html"])
-    parsed = parse_pages(latest, ["isin", "fetched_at"])
+    latest = pages.join(pending.select("isin"), "isin", "left_semi").groupBy("isin").agg(F.max("fetched_at").alias("_at"))
+    latest = sized_broadcast(cut_lineage(latest.withColumnRenamed("isin", "_isin")))
+    wanted = (F.col("isin") == F.col("_isin")) & F.col("fetched_at").eqNullSafe(F.col("_at"))
+    found = spread(pages.select("isin", "fetched_at", "html")).join(latest, wanted, "left_semi")
+    parsed = last_by(parse_pages(found, ["isin", "fetched_at", "html"]), ["isin"], ["html"])
     return parsed.join(pending, "isin").select("isin", "request_pos", "fetched_at", english_fields().alias("fields"))
 
 
@@ -190,14 +194,10 @@ def append_issues(saved: DataFrame, new_rows: DataFrame) -> DataFrame:
 def page_refetch_changes(pages: DataFrame) -> DataFrame:
     """For ISINs fetched at two or more times, labels whose value differs between the
     earliest and the latest fetch (an absent label counts as null)."""
-    ends = pages.groupBy("isin").agg(
-        F.countDistinct("fetched_at").alias("_n"),
-        F.min_by(F.struct("fetched_at", "html"), F.struct("fetched_at", "html")).alias("old"),
-        F.max_by(F.struct("fetched_at", "html"), F.struct("fetched_at", "html")).alias("new"),
-    ).where(F.col("_n") >= 2)
-    both = ends.select("isin", F.lit("old").alias("side"), F.col("old.html").alias("html")).unionByName(
-        ends.select("isin", F.lit("new").alias("side"), F.col("new.html").alias("html"))
-    )
+    page = F.struct("fetched_at", "html")
+    ends = pages.where("fetched_at IS NOT NULL").groupBy("isin").agg(F.min(page).alias("old"), F.max(page).alias("new"))
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(s)["html"].alias("html")) for s in ("old", "new")])
+    both = ends.where("old.fetched_at < new.fetched_at").select("isin", F.inline(sides))
     parsed = parse_pages(both, ["isin", "side"]).select("isin", "side", _label_map().alias("m"))
     pivot = parsed.groupBy("isin").agg(
         F.first(F.when(F.col("side") == "old", F.col("m")), ignorenulls=True).alias("old_m"),

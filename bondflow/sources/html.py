@@ -228,9 +228,10 @@ def _key_ddl(df: DataFrame, keys: list[str]) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Rows spread over the cluster's cores before a Python stage, when the input arrives in
+    """A stored table spread over the cluster's cores before a Python stage, when it arrives in
     fewer partitions than that (a small or single-file corpus). A large corpus already has
-    many partitions and is left as it is: no shuffle of the HTML at scale."""
+    many partitions and is left as it is: no shuffle of the HTML at scale. Only for tables as
+    read: behind a shuffle, asking for the number of partitions would run that shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
@@ -247,7 +248,7 @@ def extract_page_tables(pages: DataFrame, keys: list[str]) -> DataFrame:
         yield from _rows_per_record(batches, keys, _page_record, out)
 
     src = pages.select(*keys, pages["html"].alias("_html"))
-    return (src if pages.isStreaming else spread(src)).mapInArrow(run, ddl)
+    return src.mapInArrow(run, ddl)
 
 
 def extract_underwriter_tables(filings: DataFrame) -> DataFrame:
@@ -260,4 +261,4 @@ def extract_underwriter_tables(filings: DataFrame) -> DataFrame:
         yield from _rows_per_record(batches, ["filing_id"], _filing_records, out)
 
     src = filings.where("terms_html IS NOT NULL").select("filing_id", filings["terms_html"].alias("_html"))
-    return spread(src).mapInArrow(run, ddl)
+    return src.mapInArrow(run, ddl)
