@@ -483,12 +483,16 @@ def replace_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replaced.select("deal_number", "replaced", "n_tranches", "tranche_isins")
 
 
+def _all_issues(t: Tables) -> DataFrame:
+    """Saved issue rows, and new ones of ISINs not saved yet."""
+    return t.issues.unionByName(t.new_issues.join(t.issues.select("isin"), "isin", "left_anti"))
+
+
 def update_late_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adds late tranches to the stored deals they belong to; writes a new snapshot of the store
     and the log rows of those tranches."""
     t = Tables(spark, tables_dir)
-    issues = t.issues.unionByName(t.new_issues.join(t.issues.select("isin"), "isin", "left_anti"))
-    changes = cut_lineage(late.update_late_deals(issues, t.companies, t.aliases, t.codes, t.deal_docs))
+    changes = cut_lineage(late.update_late_deals(_all_issues(t), t.companies, t.aliases, t.codes, t.deal_docs))
     out = run_dir(spark, "deal_docs")
     audit.store_snapshot(t.deal_docs, changes).write.parquet(f"{out}/with_late_tranches")
     late.late_log(changes).write.parquet(f"{out}/late_log")
@@ -591,3 +595,48 @@ def requests_without_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested ISINs that neither the issue table nor any register page covers."""
     t = Tables(spark, tables_dir)
     return audit.requests_without_pages(t.requests, t.issues, t.issue_pages)
+
+
+def request_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each requested ISIN has come, from requested to posted."""
+    t = Tables(spark, tables_dir)
+    return audit.request_progress(t.requests, t.issue_pages, t.issues, t.post_log, t.deal_docs)
+
+
+def refresh_saved_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the issue table with the values of each ISIN's latest page as a new snapshot and
+    returns its main columns with the names of the changed ones."""
+    t = Tables(spark, tables_dir)
+    refreshed = cut_lineage(pages.refresh_saved_issues(t.issues, t.issue_pages))
+    refreshed.drop("changed_fields").write.parquet(f"{run_dir(spark, 'issue_table')}/refreshed")
+    return refreshed.select(
+        "pos", "isin", "listing_status", "listing_date", "issue_size", "maturity_date", "credit_rating", "changed_fields"
+    )
+
+
+def reused_table_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals whose later tranches reuse their prospectus's last underwriter table, with what they inherit."""
+    aligned, tables = _aligned(Tables(spark, tables_dir))
+    return underwriters.reused_tables(aligned, tables)
+
+
+def bank_issuer_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, bank and issuer: deals together, deals led and millions underwritten."""
+    t = Tables(spark, tables_dir)
+    return reports.bank_issuer_relationships(deal_docs.stored_deals(t.deal_docs), t.companies)
+
+
+def append_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the pending documents into a fresh store and appends what is new to a post log
+    under the shared folder; returns the new rows."""
+    t = Tables(spark, tables_dir)
+    taken = deal_docs.with_document(t.deal_docs).where(F.col("deal_number").isNotNull())
+    receipts = publish_plan.publish(spark, t.deal_docs, run_dir(spark, "deal_store"), taken=taken)
+    flags = terms.exclude_warrant_deals(iss.number_tranches(t.issues))
+    return publish_plan.append_post_log(spark, receipts, flags, t.post_log, run_dir(spark, "post_log"))
+
+
+def deal_document_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields in which stored deal documents differ from the deals as built today, to review late tranches."""
+    t = Tables(spark, tables_dir)
+    return late.deal_document_diff(_all_issues(t), t.companies, t.aliases, t.codes, t.deal_docs)

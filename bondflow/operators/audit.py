@@ -6,11 +6,17 @@ Repairs never overwrite their input: they return (and the plans write) a new sna
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.operators.documents import DEAL_FIELDS, record
-from bondflow.sources.deal_docs import document_json, stored_deals, tranche_array
+from bondflow.operators.issues import first_rows, number_tranches
+from bondflow.operators.pages import read_requests
+from bondflow.operators.terms import exclude_warrant_deals
+from bondflow.operators.validate import rejected_rows
+from bondflow.sources.deal_docs import document_json, stored_deals, tranche_array, with_document
 
 NO_BOOKRUNNER_NOTE = "no original book runner info"
 AMOUNT_FIELD = "CurrencyAmount"
@@ -217,3 +223,27 @@ def correction_impact(replaced: DataFrame) -> DataFrame:
         eligible(F.col("new_tranches")).cast("int").alias("new_eligible"),
     )
 
+
+def request_progress(requests: DataFrame, pages: DataFrame, issues: DataFrame, post_log: DataFrame, docs: DataFrame) -> DataFrame:
+    """The furthest stage of every requested ISIN: (isin, pos, stage).
+
+    Each table gives evidence that an ISIN reached a stage, and the first one in the
+    order below counts. A document stands for its lead ISIN and its tranches' first ISINs.
+    """
+    read = with_document(docs)
+    firsts = F.transform(F.coalesce("doc.Tranches", F.array()), lambda t: F.get(t["ISINs"], 0))
+    held = read.withColumn("isin", F.explode(F.concat(F.array("lead_isin"), firsts)))
+    evidence = {
+        "posted": held.where("posted AND deal_number IS NOT NULL"),
+        "excluded": exclude_warrant_deals(number_tranches(issues)).where("excluded"),
+        "failed": post_log.where("deal_number = 0"),
+        "built": held.where(~F.col("posted") & F.col("file_name").endswith(".json")),
+        "rejected": rejected_rows(first_rows(issues)),
+        "saved": issues,
+        "fetched": pages,
+        "requested": requests,
+    }
+    found = [rows.select("isin", F.lit(i).alias("level")) for i, rows in enumerate(evidence.values())]
+    furthest = reduce(DataFrame.unionByName, found).groupBy("isin").agg(F.min("level").alias("level"))
+    names = F.array(*map(F.lit, evidence))
+    return read_requests(requests).join(furthest, "isin").select("isin", "pos", F.get(names, F.col("level")).alias("stage"))

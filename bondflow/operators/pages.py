@@ -154,21 +154,46 @@ def pending_requests(requests: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def ingest_issue_pages(requests: DataFrame, pages: DataFrame, saved: DataFrame) -> DataFrame:
-    """New issue rows for pending ISINs: (isin, request_pos, fetched_at, fields).
+def latest_page_fields(pages: DataFrame, isins: DataFrame) -> DataFrame:
+    """The latest page of each ISIN in ``isins``: (isin, fetched_at, fields).
 
-    Only the latest page of each pending ISIN is parsed; ``fields`` maps English column
-    names (or unmapped Korean labels) to the untrimmed values. The latest fetches are found
-    without reading HTML and then looked up where the pages are read. Of several pages
-    fetched at that time the one with the greatest HTML counts.
+    Only that page is parsed; ``fields`` maps English column names (or unmapped Korean labels)
+    to the untrimmed values. The latest fetches are found without reading HTML and then looked
+    up where the pages are read. Of several pages fetched at that time the one with the
+    greatest HTML counts.
     """
-    pending = pending_requests(requests, saved).withColumnRenamed("pos", "request_pos")
-    latest = pages.join(pending.select("isin"), "isin", "left_semi").groupBy("isin").agg(F.max("fetched_at").alias("_at"))
+    latest = pages.join(isins, "isin", "left_semi").groupBy("isin").agg(F.max("fetched_at").alias("_at"))
     latest = sized_broadcast(cut_lineage(latest.withColumnRenamed("isin", "_isin")))
     wanted = (F.col("isin") == F.col("_isin")) & F.col("fetched_at").eqNullSafe(F.col("_at"))
     found = spread(pages.select("isin", "fetched_at", "html")).join(latest, wanted, "left_semi")
     parsed = last_by(parse_pages(found, ["isin", "fetched_at", "html"]), ["isin"], ["html"])
-    return parsed.join(pending, "isin").select("isin", "request_pos", "fetched_at", english_fields().alias("fields"))
+    return parsed.select("isin", "fetched_at", english_fields().alias("fields"))
+
+
+def ingest_issue_pages(requests: DataFrame, pages: DataFrame, saved: DataFrame) -> DataFrame:
+    """New issue rows for pending ISINs: (isin, request_pos, fetched_at, fields), from their latest pages."""
+    pending = pending_requests(requests, saved).withColumnRenamed("pos", "request_pos")
+    found = latest_page_fields(pages, pending.select("isin"))
+    return found.join(pending, "isin").select("isin", "request_pos", "fetched_at", "fields")
+
+
+def refresh_saved_issues(saved: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every saved row with the values of its ISIN's latest page, and ``changed_fields``.
+
+    Page values are trimmed, and empty ones are null. Position, ISIN, the underwriter lists and
+    columns whose label the page lacks keep their saved values, as do rows without a page.
+    ``changed_fields`` names the columns whose value changed, in ascending order.
+    """
+    fresh = latest_page_fields(pages, saved.select("isin")).select("isin", "fields")
+    taken = sorted(c for c in ISSUE_PAGE_FIELDS if c != "isin")
+
+    def current(c: str) -> Column:
+        value = F.regexp_replace(F.col("fields")[c], r"(?U)^\s+|\s+$", "")
+        return F.when(F.map_contains_key("fields", c), F.nullif(value, F.lit(""))).otherwise(F.col(c))
+
+    changed = F.array_compact(F.array(*[F.when(~current(c).eqNullSafe(F.col(c)), F.lit(c)) for c in taken]))
+    columns = [current(c).alias(c) if c in taken else F.col(c) for c in saved.columns]
+    return saved.join(fresh, "isin", "left").select(*columns, changed.alias("changed_fields"))
 
 
 def new_issue_rows(ingested: DataFrame, saved: DataFrame) -> DataFrame:

@@ -103,6 +103,34 @@ def build_post_log(receipts: DataFrame, exclusions: DataFrame) -> DataFrame:
     return r.unionByName(e)
 
 
+def new_outcomes(receipts: DataFrame, exclusions: DataFrame, post_log: DataFrame) -> DataFrame:
+    """What a publishing run adds to the post log: (isin, lead_isin, status, deal_number, post_note).
+
+    A sent document speaks for the first ISIN of each tranche, or for its lead ISIN if no tranche
+    has one; an excluded deal speaks for all its ISINs, whatever documents say. An outcome is
+    new unless the log has the ISIN as posted, or with the same status.
+    """
+    firsts = F.transform(F.coalesce("doc.Tranches", F.array()), lambda t: F.get(t["ISINs"], 0))
+    isins = F.array_compact(firsts)
+    excluded = exclusions.where("excluded").select(
+        "isin", "lead_isin", F.lit("excluded").alias("status"), F.lit(-1).cast("bigint").alias("deal_number"), F.lit(WARRANT_NOTE).alias("post_note")
+    )
+    sent = receipts.select(
+        F.explode(F.when(F.size(isins) > 0, isins).otherwise(F.array("lead_isin"))).alias("isin"), "lead_isin",
+        F.when(F.col("status") == "posted", "posted").otherwise("failed").alias("status"), "deal_number", "post_note",
+    )
+    outcomes = sent.join(excluded.select("isin"), "isin", "left_anti").unionByName(excluded)
+    number = F.col("deal_number")
+    logged = post_log.select("isin", F.when(number > 0, "posted").when(number == 0, "failed").when(number == -1, "excluded").alias("status"))
+    return (
+        outcomes.groupBy("isin", "lead_isin", "status")
+        .agg(F.max("deal_number").alias("deal_number"), F.min("post_note").alias("post_note"))
+        .join(logged.where("status = 'posted'").select("isin"), "isin", "left_anti")
+        .join(logged, ["isin", "status"], "left_anti")
+        .select("isin", "lead_isin", "status", "deal_number", "post_note")
+    )
+
+
 def pending_deals(tranches: DataFrame, post_log: DataFrame) -> DataFrame:
     """Every tranche of deals with at least one ISIN missing from the post log."""
     logged = post_log.select("isin").distinct().withColumn("_logged", F.lit(True))

@@ -6,12 +6,14 @@ deal-level fields, so no deal is ever published a second time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondflow.functions.columns import iso_midnight
 from bondflow.operators import companies, deals, validate
 from bondflow.operators import issues as iss
 from bondflow.operators.audit import with_tranches
+from bondflow.operators.document_diff import deal_texts, differing_fields, tranche_texts
 from bondflow.session import cut_lineage
 from bondflow.sources.deal_docs import document_json, stored_deals
 
@@ -87,3 +89,40 @@ def late_log(changes: DataFrame) -> DataFrame:
         F.explode("late_isins").alias("isin"), F.regexp_extract("file_name", r"^([^_]*)_", 1).alias("lead_isin"),
         "deal_number", F.lit(None).cast("string").alias("post_note"),
     )
+
+
+def deal_document_diff(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fields in which a posted document differs from its deal as built from ``issues``.
+
+    A document's deal is the one that contains its lead ISIN; documents without such a deal give
+    no rows. Only those deals are built, and their tranches are compared one by one, so no
+    document is put together. See ``document_diff.differing_fields`` for the result.
+    """
+    tranches = iss.number_tranches(issues)
+    stored = stored_deals(docs).select("file_name", F.col("lead_isin").alias("isin"))
+    deal_of = cut_lineage(tranches.select("isin", "lead_isin").join(stored, "isin").select("lead_isin", "file_name"))
+    wanted = tranches.join(deal_of.select("lead_isin").distinct(), "lead_isin", "left_semi")
+    rows = cut_lineage(deals.tranche_rows(wanted, codes))
+    ids = cut_lineage(companies.resolve_names(issues, companies_df, aliases))
+    members = deals.syndicates(deals.member_rows(rows, any_size=True), ids, rows.select("isin"))
+    built = deals.with_tranche_record(rows, members).join(deal_of, "lead_isin")
+    issuers = ids.where("kind = 'issuer'").select(F.col("name").alias("issuer_name"), "company_id")
+    lead = rows.where("tranche_no = 0").join(issuers, "issuer_name", "left").join(deal_of, "lead_isin")
+
+    def dated(day: str) -> Column:
+        return F.struct(iso_midnight(day).alias("Date"))
+
+    deal = F.struct(
+        F.coalesce("company_id", F.lit(-1)).alias("IssuerId"), dated("pricing_dt").alias("AnnouncementComplexDate"),
+        dated("pricing_dt").alias("PricingComplexDate"), dated("settlement_dt").alias("SettlementComplexDate"),
+    )
+    no_isin = F.lit(None).cast("string").alias("isin")
+    rebuilt = built.select("file_name", "isin", tranche_texts(F.col("tranche")).alias("texts")).unionByName(
+        lead.select("file_name", no_isin, deal_texts(deal).alias("texts"))
+    )
+    known = stored_deals(docs).join(deal_of.select("file_name"), "file_name", "left_semi")
+    old = published_tranches(docs).join(deal_of.select("file_name"), "file_name", "left_semi").where("isin IS NOT NULL").groupBy("file_name", "isin").agg(F.min_by("tranche", "place").alias("tranche"))
+    old = old.select("file_name", "isin", tranche_texts(F.col("tranche")).alias("texts")).unionByName(
+        known.select("file_name", no_isin, deal_texts(F.col("doc")).alias("texts"))
+    )
+    return differing_fields(old, rebuilt)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bondflow.operators import publish as pb
 from bondflow.session import cut_lineage, path_exists
 from bondflow.sources.deal_docs import with_document
+from bondflow.sources.tables import SCHEMAS
 
 STORE_SCHEMA = "deal_number bigint, lead_isin string, file_name string, body string, run_id bigint, posted_at timestamp"
 RECEIPT_SCHEMA = (
@@ -78,3 +79,21 @@ def publish(spark: SparkSession, docs: DataFrame, store_dir: str, run_id: int |
         now.alias("logged_at"),
     ).write.mode("append").parquet(f"{store_dir}/receipts")
     return reviewed.select("lead_isin", "status", "deal_number", "post_note", "isins", "doc")
+
+
+def append_post_log(spark: SparkSession, receipts: DataFrame, exclusions: DataFrame, saved: DataFrame, appended_path: str,
+                    run_id: int | None = None) -> DataFrame:
+    """Appends a run's new outcomes to the post log and returns them (see ``publish.new_outcomes``).
+
+    The log is the saved table plus what earlier runs appended under ``appended_path``; neither
+    is rewritten, and a run that brings nothing new appends nothing.
+    """
+    log = saved
+    if path_exists(spark, appended_path):
+        log = saved.unionByName(spark.read.schema(SCHEMAS["post_log"]).parquet(appended_path))
+    new = cut_lineage(pb.new_outcomes(receipts, exclusions, log))
+    run_id = int(time.time() * 1000) if run_id is None else run_id
+    new.select(
+        F.lit(run_id).cast("bigint").alias("run_id"), "isin", "lead_isin", "deal_number", "post_note", F.current_timestamp().alias("logged_at")
+    ).write.mode("append").parquet(appended_path)
+    return new
