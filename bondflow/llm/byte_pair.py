@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondflow.llm.slices import in_slices
+from bondflow.llm.slices import in_slices, map_texts
 
 #: How byte-level tokenizers split text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -172,7 +172,7 @@ def encode_texts(
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kinds = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>"
-    return rows.mapInArrow(run, kinds + ", decoded string" * with_decoded)
+    return map_texts(rows, run, kinds + ", decoded string" * with_decoded)
 
 
 def decode_tokens(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -185,4 +185,4 @@ def decode_tokens(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts.cast(pa.string())], ["doc_id", "token_ids", "decoded"])
 
     rows = tokens.select("doc_id", "token_ids")
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>, decoded string")
+    return map_texts(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>, decoded string")

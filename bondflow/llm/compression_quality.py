@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.sampling import sample_by_hash
-from bondflow.llm.slices import in_slices
+from bondflow.llm.slices import in_slices, map_texts
 
 #: Bytes compressed at a time. A dictionary helps most at the start of a block, so every part
 #: of a long text is judged like a short text.
@@ -125,4 +125,4 @@ def score_quality(docs: DataFrame, model: CompressionModel | None, id_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+    return map_texts(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")

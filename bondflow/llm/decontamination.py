@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondflow.llm.slices import in_slices
+from bondflow.llm.slices import in_slices, map_texts
 from bondflow.session import cut_lineage
 
 #: Words that count as a unit when they follow a number.
@@ -143,7 +143,7 @@ def template_windows(rows: DataFrame, sizes: list[int], wanted: np.ndarray | Non
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
 
-    return rows.mapInArrow(run, _WINDOWS)
+    return map_texts(rows, run, _WINDOWS)
 
 
 def _item_sizes(items: DataFrame, window: int, least: int) -> DataFrame:
@@ -154,7 +154,7 @@ def _item_sizes(items: DataFrame, window: int, least: int) -> DataFrame:
             counts = [len(Template([(t or "").encode("utf-8", "replace")]).code) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int32())], ["item_id", "tokens"])
 
-    sized = items.mapInArrow(run, "item_id bigint, tokens int").where(F.col("tokens") >= least)
+    sized = map_texts(items, run, "item_id bigint, tokens int").where(F.col("tokens") >= least)
     return sized.groupBy("item_id").agg(F.max("tokens").alias("tokens")).withColumn("size", F.least("tokens", F.lit(window)))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.sampling import sample_by_hash
-from bondflow.llm.slices import in_slices
+from bondflow.llm.slices import in_slices, map_texts
 
 UNKNOWN = "und"
 WINDOW = 64
@@ -243,7 +243,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return map_texts(rows, run, f"doc_id {kind}, lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.3, text_col: str = "text") -> DataFrame:
@@ -257,4 +257,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float =
             names, scores = predict(model, batch.column(batch.schema.get_field_index(text_col)).to_pylist())
             yield batch.filter(pa.array([n != UNKNOWN and s >= least for n, s in zip(names, scores)], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.sampling import sample_by_hash
-from bondflow.llm.slices import in_slices
+from bondflow.llm.slices import in_slices, map_texts
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Longest candidate segment, in tokens; a token is a run of letters and digits or one other character.
@@ -299,7 +299,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "spans"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, spans {_SPANS}")
+    return map_texts(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, spans {_SPANS}")
 
 
 def mask_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
@@ -312,4 +312,4 @@ def mask_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
             columns = [pa.array(masked, batch.schema.field(at).type) if i == at else c for i, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)

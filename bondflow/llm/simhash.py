@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from bondflow.llm.components import connected_components
 from bondflow.llm.files import saved
-from bondflow.llm.slices import in_slices
+from bondflow.llm.slices import in_slices, map_texts
 
 SEED = 42
 
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    return map_texts(rows, run, "doc_id bigint, fingerprint bigint")
 
 
 def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
