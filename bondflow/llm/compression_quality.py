@@ -77,14 +77,16 @@ def _rising_curve(x: np.ndarray, y: np.ndarray, least: int = 40) -> tuple[np.nda
 
 
 def train_compression_model(
-    labelled: DataFrame, texts_per_label: int = 1500, dictionary_bytes: int = 250_000, text_col: str = "text", label_col: str = "quality"
+    labelled: DataFrame, texts_per_label: int = 1500, dictionary_bytes: int = 250_000, text_col: str = "text", label_col: str = "quality",
+    label_counts: dict[int, int] | None = None,
 ) -> CompressionModel | None:
     """Build dictionaries and calibration from rows labelled 1 (good) or 0 (bad).
 
     About ``texts_per_label`` texts of each label are used, chosen by their hashes, and of each at
     most 2,000 characters from a place that its hash sets; every third one calibrates, the others
     fill the dictionaries with a passage each. Null texts and labels don't count. None if
-    a label has fewer than three texts.
+    a label has fewer than three texts. If ``labelled`` is itself a sample, ``label_counts`` says how
+    many rows of each label the corpus has.
     """
     hashed = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("order"), F.col(text_col).alias("text")
@@ -107,6 +109,7 @@ def train_compression_model(
     kept = [(p, k) for k in (0, 1) for p in passages_of[k][::3]]
     model.at, model.score = _rising_curve(model.differences([p for p, _ in kept]), np.array([k for _, k in kept], float))
     # Weigh the labels as the corpus has them, not as the sample does.
+    counts |= label_counts or {}
     odds = (counts[1] / len(passages_of[1])) / (counts[0] / len(passages_of[0]))
     model.score = model.score * odds / (model.score * odds + 1 - model.score)
     return model

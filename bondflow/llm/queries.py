@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondflow.llm import byte_pair, compression_quality, decontamination, language_id, personal_data, quality_rules, simhash, token_packing, url_filter, warc
+from bondflow.llm.sampling import sample_by_hash
 from bondflow.session import run_dir
 
 URL_RULES = [
@@ -19,6 +20,8 @@ URL_RULES = [
 ]
 #: Parts of host names that put a host on the block list.
 BLOCKED_TERMS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+#: Labelled documents of each label from which the quality classifier takes its texts.
+LABELS_CHOSEN = 3000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,8 +102,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from labels of four fifths of them."""
     docs = _table(spark, tables_dir, "documents")
     held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
-    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = compression_quality.train_compression_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").where(~held_out & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    counts = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
+    # A bounded number of ids goes to the texts, so that no text is shuffled.
+    chosen = sample_by_hash(labels.withColumn("order", F.xxhash64("doc_id")), "quality", LABELS_CHOSEN).drop("order")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    model = compression_quality.train_compression_model(texts, label_counts=counts)
     return compression_quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
