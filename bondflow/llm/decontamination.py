@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, names and units become typed placeholders, and case,
 punctuation and spacing are dropped. Windows of template tokens are hash-joined with those of
 the benchmark. Where the windows of one alignment agree, the values behind the placeholders
-must be consistent too: each value of the question stands for one value in the document.
+must be consistent too: each value of the question stands for one value in the document. What
+such alignments find of a question adds up, so that an edited copy is found as well.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.slices import in_slices, map_texts
@@ -158,15 +159,21 @@ def _item_sizes(items: DataFrame, window: int, least: int) -> DataFrame:
     return sized.groupBy("item_id").agg(F.max("tokens").alias("tokens")).withColumn("size", F.least("tokens", F.lit(window)))
 
 
+def _distinct(lists: Column | str) -> Column:
+    """Number of distinct elements in all lists of a group."""
+    return F.size(F.array_distinct(F.flatten(F.collect_set(lists))))
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, least_tokens: int = 5, least_share: float = 0.25
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, least_tokens: int = 5, least_share: float = 0.25, least_run: int = 6
 ) -> DataFrame:
     """Documents that hold a benchmark question, verbatim or with other values.
 
     Returns one row per document and question found: (doc_id, item_id, n_windows, share,
-    verbatim). ``share`` is the part of the question's windows that one alignment finds; it must
-    reach ``least_share``. ``verbatim`` tells whether all numbers, names and units are the
-    question's own. A question shorter than ``window`` tokens is searched as a whole; one under
+    verbatim). ``share`` is the part of the question's windows that the document holds; it must
+    reach ``least_share``, or ``least_run`` neighbouring windows must be there in one piece, which
+    finds an excerpt of a question of any length. ``verbatim`` tells whether all numbers, names
+    and units are the question's own. A question shorter than ``window`` tokens is searched as a whole; one under
     ``least_tokens`` tokens says too little and is left out, as are null ids and texts. Windows
     with more placeholders than words are not compared. Repeated rows count once.
     """
@@ -191,17 +198,23 @@ def find_contamination(
         held.join(asked, ["code", "template"])
         .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift"))
         .agg(
-            F.count_distinct("at").cast("int").alias("n_windows"),
+            F.array_sort(F.collect_set("at")).alias("found"),
             F.first(F.col("tokens") - F.col("size") + 1).alias("most"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("held"))))).alias("pairs"),
         )
-        .withColumn("share", F.col("n_windows") / F.col("most"))
+        .where(F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.asked"))
+    in_one_piece = F.size(F.filter("found", lambda at, i: F.get("found", i + (least_run - 1)) == at + (least_run - 1))) > 0
+    own_values = F.forall("pairs", lambda p: p["asked"] == p["held"])
     return (
-        aligned.where(consistent & (F.col("share") >= least_share))
-        .withColumn("verbatim", F.forall("pairs", lambda p: p["asked"] == p["held"]))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("share", "n_windows", "verbatim")).alias("best"))
-        .select("doc_id", "item_id", "best.n_windows", "best.share", "best.verbatim")
+        aligned.groupBy("doc_id", "item_id")
+        .agg(
+            _distinct("found").alias("n_windows"),
+            _distinct(F.when(own_values, F.col("found"))).alias("n_own"),
+            F.max("most").alias("most"),
+            F.bool_or(in_one_piece).alias("excerpt"),
+        )
+        .withColumn("share", F.col("n_windows") / F.col("most"))
+        .where(F.col("excerpt") | (F.col("share") >= least_share))
+        .select("doc_id", "item_id", "n_windows", "share", (F.col("n_own") == F.col("n_windows")).alias("verbatim"))
     )

@@ -29,6 +29,15 @@ def test_short_question_is_found_whole(spark):
     assert [r.doc_id for r in found.collect()] == [1]
 
 
+def test_excerpts_and_edited_copies(spark):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(98)]
+    long, short = words[:60], words[60:]
+    edited = [*short[:13], "really", *short[13:26], "truly", *short[26:]]
+    texts = [(1, " ".join(["so", *long[20:33], "and"])), (2, " ".join(edited)), (3, " ".join(["so", *long[20:30], "and"]))]
+    found = find_contamination(documents(spark, texts), questions(spark, [(1, " ".join(long)), (2, " ".join(short))])).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_windows) for r in found) == [(1, 1, 6), (2, 2, 17)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), questions(spark, [(1, ASKED)])).collect() == []
     assert find_contamination(documents(spark, [(1, ASKED)]), questions(spark, [])).collect() == []
