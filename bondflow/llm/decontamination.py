@@ -5,10 +5,15 @@ punctuation and spacing are dropped. Windows of template tokens are hash-joined
 the benchmark. Where the windows of one alignment agree, the values behind the placeholders
 must be consistent too: each value of the question stands for one value in the document. What
 such alignments find of a question adds up, so that an edited copy is found as well.
+
+Which words a template takes for names depends on capitals and on the place in a sentence. So
+windows of the plain lower-cased words are compared too: they find verbatim text whatever its
+case and place, and however many of its words are numbers or names.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,9 +84,18 @@ class Template:
         go_on = np.concatenate([[False], (kind[1:] == NAME) & (kind[:-1] == NAME) & (of[1:] == of[:-1])]) if len(start) else opens
         keep = np.flatnonzero(~go_on)
         last = np.concatenate([keep[1:], [len(start)]])[: len(keep)] - 1
+        self._words = of, np.full(len(start), LITERAL), start, end, code
+        self.first_word = keep
         self.of, self.kind, self.start, self.end = of[keep], kind[keep], start[keep], end[last]
         self.code = np.where(self.kind == LITERAL, code[keep], _mix(self.kind.astype(np.uint64)))
 
+    def plain(self) -> Template:
+        """The same texts with each lower-cased word as a token, without placeholders."""
+        words = copy.copy(self)
+        words.of, words.kind, words.start, words.end, words.code = self._words
+        words.first_word = np.arange(len(words.code))
+        return words
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First token and hash of each window of ``size`` tokens within one text, mostly literal."""
         count = max(0, len(self.code) - size + 1)
@@ -118,21 +132,23 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
             run, size, first = [], 0, i + 1
 
 
-_WINDOWS = "id bigint, at int, size int, code bigint, template string, slots array<string>"
+def template_windows(rows: DataFrame, sizes: list[tuple[bool, int]], wanted: np.ndarray | None = None) -> DataFrame:
+    """Windows of (id, text) rows: those whose hash is in the sorted ``wanted``, or all.
 
-
-def template_windows(rows: DataFrame, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows of (id, text) rows: those whose hash is in the sorted ``wanted``, or all."""
+    ``sizes`` lists the lengths to read, each with whether it is for plain words or for templates.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("doc_at", pa.int32()), ("plain", pa.bool_()), ("code", pa.int64()), ("template", pa.string()), ("doc_slots", pa.list_(pa.string()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("id", pa.int64()), ("at", pa.int32()), ("size", pa.int32()), ("code", pa.int64()), ("template", pa.string()), ("slots", pa.list_(pa.string()))])
         for batch in in_slices(batches):
             ids = batch.column(0).to_pylist()
             for first, raws in _blocks(batch.column(1).to_pylist()):
-                found = Template(raws)
-                begins = np.searchsorted(found.of, np.arange(len(raws)))
+                template = Template(raws)
+                forms = {False: template, True: template.plain()}
+                begins = {plain: np.searchsorted(form.of, np.arange(len(raws))) for plain, form in forms.items()}
                 out = []
-                for size in sizes:
+                for plain, size in sizes:
+                    found = forms[plain]
                     at, code = found.windows(size)
                     if wanted is not None:
                         near = np.minimum(np.searchsorted(wanted, code), len(wanted) - 1)
@@ -140,23 +156,45 @@ def template_windows(rows: DataFrame, sizes: list[int], wanted: np.ndarray | Non
                         at, code = at[hit], code[hit]
                     for k, c in zip(at.tolist(), code.view(np.int64).tolist()):
                         text = found.of[k]
-                        out.append((ids[first + text], k - begins[text], size, c, *found.read(k, size)))
+                        out.append((ids[first + text], k - begins[plain][text], plain, c, *found.read(k, size)))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
 
-    return map_texts(rows, run, _WINDOWS)
+    return map_texts(rows, run, "doc_id bigint, doc_at int, plain boolean, code bigint, template string, doc_slots array<string>")
 
 
-def _item_sizes(items: DataFrame, window: int, least: int) -> DataFrame:
-    """(item_id, tokens, size): each question's template length and the window length it is searched by."""
+def question_windows(items: DataFrame, window: int, least: int) -> DataFrame:
+    """Windows of (id, text) questions, as templates and as plain words.
+
+    ``word`` is the first word of a window, ``most`` the number of the question's windows of the
+    same form, and ``most_plain`` that of its plain ones. A form with fewer than ``window`` tokens
+    is one window, and one with fewer than ``least`` has none.
+    """
+    schema = pa.schema([
+        ("item_id", pa.int64()), ("plain", pa.bool_()), ("size", pa.int32()), ("most", pa.int32()), ("most_plain", pa.int32()),
+        ("at", pa.int32()), ("word", pa.int32()), ("code", pa.int64()), ("template", pa.string()), ("slots", pa.list_(pa.string())),
+    ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            counts = [len(Template([(t or "").encode("utf-8", "replace")]).code) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int32())], ["item_id", "tokens"])
-
-    sized = map_texts(items, run, "item_id bigint, tokens int").where(F.col("tokens") >= least)
-    return sized.groupBy("item_id").agg(F.max("tokens").alias("tokens")).withColumn("size", F.least("tokens", F.lit(window)))
+            out = []
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                template = Template([text.encode("utf-8", "replace")])
+                words = template.plain()
+                most_plain = max(1, len(words.code) - window + 1)
+                for plain, form in ((False, template), (True, words)):
+                    size = min(window, len(form.code))
+                    if len(form.code) >= least:
+                        at, code = form.windows(size)
+                        most = len(form.code) - size + 1
+                        for k, c in zip(at.tolist(), code.view(np.int64).tolist()):
+                            out.append((item, plain, size, most, most_plain, k, form.first_word[k], c, *form.read(k, size)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
+
+    return map_texts(
+        items, run, "item_id bigint, plain boolean, size int, most int, most_plain int, at int, word int, code bigint, template string, slots array<string>"
+    )
 
 
 def _distinct(lists: Column | str) -> Column:
@@ -172,16 +210,15 @@ def find_contamination(
     Returns one row per document and question found: (doc_id, item_id, n_windows, share,
     verbatim). ``share`` is the part of the question's windows that the document holds; it must
     reach ``least_share``, or ``least_run`` neighbouring windows must be there in one piece, which
-    finds an excerpt of a question of any length. ``verbatim`` tells whether all numbers, names
-    and units are the question's own. A question shorter than ``window`` tokens is searched as a whole; one under
-    ``least_tokens`` tokens says too little and is left out, as are null ids and texts. Windows
-    with more placeholders than words are not compared. Repeated rows count once.
+    finds an excerpt of a question of any length. ``verbatim`` tells whether all that was found
+    has the question's own numbers, names and units. A question shorter than ``window`` words is
+    searched as a whole; one under ``least_tokens`` words says too little and is left out, as are
+    null ids and texts. Windows with more placeholders than words are compared only as plain
+    words. Repeated rows count once.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()
-    sizes = cut_lineage(_item_sizes(items, window, least_tokens))
-    lengths = sorted(r.size for r in sizes.select("size").distinct().collect())  # at most `window` values
-    asked = template_windows(items, lengths).withColumnRenamed("id", "item_id")
-    asked = cut_lineage(asked.join(sizes, ["item_id", "size"]))
+    asked = cut_lineage(question_windows(items, window, least_tokens))
+    sizes = sorted((r.plain, r["size"]) for r in asked.select("plain", "size").distinct().collect())  # at most `window` values for each form
     codes = asked.select("code").distinct()
     wanted = None
     if (n := codes.count()) <= LOOKUP_LIMIT:
@@ -190,31 +227,36 @@ def find_contamination(
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("id"), "text")
     if not n:
         rows = rows.limit(0)
-    held = template_windows(rows, lengths, wanted).select(
-        F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "code", "template", F.col("slots").alias("doc_slots")
-    )
     # An alignment is a question laid over a document at one place, so it has no more windows than the question.
     aligned = (
-        held.join(asked, ["code", "template"])
-        .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift"))
+        template_windows(rows, sizes, wanted)
+        .join(asked, ["plain", "code", "template"])
+        .groupBy("doc_id", "item_id", "plain", (F.col("doc_at") - F.col("at")).alias("shift"))
         .agg(
             F.array_sort(F.collect_set("at")).alias("found"),
-            F.first(F.col("tokens") - F.col("size") + 1).alias("most"),
+            F.collect_set("word").alias("words"),
+            F.max("most").alias("most"),
+            F.max("most_plain").alias("most_plain"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("held"))))).alias("pairs"),
         )
         .where(F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
     )
     in_one_piece = F.size(F.filter("found", lambda at, i: F.get("found", i + (least_run - 1)) == at + (least_run - 1))) > 0
-    own_values = F.forall("pairs", lambda p: p["asked"] == p["held"])
+    found = aligned.groupBy("doc_id", "item_id").agg(
+        _distinct("words").alias("n_words"),
+        _distinct(F.when(F.col("plain"), F.col("words"))).alias("n_plain"),
+        _distinct(F.when(~F.col("plain"), F.col("found"))).alias("n_template"),
+        F.max("most_plain").alias("most_plain"),
+        F.max(F.when(~F.col("plain"), F.col("most"))).alias("most_template"),
+        F.bool_or(in_one_piece).alias("excerpt"),
+    )
+    # A name of several words is one token of a template, so a copy with other names is whole only by its templates.
+    best = F.greatest(
+        F.struct((F.col("n_words") / F.col("most_plain")).alias("share"), F.col("n_words").alias("n_windows")),
+        F.struct(F.coalesce(F.col("n_template") / F.col("most_template"), F.lit(0.0)).alias("share"), F.col("n_template").alias("n_windows")),
+    )
     return (
-        aligned.groupBy("doc_id", "item_id")
-        .agg(
-            _distinct("found").alias("n_windows"),
-            _distinct(F.when(own_values, F.col("found"))).alias("n_own"),
-            F.max("most").alias("most"),
-            F.bool_or(in_one_piece).alias("excerpt"),
-        )
-        .withColumn("share", F.col("n_windows") / F.col("most"))
-        .where(F.col("excerpt") | (F.col("share") >= least_share))
-        .select("doc_id", "item_id", "n_windows", "share", (F.col("n_own") == F.col("n_windows")).alias("verbatim"))
+        found.withColumn("best", best)
+        .where(F.col("excerpt") | (F.col("best.share") >= least_share))
+        .select("doc_id", "item_id", "best.n_windows", "best.share", (F.col("n_plain") == F.col("n_words")).alias("verbatim"))
     )

@@ -38,6 +38,13 @@ def test_excerpts_and_edited_copies(spark):
     assert sorted((r.doc_id, r.item_id, r.n_windows) for r in found) == [(1, 1, 6), (2, 2, 17)]
 
 
+def test_verbatim_text_in_any_case_and_place(spark):
+    capital, names = "What is the capital of France?", "Did Ann Miller meet Bob, Eve, Tom and Max near Lyon?"
+    texts = [(1, f'Then, so they say, "{capital}" was asked.'), (2, f"so {names.lower()} yes"), (3, f"SO {names.upper()} YES"), (4, "What is a capital in France?")]
+    found = find_contamination(documents(spark, texts), questions(spark, [(1, capital), (2, names)])).collect()
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found) == [(1, 1, True), (2, 2, True), (3, 2, True)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), questions(spark, [(1, ASKED)])).collect() == []
     assert find_contamination(documents(spark, [(1, ASKED)]), questions(spark, [])).collect() == []
