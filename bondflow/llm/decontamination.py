@@ -166,8 +166,8 @@ def template_windows(rows: DataFrame, sizes: list[tuple[bool, int]], wanted: np.
 def question_windows(items: DataFrame, window: int, least: int) -> DataFrame:
     """Windows of (id, text) questions, as templates and as plain words.
 
-    ``word`` is the first word of a window, ``most`` the number of the question's windows of the
-    same form, and ``most_plain`` that of its plain ones. A form with fewer than ``window`` tokens
+    ``word`` is the first word of a window, ``most`` the number of the question's windows that
+    are compared in the same form, and ``most_plain`` that of its plain ones. A form with fewer than ``window`` tokens
     is one window, and one with fewer than ``least`` has none.
     """
     schema = pa.schema([
@@ -186,9 +186,8 @@ def question_windows(items: DataFrame, window: int, least: int) -> DataFrame:
                     size = min(window, len(form.code))
                     if len(form.code) >= least:
                         at, code = form.windows(size)
-                        most = len(form.code) - size + 1
                         for k, c in zip(at.tolist(), code.view(np.int64).tolist()):
-                            out.append((item, plain, size, most, most_plain, k, form.first_word[k], c, *form.read(k, size)))
+                            out.append((item, plain, size, len(at), most_plain, k, form.first_word[k], c, *form.read(k, size)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
 
@@ -214,7 +213,8 @@ def find_contamination(
     has the question's own numbers, names and units. A question shorter than ``window`` words is
     searched as a whole; one under ``least_tokens`` words says too little and is left out, as are
     null ids and texts. Windows with more placeholders than words are compared only as plain
-    words. Repeated rows count once.
+    words, and a copy with other values is measured by the windows that are left. Repeated rows
+    count once.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()
     asked = cut_lineage(question_windows(items, window, least_tokens))

@@ -45,6 +45,14 @@ def test_verbatim_text_in_any_case_and_place(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found) == [(1, 1, True), (2, 2, True), (3, 2, True)]
 
 
+def test_questions_full_of_numbers(spark):
+    sum_, fits = "Compute 347 * 29 - 18 * 44", "Find the smallest value that fits all these: "
+    odd, even = (fits + " ".join(str(i) for i in range(first, 60, 2)) for first in (3, 4))
+    texts = [(1, f"Now: {sum_}. Well"), (2, "Compute 348 * 29 - 18 * 44"), (3, odd), (4, even)]
+    found = find_contamination(documents(spark, texts), questions(spark, [(1, sum_), (2, odd)])).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.verbatim) for r in found) == [(1, 1, 1.0, True), (3, 2, 1.0, True), (4, 2, 1.0, False)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), questions(spark, [(1, ASKED)])).collect() == []
     assert find_contamination(documents(spark, [(1, ASKED)]), questions(spark, [])).collect() == []
