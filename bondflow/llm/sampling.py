@@ -13,9 +13,11 @@ def sample_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
 
     ``rows`` has a bigint column ``order`` with a hash of the content. A row is chosen by its hash
     alone, so the sample is repeatable, no rows are sorted or gathered in one task, and copies
-    of one text count once. ``key`` must have few values: one count for each reaches the driver.
+    of one text count once, also in the share that is chosen. ``key`` must have few values: one
+    count for each reaches the driver.
     """
-    counts = [(r[key], r["count"]) for r in rows.where(F.col(key).isNotNull()).groupBy(key).count().collect()]
+    hashes = rows.where(F.col(key).isNotNull()).select(key, "order").distinct()
+    counts = [(r[key], r["count"]) for r in hashes.groupBy(key).count().collect()]
     if not counts:
         return rows.limit(0)
     share = F.create_map(*[F.lit(x) for value, n in counts for x in (value, int(_PARTS * min(1.0, most / n)))])
