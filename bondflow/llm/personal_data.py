@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondflow.llm.sampling import sample_by_hash
 from bondflow.llm.slices import in_slices, map_texts
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -238,20 +238,67 @@ def label_passage(text: str) -> list[Span]:
     return gold
 
 
+def _cut_around(text: str, start: int, end: int, reach: int = 120) -> str:
+    """A span with up to ``reach`` characters on each side, cut at spaces where there are any."""
+    low, high = max(0, start - reach), min(len(text), end + reach)
+    if low and (space := text.find(" ", low, start)) >= 0:
+        low = space
+    if high < len(text) and (space := text.rfind(" ", end, high)) >= 0:
+        high = space
+    return text[low:high]
+
+
+def training_passages(text: str, order: int) -> Iterator[tuple[str, str]]:
+    """One (kind, passage) for each kind of label in the whole text, and one of kind ``none``.
+
+    The last is around a digit or ``@`` sign without a label nearby. ``order``, a hash of the
+    text, chooses among several places.
+    """
+    gold = label_passage(text)
+    for kind in KINDS:
+        # The model reads only around digits and @ signs, and in short segments.
+        if own := [s for s in gold if s[0] == kind and s[2] - s[1] <= 160 and _TRIGGER.search(text, *s[1:])]:
+            yield kind, _cut_around(text, *own[order % len(own)][1:])
+    gold.sort(key=lambda s: s[1])
+    starts, plain = [s[1] for s in gold], []
+    for low, high in regions(text):
+        before = bisect_left(starts, high)
+        if not before or gold[before - 1][2] <= low:
+            plain.append((low, min(high, low + 160)))
+    if plain:
+        yield "none", _cut_around(text, *plain[order % len(plain)], reach=0)
+
+
 def train_span_model(docs: DataFrame, passages: int = 400, text_col: str = "text") -> SpanModel:
-    """Train on the regions of about ``passages`` texts with digits or ``@`` signs.
+    """Train on up to ``passages`` passages without personal data and a fifth as many of each kind.
 
-    Texts are chosen by their hashes, and of each the 400 characters around its first such sign,
-    so what reaches the driver is bounded and repeatable.
+    Labels are looked for in the whole of every text. Texts are chosen by their hashes, copies
+    count once, and each task passes on no more than the sample needs, so what is shuffled and
+    what reaches the driver is bounded and repeatable.
     """
-    at = F.regexp_instr(text_col, F.lit("[0-9@]"))
-    near = docs.where(at > 0).select(
-        F.lit(1).alias("all"), F.xxhash64(text_col).alias("order"), F.substring(F.col(text_col), F.greatest(at - 100, F.lit(1)), F.lit(400)).alias("passage")
-    )
-    rows = sorted(sample_by_hash(near, "all", passages).collect())
-    found = [r.passage[a:b] for r in rows for a, b in regions(r.passage)]
+    most = {"none": passages, **dict.fromkeys(KINDS, -(-passages // len(KINDS)))}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen: dict[str, dict[int, str]] = {kind: {} for kind in most}
+        for batch in in_slices(batches):
+            for text, order in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if _TRIGGER.search(text):
+                    for kind, passage in training_passages(text, order):
+                        chosen[kind][order] = passage
+            for kind, held in chosen.items():
+                chosen[kind] = {order: held[order] for order in sorted(held)[: most[kind]]}
+        rows = [(kind, order, passage) for kind, held in chosen.items() for order, passage in held.items()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["kind", "order", "passage"])
+
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("order"))
+    found = map_texts(texts, run, "kind string, order bigint, passage string").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("order"))
+    limit = F.create_map(*[F.lit(x) for pair in most.items() for x in pair])
+    rows = found.withColumn("place", place).where(F.col("place") <= passages).where(F.col("place") <= F.element_at(limit, F.col("kind"))).collect()
     model = SpanModel()
-    model.learn([(t, label_passage(t)) for t in found if len(t) <= 400])
+    cut = [r.passage[a:b] for r in sorted(rows, key=lambda r: (r.order, r.kind)) for a, b in regions(r.passage)]
+    model.learn([(t, label_passage(t)) for t in cut if len(t) <= 400])
     return model
 
 

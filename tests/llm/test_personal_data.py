@@ -48,6 +48,13 @@ def test_model_adds_quoted_keys_and_keeps_formats(spark):
     assert all(not spans for i, spans in found.items() if i != 7)
 
 
+def test_labels_behind_other_numbers_are_learned(spark):
+    dated = [(i, f"On 12 May {1900 + i % 100} at 10:30 we met. {'Plain words follow here. ' * 30}{text}") for i, text in passages()]
+    text = f'Dated 3 June 1999. Use token = "{KEY}" and go'
+    spans = find_personal_data(documents(spark, [(7, text)]), train_span_model(documents(spark, dated))).first().spans
+    assert [(s.kind, text[s.start : s.end]) for s in spans] == [("secret", KEY)]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     model = train_span_model(documents(spark, []))
     docs = documents(spark, [(7, "mail a.b@site.example.com now"), *ODD])
