@@ -177,9 +177,12 @@ def build_syndicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_tranches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 47-field tranche record of every deal tranche."""
+    """The 47-field tranche record of every issue. One without a listing date belongs to no deal,
+    so it has no lead and no number."""
     t = Tables(spark, tables_dir)
-    tranches = iss.number_tranches(t.issues)
+    numbers = iss.number_tranches(t.issues).select("isin", "lead_isin", "tranche_no")
+    issues = iss.with_deal_issuer(iss.with_series_keys(iss.first_rows(t.issues)))
+    tranches = issues.join(numbers, "isin", "left")
     rows = cut_lineage(deals.tranche_rows(tranches, t.codes))
     synd = deals.syndicates(deals.member_rows(rows), _ids(t), rows.select("isin"))
     return deals.with_tranche_record(rows, synd).select("isin", "lead_isin", "tranche_no", "tranche")

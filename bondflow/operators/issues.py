@@ -34,11 +34,15 @@ def first_rows(issues: DataFrame) -> DataFrame:
     return first_by(issues, ["isin"], ["pos"])
 
 
+def with_deal_issuer(rows: DataFrame, raw_issuer: bool = False) -> DataFrame:
+    """Adds ``deal_issuer``: the issuer's name, without brackets unless ``raw_issuer``."""
+    return rows.withColumn("deal_issuer", F.col("issuer_name") if raw_issuer else C.strip_brackets("issuer_name"))
+
+
 def deal_rows(issues: DataFrame, raw_issuer: bool = False) -> DataFrame:
     """First rows that belong to a deal (a null listing date belongs to none), with the deal key
     and the series keys."""
-    rows = with_series_keys(first_rows(issues)).where(F.col("listing_date").isNotNull())
-    return rows.withColumn("deal_issuer", F.col("issuer_name") if raw_issuer else C.strip_brackets("issuer_name"))
+    return with_deal_issuer(with_series_keys(first_rows(issues)).where(F.col("listing_date").isNotNull()), raw_issuer)
 
 
 def number_tranches(issues: DataFrame, raw_issuer: bool = False) -> DataFrame:

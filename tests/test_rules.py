@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-
+from bondflow import jobs
 from bondflow.operators import amounts, audit, companies, deals, filings, issues as iss, pages, terms, underwriters
 from bondflow.plans import build as build_plan
 from bondflow.plans import enrich as enrich_plan
@@ -260,6 +260,16 @@ def test_no_bookrunner_gives_placeholder_not_rank_eligible(spark):
     assert "no original book runner info" in deal.parse_notes
 
 
+def test_issue_outside_a_deal_has_a_tranche_record(spark, tmp_path):
+    rows = [issue(0, "A", "가나 1-1"), issue(1, "B", "가나 1-2", listing_date=None), issue(2, "C", "가나 1-3")]
+    for name, df in {"issues": table(spark, "issues", rows), "companies": table(spark, "companies", []),
+                     "aliases": table(spark, "aliases", []), "codes": codes(spark)}.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    built = {r.isin: r for r in jobs.build_tranches(spark, str(tmp_path)).collect()}
+    assert {k: (r.lead_isin, r.tranche_no) for k, r in built.items()} == {"A": ("A", 0), "B": (None, None), "C": ("A", 1)}
+    assert str(built["B"].tranche).replace("'B'", "'A'") == str(built["A"].tranche)
+
+
 def test_unresolved_bank_amounts(spark):
     rows = [issue(0, "A", "가나 1-1", bookrunners="['없는증권', '다라증권']", bkr_parts="['1,000,000,000', '2,000,000,000']"),
             issue(1, "B", "가나 2-1", issuer_name="마바(주)", bookrunners="['없는증권']", bkr_parts="['500,000,000원']")]
