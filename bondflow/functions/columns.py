@@ -64,6 +64,11 @@ def lookup_name(name) -> Column:
     return F.regexp_replace(col(name), LOOKUP_NOISE, "")
 
 
+def without_company_sign(name) -> Column:
+    """A name without the ㈜ sign and newlines; bracketed text stays."""
+    return F.regexp_replace(col(name), "㈜|\n+", "")
+
+
 def cell_text(text) -> Column:
     """Underwriter table cell text without whitespace and bracketed text."""
     return F.regexp_replace(col(text), CELL_NOISE, "")

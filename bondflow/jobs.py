@@ -133,17 +133,16 @@ def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Directory candidates per name, with the alias retry for short names and misses."""
+    """Directory candidates per clean name, with the alias retry for short names and misses."""
     t = Tables(spark, tables_dir)
-    cands = companies.company_candidates(companies.normalize_names(t.issues), t.companies, t.aliases)
-    return cands.select("name", "company_id", "proper_name", "country_id", "via_alias")
+    return companies.company_candidates(companies.normalize_names(t.issues), t.companies, t.aliases)
 
 
 def best_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One home-country company per name: a unique exact match, else the smallest id."""
+    """One home-country company per kind and name: a unique exact match, else the smallest id."""
     t = Tables(spark, tables_dir)
-    names = companies.normalize_names(t.issues)
-    return companies.best_company(companies.company_candidates(names, t.companies, t.aliases))
+    names = cut_lineage(companies.normalize_names(t.issues))
+    return companies.best_company(names, companies.company_candidates(names, t.companies, t.aliases))
 
 
 def attach_company_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,25 +314,17 @@ def promote_comanagers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return underwriters.promote_comanagers(underwriters.underwriter_tables(Tables(spark, tables_dir).filings))
 
 
-def _aligned(t: Tables):
-    """Tranches numbered within their deals, each deal with the tables of the prospectus
-    picked for its lead (whose filing search groups by the raw issuer name)."""
-    tranches = iss.number_tranches(t.issues)
-    leads = cut_lineage(filings.deal_leads(iss.lead_rows(t.issues, raw_issuer=True)))
-    picked = cut_lineage(filings.pick_prospectus(filings.match_filings(leads, t.filings, t.aliases), leads, t.filings))
-    tables = cut_lineage(underwriters.underwriter_tables(t.filings, picked))
-    return underwriters.align_tranche_tables(tranches, picked, underwriters.table_counts(tables)), tables
-
-
 def align_tranche_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The underwriter table each deal tranche takes from its deal's prospectus."""
-    aligned, _ = _aligned(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    aligned, _ = enrich.aligned_tables(t.issues, t.filings, t.aliases)
     return aligned
 
 
 def collect_underwriter_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each deal tranche's four underwriter lists from its prospectus table."""
-    aligned, tables = _aligned(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    aligned, tables = enrich.aligned_tables(t.issues, t.filings, t.aliases)
     return underwriters.collect_underwriter_lists(aligned, underwriters.table_lists(tables))
 
 
@@ -365,18 +356,22 @@ def flag_rank_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.flag_rank_eligibility(Tables(spark, tables_dir).deal_docs)
 
 
+def _publish_pending(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Sends pending documents to a fresh store; numbers in posted file names count as taken."""
+    taken = deal_docs.with_document(docs).where(F.col("deal_number").isNotNull())
+    return publish_plan.publish(spark, docs, run_dir(spark, "deal_store"), taken=taken)
+
+
 def publish_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the pending documents into a fresh deal store under the shared folder."""
-    docs = Tables(spark, tables_dir).deal_docs
-    taken = deal_docs.with_document(docs).where(F.col("deal_number").isNotNull())
-    receipts = publish_plan.publish(spark, docs, run_dir(spark, "deal_store"), taken=taken)
+    receipts = _publish_pending(spark, Tables(spark, tables_dir).deal_docs)
     return receipts.select("lead_isin", "status", "deal_number", "post_note")
 
 
 def build_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post-log rows for a publishing run over the pending documents and the warrant exclusions."""
     t = Tables(spark, tables_dir)
-    receipts = publish_plan.publish(spark, t.deal_docs, run_dir(spark, "deal_store"))
+    receipts = _publish_pending(spark, t.deal_docs)
     flags = terms.exclude_warrant_deals(iss.number_tranches(t.issues))
     return publish.build_post_log(receipts, flags)
 
@@ -619,7 +614,8 @@ def refresh_saved_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reused_table_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deals whose later tranches reuse their prospectus's last underwriter table, with what they inherit."""
-    aligned, tables = _aligned(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    aligned, tables = enrich.aligned_tables(t.issues, t.filings, t.aliases)
     return underwriters.reused_tables(aligned, tables)
 
 
@@ -633,8 +629,7 @@ def append_post_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the pending documents into a fresh store and appends what is new to a post log
     under the shared folder; returns the new rows."""
     t = Tables(spark, tables_dir)
-    taken = deal_docs.with_document(t.deal_docs).where(F.col("deal_number").isNotNull())
-    receipts = publish_plan.publish(spark, t.deal_docs, run_dir(spark, "deal_store"), taken=taken)
+    receipts = _publish_pending(spark, t.deal_docs)
     flags = terms.exclude_warrant_deals(iss.number_tranches(t.issues))
     return publish_plan.append_post_log(spark, receipts, flags, t.post_log, run_dir(spark, "post_log"))
 

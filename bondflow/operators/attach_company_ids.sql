@@ -18,31 +18,27 @@ WITH l AS (
 ), da AS (
   SELECT name, min(alias) AS alias FROM aliases WHERE kind = 'directory' GROUP BY name
 ), lk AS (
-  SELECT DISTINCT name, clean_name FROM n
+  SELECT DISTINCT clean_name AS name, regexp_replace(clean_name, '㈜|\n', '', 'g') AS bare FROM n
 ), ph AS (
-  SELECT lk.*, CASE WHEN length(clean_name) <= 2 THEN coalesce(a1.alias, clean_name) ELSE clean_name END AS phrase
-  FROM lk LEFT JOIN da a1 ON a1.name = lk.clean_name
+  SELECT lk.name, CASE WHEN length(bare) <= 2 THEN da.alias ELSE bare END AS phrase FROM lk LEFT JOIN da ON da.name = lk.bare
 ), ph2 AS (
-  SELECT ph.*, a2.alias AS alias_phrase FROM ph LEFT JOIN da a2 ON a2.name = ph.phrase WHERE length(phrase) > 2
+  SELECT ph.*, da.alias AS retry FROM ph LEFT JOIN da ON da.name = ph.phrase WHERE length(phrase) > 2
 ), act AS (
   SELECT * FROM companies WHERE is_active
 ), first_hit AS (
-  SELECT p.name, p.clean_name, c.company_id, c.proper_name, c.country_id, false AS via_alias
+  SELECT p.name, c.company_id, c.proper_name, c.country_id, false AS via_alias
   FROM ph2 p JOIN act c ON starts_with(lower(c.proper_name), lower(p.phrase)) OR starts_with(lower(c.local_name), lower(p.phrase))
-), miss AS (
-  SELECT p.* FROM ph2 p
-  WHERE p.alias_phrase IS NOT NULL
-    AND NOT EXISTS (SELECT 1 FROM first_hit f WHERE f.name = p.name AND f.clean_name = p.clean_name)
-), second_hit AS (
-  SELECT m.name, m.clean_name, c.company_id, c.proper_name, c.country_id, true AS via_alias
-  FROM miss m JOIN act c ON starts_with(lower(c.proper_name), lower(m.alias_phrase)) OR starts_with(lower(c.local_name), lower(m.alias_phrase))
 ), cands AS (
-  SELECT DISTINCT ON (name, company_id) name, company_id, proper_name, country_id, via_alias
-  FROM (SELECT * FROM first_hit UNION ALL SELECT * FROM second_hit)
+  FROM first_hit UNION ALL
+  SELECT p.name, c.company_id, c.proper_name, c.country_id, true AS via_alias
+  FROM ph2 p JOIN act c ON starts_with(lower(c.proper_name), lower(p.retry)) OR starts_with(lower(c.local_name), lower(p.retry))
+  WHERE p.name NOT IN (SELECT name FROM first_hit)
+), compared AS (
+  SELECT kind, n.name, company_id, proper_name = CASE WHEN kind = 'agent' THEN n.name ELSE clean_name END AS exact
+  FROM n JOIN cands ON cands.name = clean_name WHERE country_id = 119
 ), best AS (
-  SELECT name,
-    CASE WHEN count(*) FILTER (WHERE proper_name = name) = 1 THEN min(company_id) FILTER (WHERE proper_name = name)
-         ELSE min(company_id) END AS company_id
-  FROM cands WHERE country_id = 119 GROUP BY name
+  SELECT kind, name,
+    CASE WHEN count(*) FILTER (WHERE exact) = 1 THEN min(company_id) FILTER (WHERE exact) ELSE min(company_id) END AS company_id
+  FROM compared GROUP BY kind, name
 )
-SELECT n.kind, n.name, coalesce(b.company_id, -1) AS company_id FROM n LEFT JOIN best b ON b.name = n.name
+SELECT n.kind, n.name, coalesce(b.company_id, -1) AS company_id FROM n LEFT JOIN best b ON b.kind = n.kind AND b.name = n.name

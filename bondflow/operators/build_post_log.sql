@@ -59,6 +59,10 @@ WITH b AS (
       lambda i: coalesce(from_json(json_extract(w.j, '$.Tranches[' || i || '].ISINs'), '["VARCHAR"]'), []::VARCHAR[])))) AS isins
   FROM r JOIN w ON w.lead_isin = r.lead_isin AND NOT w.posted
 )
-SELECT unnest(CASE WHEN len(isins) > 0 THEN isins ELSE [lead_isin] END) AS isin, lead_isin, deal_number, post_note FROM rec
+, sent AS (
+  SELECT unnest(CASE WHEN len(isins) > 0 THEN isins ELSE [lead_isin] END) AS isin, lead_isin, deal_number, post_note FROM rec
+)
+(SELECT * FROM sent WHERE isin NOT IN (SELECT isin FROM n WHERE excluded)
+ QUALIFY row_number() OVER (PARTITION BY isin ORDER BY deal_number <= 0, lead_isin) = 1)
 UNION ALL
 SELECT isin, lead_isin, -1::BIGINT, 'bond with warrants: not posted' FROM n WHERE excluded

@@ -50,69 +50,65 @@ def directory_prefixes(companies: DataFrame) -> DataFrame:
 
 
 def _directory_aliases(aliases: DataFrame) -> DataFrame:
-    return aliases.where(F.col("kind") == "directory").select("name", "alias").dropDuplicates(["name"])
+    """(name, alias) for the directory; of several aliases of one name the smallest."""
+    return aliases.where(F.col("kind") == "directory").groupBy("name").agg(F.min("alias").alias("alias"))
 
 
 def lookup_phrases(names: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Distinct (name, clean_name) with the search ``phrase`` and the retry phrase ``alias_phrase``.
+    """Each distinct clean name, as ``name``, with the ``phrase`` to search it by, the phrase's own
+    ``alias`` and the ``retry`` phrase.
 
-    A clean name of at most 2 characters is replaced by its directory alias; the retry uses
-    the alias of the phrase. ``short`` marks phrases still too short to search.
+    The phrase is the name without the company sign and newlines, which issuer names still hold.
+    One of at most 2 characters is replaced by its directory alias and is null without a longer
+    one, as so short a phrase would match everything. The retry is the phrase's alias.
     """
     dir_alias = _directory_aliases(aliases)
-    lk = names.select("name", "clean_name").distinct()
-    lk = lk.join(
-        dir_alias.select(F.col("name").alias("clean_name"), F.col("alias").alias("clean_alias")), "clean_name", "left"
-    )
-    phrase = F.when(F.length("clean_name") <= SHORT_NAME, F.coalesce("clean_alias", "clean_name")).otherwise(F.col("clean_name"))
-    lk = lk.withColumn("phrase", phrase).withColumn("short", F.length("phrase") <= SHORT_NAME)
-    return lk.join(
-        dir_alias.select(F.col("name").alias("phrase"), F.col("alias").alias("alias_phrase")), "phrase", "left"
-    )
+    bare = names.where("clean_name IS NOT NULL").select(
+        F.col("clean_name").alias("name"), C.without_company_sign("clean_name").alias("bare")
+    ).distinct()
+    found = bare.join(dir_alias.withColumnRenamed("name", "bare"), "bare", "left")
+    phrase = F.when(F.length("bare") <= SHORT_NAME, F.col("alias")).otherwise(F.col("bare"))
+    found = found.withColumn("phrase", F.when(F.length(phrase) > SHORT_NAME, phrase))
+    retry = dir_alias.select(F.col("name").alias("phrase"), F.col("alias").alias("retry"))
+    return found.join(retry, "phrase", "left").select("name", "bare", "alias", "phrase", "retry")
 
 
 def company_candidates(names: DataFrame, companies: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per (name, candidate company), with ``via_alias`` when the retry found it.
+    """One row per distinct clean name and candidate company: (name, company_id, proper_name,
+    country_id, via_alias); ``via_alias`` tells that only the alias retry found the company.
 
     The first search and the alias retry are one join against the prefix table; retry hits
     are kept only for names whose first search found nothing.
     """
-    prefixes = directory_prefixes(companies)
-    lk = lookup_phrases(names, aliases).where(~F.col("short"))
-    searches = lk.select("name", "clean_name", F.lower("phrase").alias("prefix"), F.lit(False).alias("via_alias")).unionByName(
-        lk.where(F.col("alias_phrase").isNotNull()).select(
-            "name", "clean_name", F.lower("alias_phrase").alias("prefix"), F.lit(True).alias("via_alias")
-        )
-    )
-    hits = searches.join(prefixes, "prefix").select(
-        "name", "clean_name", "company_id", "proper_name", "country_id", "via_alias"
-    )
-    found_first = hits.where(~F.col("via_alias")).select("name", "clean_name").distinct()
-    retry = hits.where(F.col("via_alias")).join(found_first, ["name", "clean_name"], "left_anti")
-    return hits.where(~F.col("via_alias")).unionByName(retry).dropDuplicates(["name", "company_id"])
-
-
-def best_company(candidates: DataFrame, country_id: int = C.HOME_COUNTRY_ID) -> DataFrame:
-    """One company per name: the unique exact proper-name match in the country, else the smallest id."""
+    phrases = lookup_phrases(names, aliases).where("phrase IS NOT NULL")
+    searches = phrases.select("name", F.explode(F.array(
+        F.struct(F.lower("phrase").alias("prefix"), F.lit(False).alias("via_alias")),
+        F.struct(F.lower("retry").alias("prefix"), F.lit(True).alias("via_alias")),
+    )).alias("search")).select("name", "search.*")
+    hits = searches.join(directory_prefixes(companies), "prefix").select("name", "company_id", "proper_name", "country_id", "via_alias")
+    found_first = hits.where(~F.col("via_alias"))
+    retried = hits.where("via_alias").join(found_first.select("name").distinct(), "name", "left_anti")
+    return found_first.unionByName(retried)
+
+
+def best_company(names: DataFrame, candidates: DataFrame, country_id: int = C.HOME_COUNTRY_ID) -> DataFrame:
+    """One company per (kind, name) with a candidate in the country: the only one whose proper name
+    is the compared name, else the smallest id.
+
+    Issuers and banks are compared by their clean name, paying agents by the name as written, so
+    that one name can get different companies in different kinds. A ``country_id`` of 0 or less
+    admits every country.
+    """
     kept = candidates if country_id <= 0 else candidates.where(F.col("country_id") == country_id)
-    exact = F.col("proper_name") == F.col("name")
-    return (
-        kept.groupBy("name")
-        .agg(
-            F.count_if(exact).alias("n_exact"),
-            F.min(F.when(exact, F.col("company_id"))).alias("exact_id"),
-            F.min("company_id").alias("first_id"),
-        )
-        .select(
-            "name",
-            F.when(F.col("n_exact") == 1, F.col("exact_id")).otherwise(F.col("first_id")).alias("company_id"),
-        )
-    )
+    kept = names.join(kept.select(F.col("name").alias("clean_name"), "company_id", "proper_name"), "clean_name")
+    exact = F.col("proper_name") == F.when(F.col("kind") == "agent", F.col("name")).otherwise(F.col("clean_name"))
+    exact_id = F.when(F.count_if(exact) == 1, F.min(F.when(exact, F.col("company_id"))))
+    return kept.groupBy("kind", "name").agg(F.coalesce(exact_id, F.min("company_id")).alias("company_id"))
 
 
 def attach_company_ids(names: DataFrame, best: DataFrame) -> DataFrame:
     """Every (kind, name) with its company id, -1 when unresolved."""
-    return names.join(best, "name", "left").select(
+    return names.join(best, ["kind", "name"], "left").select(
         "kind", "name", F.coalesce("company_id", F.lit(-1).cast("bigint")).alias("company_id")
     )
 
@@ -123,23 +119,17 @@ def resolve_names(issues: DataFrame, companies: DataFrame, aliases: DataFrame) -
     The distinct names feed three branches, so they are materialised once.
     """
     names = cut_lineage(normalize_names(issues))
-    best = best_company(company_candidates(names, companies, aliases))
+    best = best_company(names, company_candidates(names, companies, aliases))
     return attach_company_ids(names, best)
 
 
 def unmapped_names(names: DataFrame, companies: DataFrame, aliases: DataFrame) -> DataFrame:
     """Clean lookup names that needed an alias and have none: 'short' or 'no_hit'."""
-    prefixes = directory_prefixes(companies).select("prefix").distinct()
-    dir_alias = _directory_aliases(aliases)
-    clean = names.select(F.col("clean_name").alias("name")).distinct()
-    clean = clean.join(dir_alias.select("name", F.lit(True).alias("has_alias")), "name", "left")
-    no_alias = clean.where(F.col("has_alias").isNull())
-    short = no_alias.where(F.length("name") <= SHORT_NAME).select("name", F.lit("short").alias("reason"))
-    longer = no_alias.where(F.length("name") > SHORT_NAME)
-    no_hit = longer.join(prefixes, F.lower(longer["name"]) == prefixes["prefix"], "left_anti").select(
-        "name", F.lit("no_hit").alias("reason")
-    )
-    return short.unionByName(no_hit)
+    without = lookup_phrases(names, aliases).where("alias IS NULL")
+    short = without.where(F.length("bare") <= SHORT_NAME).select("name", F.lit("short").alias("reason"))
+    searched = without.where(F.length("bare") > SHORT_NAME).withColumn("prefix", F.lower("phrase"))
+    no_hit = searched.join(directory_prefixes(companies).select("prefix"), "prefix", "left_anti")
+    return short.unionByName(no_hit.select("name", F.lit("no_hit").alias("reason")))
 
 
 def unresolved_company_report(issues: DataFrame, ids: DataFrame) -> DataFrame:
@@ -165,7 +155,7 @@ def unresolved_company_report(issues: DataFrame, ids: DataFrame) -> DataFrame:
     return (
         carried.join(unresolved, ["kind", "name"])
         .groupBy("kind", "name")
-        .agg(F.countDistinct("pos").alias("n_rows"), F.countDistinct("issuer_name").alias("n_issuers"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("issuer_name").alias("n_issuers"))
     )
 
 

@@ -95,12 +95,20 @@ def receipt_isins(reviewed: DataFrame) -> DataFrame:
 
 
 def build_post_log(receipts: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """One log row per ISIN of each receipt's deal and per excluded ISIN."""
+    """One log row per ISIN of each receipt's deal and per excluded ISIN.
+
+    An excluded ISIN gets no row from documents. Of several documents with one ISIN, a posted
+    one speaks for it, else the one with the smallest lead ISIN.
+    """
     r = receipt_isins(receipts).select(F.explode("isins").alias("isin"), "lead_isin", "deal_number", "post_note")
     e = exclusions.where("excluded").select(
         "isin", "lead_isin", F.lit(-1).cast("bigint").alias("deal_number"), F.lit(WARRANT_NOTE).alias("post_note")
     )
-    return r.unionByName(e)
+    row = F.struct("lead_isin", "deal_number", "post_note")
+    kept = r.join(e.select("isin"), "isin", "left_anti").groupBy("isin").agg(
+        F.min_by(row, F.struct(F.col("deal_number") <= 0, "lead_isin", "deal_number")).alias("r")
+    )
+    return kept.select("isin", "r.*").unionByName(e)
 
 
 def new_outcomes(receipts: DataFrame, exclusions: DataFrame, post_log: DataFrame) -> DataFrame:

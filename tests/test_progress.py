@@ -28,7 +28,7 @@ def test_furthest_stage_of_each_request(spark):
     requests = table(spark, "requests", [{"pos": i, "isin": x} for i, x in enumerate(["R", "P", "S2", "B", "L", "X", "S", "W", "F", "R", None])])
     docs = stored(spark, P_7={"Tranches": [{"ISINs": ["P"]}, {"ISINs": ["S2", "other"]}]}, B="{cut", L={"Tranches": []})
     issues = table(spark, "issues", [
-        issue(1, "S", "가나 1"), issue(2, "X", "가나 2", issue_size="-"), issue(3, "W", "가나 3", special_bond_type="일반채권 -분리형BW"), issue(4, "P", "가나 4"),
+        issue(1, "S", "가나 1"), issue(2, "X", "가나 2", issue_size="-"), issue(3, "W", "가나 3-1", special_bond_type="일반채권 -분리형BW"), issue(4, "P", "가나 4"),
     ])
     log = table(spark, "post_log", [{"run_id": 1, "isin": "L", "lead_isin": "L", "deal_number": 0}])
     fetched = table(spark, "issue_pages", [{"isin": "F", "fetched_at": T0}, {"isin": "F", "fetched_at": T0}])

@@ -8,8 +8,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from bondflow import jobs
-from bondflow.operators import amounts, audit, companies, deals, filings, issues as iss, pages, terms, underwriters
+from bondflow.operators import amounts, audit, companies, deals, filings, issues as iss, pages, publish, terms, underwriters
 from bondflow.plans import build as build_plan
 from bondflow.plans import enrich as enrich_plan
 from tests.helpers import issue, table
@@ -138,10 +140,46 @@ def resolve(spark, names, companies_rows, alias_rows=()):
     n = spark.createDataFrame([("bank", x, x) for x in names], "kind string, name string, clean_name string")
     comp = table(spark, "companies", companies_rows)
     al = table(spark, "aliases", [{"kind": "directory", "name": a, "alias": b} for a, b in alias_rows])
-    best = companies.best_company(companies.company_candidates(n, comp, al))
+    best = companies.best_company(n, companies.company_candidates(n, comp, al))
     return {r.name: r.company_id for r in companies.attach_company_ids(n, best).collect()}
 
 
+def test_companies_are_searched_without_the_company_sign_and_chosen_per_kind(spark):
+    # Made-up companies; 나다라은행 stands in the directory twice, once with its bracketed addition.
+    rows = [issue(0, "A", "가나 1", issuer_name="㈜가나다", principal_paying_agency="나다라은행(주)"),
+            issue(1, "B", "가나 2", issuer_name="가나다(주)", principal_paying_agency=None, bookrunners="['나다라은행(주)']", bkr_parts="['1']"),
+            issue(2, "C", "가나 3", issuer_name="㈜가나", principal_paying_agency=None)]
+    comp = table(spark, "companies", [co(1, "가나다건설"), co(2, "가나다"), co(3, "나다라은행"), co(4, "나다라은행(주)")])
+    al = table(spark, "aliases", [{"kind": "directory", "name": "가나", "alias": "가나다"}] * 2)
+    names = companies.normalize_names(table(spark, "issues", rows))
+    found = companies.company_candidates(names, comp, al)
+    assert sorted((r.name, r.company_id) for r in found.collect()) == sorted(
+        [("나다라은행", 3), ("나다라은행", 4)] + [(name, i) for name in ("가나다", "㈜가나", "㈜가나다") for i in (1, 2)]
+    )
+    best = companies.best_company(names, found)
+    # '㈜가나다' is no exact match, so it takes the first candidate.
+    assert {(r["kind"], r["name"]): r.company_id for r in best.collect()} == {
+        ("issuer", "㈜가나다"): 1, ("issuer", "가나다(주)"): 2, ("issuer", "㈜가나"): 1, ("agent", "나다라은행(주)"): 4, ("bank", "나다라은행(주)"): 3
+    }
+    assert companies.unmapped_names(names, comp, al).collect() == []
+
+
+def test_tables_are_aligned_by_the_issuer_name_as_written(spark):
+    rows = [issue(0, "A", "가나 1-1", issuer_name="가나(주)"), issue(1, "B", "가나 1-2", issuer_name="가나"), issue(2, "C", "가나 1-3", issuer_name="가나")]
+    aligned, _ = enrich_plan.aligned_tables(table(spark, "issues", rows), table(spark, "filings", []), table(spark, "aliases", []))
+    assert {r.isin: (r.lead_isin, r.tranche_no) for r in aligned.collect()} == {"A": ("A", 0), "B": ("B", 0), "C": ("B", 1)}
+
+
+def test_post_log_has_one_row_per_isin(spark):
+    receipts = spark.createDataFrame(
+        [("D1", 0, "IssuerId", ["X", "Y"]), ("D2", 7, None, ["Y"]), ("D3", 8, None, ["W"])],
+        "lead_isin string, deal_number bigint, post_note string, isins array<string>",
+    ).withColumn("doc", F.expr("named_struct('Tranches', array(named_struct('ISINs', isins)))"))
+    excluded = spark.createDataFrame([("W", "W", True), ("V", "V", False)], "isin string, lead_isin string, excluded boolean")
+    got = {r.isin: (r.lead_isin, r.deal_number, r.post_note) for r in publish.build_post_log(receipts, excluded).collect()}
+    assert got == {"X": ("D1", 0, "IssuerId"), "Y": ("D2", 7, None), "W": ("W", -1, publish.WARRANT_NOTE)}
+
+
 def co(cid, name, country=119, active=True, local=None):
     return {"company_id": cid, "proper_name": name, "local_name": local, "country_id": country, "is_active": active}
 
