@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondflow.llm import byte_pair, compression_quality, decontamination, language_id, personal_data, quality_rules, simhash, token_packing, url_filter, warc
+from bondflow.llm import (
+    byte_pair, chat_format, compression_quality, conversation_repair, decontamination, language_id, personal_data, quality_rules, ranked_search,
+    simhash, token_packing, url_filter, warc,
+)
+from bondflow.llm.conversations import in_batches, row_values
+from bondflow.llm.files import saved
 from bondflow.llm.sampling import sample_by_hash
 from bondflow.session import run_dir
 
@@ -126,3 +135,63 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for each conversation."""
+    plans = saved(conversation_repair.plan_repairs(turns), "repair-plans")
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("conv_id", pa.int64()), ("repaired_sha256", pa.string())])
+
+        def found() -> Iterator[tuple]:
+            for conv_id, rows in groupby(row_values(batches), key=lambda r: r[0]):
+                digest, between = hashlib.sha256(), ""
+                for _, role, text in rows:
+                    digest.update(f"{between}{role}:{text}".encode())
+                    between = "\n"
+                yield conv_id, digest.hexdigest()
+
+        return in_batches(found(), schema)
+
+    repaired = conversation_repair.apply_repairs(turns, plans).select("conv_id", "role", "text")
+    digested = repaired.mapInArrow(digests, "conv_id bigint, repaired_sha256 string")
+    # A conversation of which nothing is left has no rows to digest.
+    same = plans["conv_id"].eqNullSafe(digested["conv_id"])
+    return plans.join(digested, same, "left").select(plans["*"], F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def formatted_conversations(records: DataFrame) -> DataFrame:
+    """Chat records as formatted for training, with digests of the turns and of the learned texts as
+    read back from the formatted text."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = ("conv_id", "n_turns", "loss_chars", "formatted_chars")
+        schema = pa.schema([*((n, pa.int64()) for n in numbers), ("turns_sha256", pa.string()), ("loss_sha256", pa.string())])
+
+        def found() -> Iterator[tuple]:
+            for conv_id, rows in groupby(row_values(batches), key=lambda r: r[0]):
+                turns, learned = hashlib.sha256(), hashlib.sha256()
+                n_turns = loss_chars = length = 0
+                for _, _, formatted, loss in rows:
+                    length += len(formatted)
+                    for role, text in chat_format.read_turns(formatted):
+                        turns.update(f"{role}\n{text}\n".encode())
+                        n_turns += 1
+                    for span in loss:
+                        said = chat_format.unescaped(formatted[span["start"] : span["end"]])
+                        learned.update(said.encode())
+                        loss_chars += len(said)
+                yield conv_id, n_turns, loss_chars, length, turns.hexdigest(), learned.hexdigest()
+
+        return in_batches(found(), schema)
+
+    formatted = chat_format.format_turns(chat_format.canonical_turns(records))
+    return formatted.mapInArrow(
+        digests, "conv_id bigint, n_turns bigint, loss_chars bigint, formatted_chars bigint, turns_sha256 string, loss_sha256 string"
+    )
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), most=50)
