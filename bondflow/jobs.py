@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondflow.operators import (
-    amounts, audit, companies, deals, filings, pages, publish, reports, terms, underwriters, validate,
+    amount_errors, amounts, audit, companies, deals, directory_links, filings, misspellings, pages, publish, reports, table_changes, terms,
+    underwriters, validate,
 )
 from bondflow.operators import issues as iss
 from bondflow.plans import build as build_plan
@@ -75,6 +76,11 @@ def reconciliation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return amounts.reconciliation_failures(iss.first_rows(Tables(spark, tables_dir).issues))
 
 
+def amount_error_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tranches whose underwriter amounts miss the issue size, with the fewest members that explain it."""
+    return amount_errors.amount_error_suspects(iss.first_rows(Tables(spark, tables_dir).issues))
+
+
 def dedupe_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One member per tranche, role and cleaned bank name: first position, last amount."""
     rec = amounts.reconcile_participations(iss.first_rows(Tables(spark, tables_dir).issues))
@@ -163,6 +169,19 @@ def unresolved_company_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return companies.unresolved_company_report(t.issues, companies.resolve_names(t.issues, t.companies, t.aliases))
 
 
+def misspelled_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory companies that names without an id may be a misspelling of."""
+    t = Tables(spark, tables_dir)
+    names = cut_lineage(companies.normalize_names(t.issues))
+    ids = companies.attach_company_ids(names, companies.best_company(names, companies.company_candidates(names, t.companies, t.aliases)))
+    return misspellings.misspelled_company_names(names, ids, t.companies)
+
+
+def linked_directory_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory entries that are one company, grouped under its smallest id."""
+    return directory_links.linked_directory_entries(Tables(spark, tables_dir).companies)
+
+
 # --- deals ------------------------------------------------------------------------------
 
 def _ids(t: Tables) -> DataFrame:
@@ -328,6 +347,13 @@ def collect_underwriter_lists(spark: SparkSession, tables_dir: str) -> DataFrame
     return underwriters.collect_underwriter_lists(aligned, underwriters.table_lists(tables))
 
 
+def prospectus_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Underwriters added, removed or changed between a company's successive prospectuses."""
+    t = Tables(spark, tables_dir)
+    members = cut_lineage(underwriters.classify_underwriters(underwriters.underwriter_tables(t.filings)))
+    return table_changes.prospectus_table_changes(t.filings, members)
+
+
 def filing_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing month: deals, deals with candidates, a prospectus, tables, matched by suffix."""
     t = Tables(spark, tables_dir)
@@ -419,6 +445,14 @@ def build_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def write_deal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one JSON document per deal under the shared folder and describes them as read back."""
+    t = Tables(spark, tables_dir)
+    path = f"{run_dir(spark, 'documents')}/deals"
+    deal_docs.write_documents(build_plan.deal_documents(t.issues, t.companies, t.aliases, t.codes), path)
+    return deal_docs.describe_documents(deal_docs.read_documents(spark, path))
+
+
 # --- audits and repairs -----------------------------------------------------------------
 
 def audit_missing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,6 +571,25 @@ def underwriter_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.underwriter_league_table(deal_docs.stored_deals(Tables(spark, tables_dir).deal_docs))
 
 
+def league_table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves the league table, applies the corrections and brings it up to date from the corrected
+    deals alone; returns the updated table with what changed."""
+    t = Tables(spark, tables_dir)
+    out = run_dir(spark, "league_table")
+    reports.league_contributions(deal_docs.stored_deals(t.deal_docs)).write.parquet(f"{out}/before")
+    replaced = cut_lineage(audit.replace_tranches(t.deal_docs, t.corrections).where("replaced").select("file_name", "body", "written_at"))
+    old = t.deal_docs.join(replaced.select("file_name"), "file_name", "left_semi")
+    saved = spark.read.parquet(f"{out}/before")
+    reports.updated_contributions(saved, deal_docs.stored_deals(old), deal_docs.stored_deals(replaced)).write.parquet(f"{out}/updated")
+    audit.store_snapshot(t.deal_docs, replaced).write.parquet(f"{out}/documents")
+    return reports.with_changes(reports.ranked_league(spark.read.parquet(f"{out}/updated")), reports.ranked_league(saved))
+
+
+def outstanding_debt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each issuer's live debt after every issue and repayment."""
+    return reports.outstanding_debt(terms.with_maturity(iss.first_rows(Tables(spark, tables_dir).issues)))
+
+
 def validate_issue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the rejects table under the shared folder and returns it."""
     path = f"{run_dir(spark, 'rejects')}/issue_rows"

@@ -59,3 +59,23 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank_no") -> Da
         .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + local)
         .drop("_pid", "_mid", "_off")
     )
+
+
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """(company_id, group_id): the smallest id that links (a, b) reach from each linked id.
+
+    Every id takes the smallest one among its neighbours' until nothing changes, and each round also
+    follows the ids taken so far, so that long chains need few rounds.
+    """
+    both = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    found, before = both.groupBy(F.col("a").alias("company_id")).agg(F.least(F.min("b"), F.first("a")).alias("group_id")), None
+    while True:
+        found = cut_lineage(found)
+        total = found.agg(F.sum("group_id")).first()[0]
+        if total == before:
+            return found
+        before = total
+        taken = found.select(F.col("company_id").alias("b"), F.col("group_id").alias("theirs"))
+        near = both.join(taken, "b").groupBy(F.col("a").alias("company_id")).agg(F.min("theirs").alias("theirs"))
+        found = found.join(near, "company_id").select("company_id", F.least("group_id", "theirs").alias("b"))
+        found = found.join(taken, "b").select("company_id", F.least("b", "theirs").alias("group_id"))

@@ -23,32 +23,28 @@ from bondflow.sources.tables import SCHEMAS
 
 def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame,
           post_log: DataFrame | None = None, isins: DataFrame | None = None,
-          rejects_path: str | None = None, published: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+          rejects_path: str | None = None, published_deals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Returns (documents, exclusions).
 
     Documents: one row per deal to build (lead_isin, isins, document, parse_notes, body).
     Deals come from the whole table, so a pending deal keeps all its tranches. With
     ``post_log`` (any table with an ``isin`` column: a post log or an earlier parse log),
     deals whose ISINs are all logged are skipped; with ``isins``, only deals containing
-    one of them are built. Deals with an ISIN in ``published`` are left out: their late
-    tranches join the stored document instead.
+    one of them are built. Deals with an ISIN in ``published_deals`` (all tranches of deals with a
+    published one) are left out: their late tranches join the stored document instead.
     """
-    checked = validate.validate_issue_rows(issues)
+    checked = validate.with_reason(issues)
     if rejects_path is not None:
         checked.where(F.col("reason").isNotNull()).select("pos", "isin", "reason").write.mode("overwrite").parquet(rejects_path)
-    usable = issues.join(checked.where(F.col("reason").isNotNull()).select("pos"), "pos", "left_anti")
-    tranches = cut_lineage(iss.number_tranches(usable))
+    tranches = cut_lineage(iss.number_tranches(checked.where("reason IS NULL").drop("reason")))
     todo = tranches
     if post_log is not None:
         todo = todo.join(pb.pending_deals(tranches, post_log).select("isin"), "isin", "left_semi")
     if isins is not None:
         chosen = todo.join(isins.select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
         todo = todo.join(chosen, "lead_isin", "left_semi")
-    if published is not None:
-        # Deals are looked up in the whole table, as an unusable row can be the published one.
-        every = iss.number_tranches(issues).select("isin", "lead_isin")
-        stored = every.join(published.select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
-        todo = todo.join(every.join(stored, "lead_isin", "left_semi").select("isin"), "isin", "left_anti")
+    if published_deals is not None:
+        todo = todo.join(published_deals.select("isin"), "isin", "left_anti")
     flags = terms.exclude_warrant_deals(todo)
     kept = todo.join(flags.where(~F.col("excluded")).select("isin"), "isin", "left_semi")
     ids = cut_lineage(companies.resolve_names(issues, companies_df, aliases))
@@ -56,6 +52,17 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
     return built, flags
 
 
+def deal_documents(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame) -> DataFrame:
+    """One document per deal (see ``deals.build_deals``), without warrant deals and without tranches
+    whose first row is unusable. The first tranche left leads; a deal with none left has no document."""
+    tranches = cut_lineage(iss.number_tranches(issues))
+    kept = tranches.join(terms.exclude_warrant_deals(tranches).where("excluded").select("isin"), "isin", "left_anti")
+    kept = validate.with_reason(kept).where("reason IS NULL").drop("reason")
+    leads = kept.groupBy("lead_isin").agg(F.min_by("isin", "tranche_no").alias("_lead"), F.min("tranche_no").alias("_first"))
+    kept = kept.join(leads, "lead_isin").withColumn("lead_isin", F.col("_lead")).withColumn("tranche_no", F.col("tranche_no") - F.col("_first"))
+    return deals.build_deals(kept.drop("_lead", "_first"), cut_lineage(companies.resolve_names(issues, companies_df, aliases)), codes)
+
+
 PARSE_LOG_SCHEMA = "isin string, lead_isin string, parse_notes array<string>, run_id bigint"
 
 
@@ -98,27 +105,38 @@ def build_and_publish(spark: SparkSession, issues: DataFrame, companies_df: Data
     A deal of which ``published_docs`` or the store already holds a tranche keeps its document
     and number: its late tranches are added there (new bodies under ``updates/``) and logged.
     A later run on the same store counts all of that as done.
+
+    A rejected deal is logged with number 0 and its document kept under ``failed/``. Later runs
+    build it again, and send it once it differs from what was sent last, as after its issuer has
+    been added to the directory.
     """
-    log_path, updates_path = f"{store_dir}/post_log", f"{store_dir}/updates"
+    log_path, updates_path, failed_path = (f"{store_dir}/{name}" for name in ("post_log", "updates", "failed"))
     documents = SCHEMAS["deal_docs"]
-    logged = _saved(spark, log_path, POST_LOG_SCHEMA).select("isin")
+    logged = _saved(spark, log_path, POST_LOG_SCHEMA).select("isin", "deal_number")
     if post_log is not None:
-        logged = logged.unionByName(post_log.select("isin"))
+        logged = logged.unionByName(post_log.select("isin", "deal_number"))
+    done = logged.where("deal_number IS NULL OR deal_number <> 0").select("isin")
     docs = _saved(spark, updates_path, documents)
     if (store := read_store(spark, store_dir)) is not None:
         docs = docs.unionByName(store.select("file_name", "body", F.col("posted_at").alias("written_at")))
     if published_docs is not None:
         docs = docs.unionByName(published_docs.select("file_name", "body", "written_at"))
     docs = cut_lineage(last_by(docs, ["file_name"], ["written_at", "body"]))
-    published = late.published_tranches(docs)
-
-    changes = cut_lineage(late.update_late_deals(issues, companies_df, aliases, codes, docs, isins))
-    built, flags = build(issues, companies_df, aliases, codes, logged, isins, published=published)
-    pending = cut_lineage(as_deal_docs(built))
+    # Deals are looked up in the whole table, as an unusable row can be the published one.
+    every = cut_lineage(iss.number_tranches(issues))
+    stored = every.join(late.published_tranches(docs).select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
+    published = every.join(stored, "lead_isin", "left_semi")
+
+    changes = cut_lineage(late.update_late_deals(issues, companies_df, aliases, codes, docs, isins, every))
+    built, flags = build(issues, companies_df, aliases, codes, done, isins, published_deals=published)
+    failed_before = last_by(_saved(spark, failed_path, documents), ["file_name"], ["written_at", "body"])
+    pending = cut_lineage(as_deal_docs(built).join(failed_before.select("file_name", "body"), ["file_name", "body"], "left_anti"))
     numbers = with_document(docs).where(F.col("posted") & F.col("deal_number").isNotNull()).select("deal_number", "lead_isin")
     receipts = publish(spark, pending, store_dir, published=numbers)
     log = cut_lineage(pb.build_post_log(receipts, flags).unionByName(late.late_log(changes)))
     # Documents first, the log last, so that what a stopped run left out is done again.
+    failed = receipts.where("status = 'rejected'").select(F.concat("lead_isin", F.lit(".json")).alias("file_name"))
+    pending.join(failed, "file_name", "left_semi").select("file_name", "body", "written_at").write.mode("append").parquet(failed_path)
     changes.select("file_name", "body", F.current_timestamp().alias("written_at")).write.mode("append").parquet(updates_path)
     log.write.mode("append").parquet(log_path)
     return log

@@ -34,14 +34,16 @@ def deals_in_store(tranches: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def update_late_deals(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame, docs: DataFrame,
-                      isins: DataFrame | None = None) -> DataFrame:
+                      isins: DataFrame | None = None, tranches: DataFrame | None = None) -> DataFrame:
     """Posted documents that gain tranches: (file_name, deal_number, late_isins, tranche_isins, body).
 
     Late are valid issue rows of a deal in the store whose ISIN no document publishes; with
     ``isins``, only in deals that contain one of them. All tranches are ordered by series as
-    text, then ISIN; stored ones without an issue row come last, in stored order.
+    text, then ISIN; stored ones without an issue row come last, in stored order. ``tranches`` are
+    the numbered tranches of ``issues``, for callers that have them.
     """
-    tranches = cut_lineage(iss.number_tranches(issues))
+    if tranches is None:
+        tranches = cut_lineage(iss.number_tranches(issues))
     published = cut_lineage(published_tranches(docs))
     stored = deals_in_store(tranches, published)
     if isins is not None:

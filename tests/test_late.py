@@ -16,6 +16,7 @@ from bondflow.plans import build as build_plan
 from bondflow.plans import enrich
 from bondflow.plans import ingest as ingest_plan
 from bondflow.plans import publish as publish_plan
+from bondflow.sources import deal_docs
 from bondflow.sources.fields import FIELD_NAMES
 from bondflow.sources.tables import ISSUE_PAGE_FIELDS
 from tests.helpers import issue, table
@@ -97,3 +98,36 @@ def test_only_columns_of_the_issue_table_have_english_names(spark):
     assert set(FIELD_NAMES.values()) <= set(ISSUE_PAGE_FIELDS)
     pairs = spark.sql("SELECT array(named_struct('label', '보증기관', 'value', 'x'), named_struct('label', '발행일', 'value', 'y')) AS pairs")
     assert pairs.select(pg.english_fields().alias("f")).first().f == {"보증기관": "x", "settlement_date": "y"}
+
+
+def test_failed_deal_is_sent_again_once_its_issuer_is_known(spark, tmp_path):
+    store, rows = str(tmp_path / "store"), [issue(1, "F", "가나 9-1"), issue(2, "G", "가나 9-2")]
+
+    def send(known):
+        found = build_plan.build_and_publish(
+            spark, table(spark, "issues", rows), known, table(spark, "aliases", []), codes(spark), None, store
+        )
+        return {r.isin: (r.deal_number > 0, r.post_note) for r in found.collect()}
+
+    nobody = table(spark, "companies", [])
+    assert send(nobody) == {"F": (False, "IssuerId"), "G": (False, "IssuerId")}
+    assert spark.read.parquet(f"{store}/failed").first().file_name == "F.json"
+    assert send(nobody) == {}
+    assert send(directory(spark)) == {"F": (True, None), "G": (True, None)}
+    assert send(directory(spark)) == {}
+
+
+def test_written_documents_lead_with_the_first_usable_tranche(spark, tmp_path):
+    warrants = {"special_bond_type": "일반채권 -분리형BW"}
+    rows = [
+        issue(1, "A", "가나 1-1", issue_size="-"), issue(2, "B", "가나 1-2"), issue(3, "C", "가나 1-3", issue_size="1,500,000"),
+        issue(4, "D", "가나 2-1", **warrants), issue(5, "E", "가나 3-1", issue_size=None),
+    ]
+    path = str(tmp_path / "documents")
+    built = build_plan.deal_documents(table(spark, "issues", rows), directory(spark), table(spark, "aliases", []), codes(spark))
+    deal_docs.write_documents(built, path)
+    read = deal_docs.read_documents(spark, path)
+    (found,) = deal_docs.describe_documents(read).collect()
+    assert (found.lead_isin, found.issuer_id, found.tranche_isins, float(found.total_millions)) == ("B", 5, ["B", "C"], 50001.5)
+    assert (found.n_members, found.n_deal_fields, found.n_tranche_fields, found.n_member_fields) == (2, 30, 47, 5)
+    assert read.first().doc == built.first().document
