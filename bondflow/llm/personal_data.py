@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -63,7 +63,7 @@ def format_matches(text: str) -> list[Span]:
     """Addresses and numbers in their strict formats: (kind, start, end) by kind, then start."""
     spans = [("email", a, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        if all(len(x.lstrip("0")) <= 3 and int(x.lstrip("0") or 0) <= 255 for x in m[0].split(".")):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -225,15 +225,36 @@ def _log_sum(values: list[float]) -> float:
     return top + math.log(sum(math.exp(v - top) for v in values))
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+class Taken:
+    """Stretches of a text that don't overlap, in order, so that one look tells whether a span is free."""
+
+    def __init__(self, spans: Iterable[Span] = ()) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start
+
+    def add(self, start: int, end: int) -> None:
+        """Take a free stretch."""
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
 
 
 def label_passage(text: str) -> list[Span]:
     """Training labels of a passage: format matches that don't overlap, then quoted keys."""
-    gold: list[Span] = []
+    gold, taken = [], Taken()
     for span in [*format_matches(text), *(("secret", *m.span()) for m in _QUOTED_KEY.finditer(text))]:
-        if not _overlaps(span, gold):
+        if taken.free(*span[1:]):
+            taken.add(*span[1:])
             gold.append(span)
     return gold
 
@@ -307,14 +328,10 @@ def find_spans(text: str | None, model: SpanModel) -> list[tuple[str, int, int,
     if not text or not _TRIGGER.search(text):
         return []
     fixed = format_matches(text)
-    ordered = sorted(fixed, key=lambda s: s[1])
-    added = []
-    for low, high in regions(text):
-        near = None
-        for kind, a, b in model.decode(text[low:high]):
-            near = [s for s in ordered if s[1] < high and s[2] > low] if near is None else near
-            if not _overlaps((kind, low + a, low + b), near):
-                added.append((kind, low + a, low + b))
+    taken = Taken(fixed)
+    added = [
+        (kind, low + a, low + b) for low, high in regions(text) for kind, a, b in model.decode(text[low:high]) if taken.free(low + a, low + b)
+    ]
     spans = [(*s, True) for s in fixed] + [(*s, False) for s in added]
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -5,7 +5,9 @@ import re
 
 from tests.llm.rows import ODD, documents
 
-from bondflow.llm.personal_data import find_personal_data, format_matches, mask_personal_data, passes_luhn, train_span_model
+from bondflow.llm.personal_data import (
+    SpanModel, Taken, find_personal_data, find_spans, format_matches, label_passage, mask_personal_data, passes_luhn, train_span_model,
+)
 
 KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
 
@@ -62,3 +64,13 @@ def test_masking_keeps_rows_and_columns(spark):
     assert masked.columns == docs.columns and masked.count() == docs.count()
     assert masked.where("doc_id = 7").first().text == "mail <EMAIL> now"
     assert masked.where("doc_id = 1").first().text is None
+
+
+def test_long_logs_and_numbers_with_thousands_of_zeros():
+    # A made-up log; time that grew with the square of its addresses would take hours here.
+    log = "".join(f"{i % 250}.1.2.{i % 7} GET /page\n" for i in range(60_000))
+    found = find_spans(log + "0" * 5000 + "1.2.3.4", SpanModel())
+    assert len(found) == 60_001 and found[-1][0] == "ip"
+    assert len(label_passage(log)) == 60_000
+    taken = Taken([("ip", 5, 9), ("card", 7, 12), ("ip", 20, 22)])
+    assert [taken.free(*s) for s in [(0, 5), (0, 6), (11, 13), (12, 20), (12, 21), (22, 30)]] == [True, False, False, True, False, True]
