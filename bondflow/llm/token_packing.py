@@ -15,15 +15,18 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.llm.byte_pair import PIECES_REMEMBERED, RUN_OF_SPACES, WORDS, Remembered
-from bondflow.llm.files import file_system
+from bondflow.llm.files import file_system, qualified
+from bondflow.llm.slices import map_texts
 
 #: Tokens packed together; it bounds a task's memory, and the last rows of a block are its only loose ones.
 BLOCK_TOKENS = 8_000_000
+LONG_RUN = regex.compile(r"\s{100000,}")
 
 
 class Room:
@@ -76,13 +79,26 @@ def pack(lengths: list[int], length: int) -> list[list[tuple[int, int, int]]]:
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tuple[Remembered, type]:
-    """Ids by piece between spaces, for a rank file, and the integer type that holds them."""
+    """Ids by piece between spaces, for a rank file, and the integer type that holds them.
+
+    The library can't split texts with a million or more white-space characters in a row. All but the
+    last of such a run form one word, so they are encoded apart.
+    """
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     ids = max(ranks.values()) + 1
     kind = np.uint16 if ids <= 1 << 16 else np.uint32
-    encode = tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return Remembered(lambda piece: np.array(encode(piece), kind).tobytes(), 2 * PIECES_REMEMBERED), kind
+    library = tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(piece: str) -> bytes:
+        ids, at = [], 0
+        for run in LONG_RUN.finditer(piece):
+            end = run.end() - (run.end() < len(piece))
+            ids += library.encode_ordinary(piece[at : run.start()]) + library._encode_single_piece(piece[run.start() : end])
+            at = end
+        return np.array(ids + library.encode_ordinary(piece[at:]), kind).tobytes()
+
+    return Remembered(encode, 2 * PIECES_REMEMBERED), kind
 
 
 def encode(text: str | None, known: Remembered) -> bytes:
@@ -104,7 +120,9 @@ def write_packed(docs: DataFrame, tokenizer_path: str, folder: str, length: int
     ``<shard>.resets.npy`` one bit per place that is set where positions restart at 0, the unused
     end of a row included. Documents without a token have one row with a null shard. Each
     attempt of a task writes shards of its own, and only those in the returned table count.
+    Repeated rows are written each time, a null id stays null, and an empty table writes nothing.
     """
+    folder = qualified(docs.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, kind = _encoder(tokenizer_path)
@@ -153,4 +171,4 @@ def write_packed(docs: DataFrame, tokenizer_path: str, folder: str, length: int
             yield written(owners, tokens)
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, shard string, row int, row_start int, doc_start bigint, n_tokens bigint")
+    return map_texts(rows, run, "doc_id bigint, shard string, row int, row_start int, doc_start bigint, n_tokens bigint")

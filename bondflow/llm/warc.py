@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondflow.llm.files import file_system, saved
+from bondflow.llm.files import file_system, qualified, saved
+from bondflow.llm.slices import map_texts
 
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 16
@@ -53,8 +54,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     Of pages with equal payloads of at least ``LEAST_SHARED`` bytes, the one with the largest id
     holds the payload and the others refer to it. A null html is an empty payload. Each attempt
     of a task writes files of its own name, and only files in the returned table count, so a
-    repeated task leaves no record twice.
+    repeated task leaves no record twice. Repeated rows give a record each; those that hold a shared
+    payload's largest id all keep it in full.
     """
+    folder = qualified(pages.sparkSession, folder)
     rows = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
     ).withColumn("digest", F.sha1("payload"))
@@ -92,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
         if out is not None:
             yield closed()
 
-    return saved(marked.mapInArrow(run, "path string, bytes bigint, records bigint"), "archive-lists")
+    return saved(map_texts(marked, run, "path string, bytes bigint, records bigint"), "archive-lists")
 
 
 def _first_member(source: pa.NativeFile, start: int, end: int) -> int | None:

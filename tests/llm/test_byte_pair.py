@@ -6,8 +6,8 @@ from tests.llm.rows import ODD, documents
 from tokenizers import Tokenizer
 
 from bondflow.llm.byte_pair import decode_tokens, encode_texts
-from bondflow.llm.files import file_system
-from bondflow.llm.token_packing import pack, write_packed
+from bondflow.llm.files import file_system, qualified
+from bondflow.llm.token_packing import _encoder, encode, pack, write_packed
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PARTS = ["a", "the", "ing", " ", "  ", "\n", "\t", "1", "'s", "!", "é", "<|endoftext|>", "日本", "😀", "\r\n", "x" * 40, "²", "\x85", "_"]
@@ -68,3 +68,18 @@ def test_packed_files_give_back_every_text(spark, tmp_path):
             assert known.decode(ids[i], skip_special_tokens=False) == text
     assert {r.doc_id for r in placed if not r.shard} >= {1, 2}
     assert len({r.doc_id for r in placed}) == len({i for i, _ in rows})
+
+
+def test_very_long_white_space_is_encoded_like_shorter_runs():
+    known, kind = _encoder(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    for text in ["a" + " " * 150_000 + "b", "\n" * 150_000, " \n" * 80_000 + "x " + "\t" * 120_000]:
+        assert np.frombuffer(encode(text, known), kind).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encode("a" + " " * 2_000_000 + "b" + "\n" * 2_000_000, known)) > 0
+
+
+def test_folders_are_resolved_as_spark_resolves_them(spark):
+    assert qualified(spark, "/tmp/out") == "file:/tmp/out"
+    assert file_system("file:/tmp/out")[1] == file_system("file:///tmp/out")[1] == "/tmp/out"
+    system, path = file_system("s3a://bucket/out?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/out")
