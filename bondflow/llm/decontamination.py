@@ -32,8 +32,10 @@ UNITS = (
 ).split()
 LITERAL, NUMBER, NAME, UNIT = range(4)
 PLACEHOLDERS = ("", "<number>", "<name>", "<unit>")
-#: Benchmarks with at most this many distinct windows travel to the tasks as a lookup table.
+#: Distinct benchmark windows that travel to the tasks as a lookup table at a time.
 LOOKUP_LIMIT = 2_000_000
+#: Wording that more questions than this share, such as common instructions, tells none of them apart.
+MOST_SHARED = 2
 BLOCK = 1 << 19
 
 _BYTES = np.arange(256)
@@ -163,15 +165,14 @@ def template_windows(rows: DataFrame, sizes: list[tuple[bool, int]], wanted: np.
     return map_texts(rows, run, "doc_id bigint, doc_at int, plain boolean, code bigint, template string, doc_slots array<string>")
 
 
-def question_windows(items: DataFrame, window: int, least: int) -> DataFrame:
+def question_windows(items: DataFrame, window: int) -> DataFrame:
     """Windows of (id, text) questions, as templates and as plain words.
 
-    ``word`` is the first word of a window, ``most`` the number of the question's windows that
-    are compared in the same form, and ``most_plain`` that of its plain ones. A form with fewer than ``window`` tokens
-    is one window, and one with fewer than ``least`` has none.
+    ``word`` is the first word of a window and ``n_words`` the length of the question. A form with fewer
+    than ``window`` tokens is one window.
     """
     schema = pa.schema([
-        ("item_id", pa.int64()), ("plain", pa.bool_()), ("size", pa.int32()), ("most", pa.int32()), ("most_plain", pa.int32()),
+        ("item_id", pa.int64()), ("plain", pa.bool_()), ("size", pa.int32()), ("n_words", pa.int32()),
         ("at", pa.int32()), ("word", pa.int32()), ("code", pa.int64()), ("template", pa.string()), ("slots", pa.list_(pa.string())),
     ])
 
@@ -181,18 +182,40 @@ def question_windows(items: DataFrame, window: int, least: int) -> DataFrame:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 template = Template([text.encode("utf-8", "replace")])
                 words = template.plain()
-                most_plain = max(1, len(words.code) - window + 1)
                 for plain, form in ((False, template), (True, words)):
                     size = min(window, len(form.code))
-                    if len(form.code) >= least:
+                    if size:
                         at, code = form.windows(size)
                         for k, c in zip(at.tolist(), code.view(np.int64).tolist()):
-                            out.append((item, plain, size, len(at), most_plain, k, form.first_word[k], c, *form.read(k, size)))
+                            out.append((item, plain, size, len(words.code), k, form.first_word[k], c, *form.read(k, size)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
 
     return map_texts(
-        items, run, "item_id bigint, plain boolean, size int, most int, most_plain int, at int, word int, code bigint, template string, slots array<string>"
+        items, run, "item_id bigint, plain boolean, size int, n_words int, at int, word int, code bigint, template string, slots array<string>"
+    )
+
+
+def telling_windows(asked: DataFrame) -> DataFrame:
+    """The windows that tell a question from others, with ``most``, the number of its windows in the same
+    form, ``most_plain``, that of its plain ones, and ``least``, the share of them that must be found.
+
+    Wording that over ``MOST_SHARED`` questions have in common is left out. A question with nothing else keeps
+    all its windows, and must be found whole.
+    """
+    same = ["plain", "code", "template"]
+    common = asked.groupBy(*same).agg((F.count_distinct("item_id") > MOST_SHARED).alias("common"))
+    marked = asked.join(common, same)
+    own = ~F.col("common")
+    counts = marked.groupBy("item_id").agg(
+        F.count_if("plain").alias("plain_all"), F.count_if(F.col("plain") & own).alias("plain_own"),
+        F.count_if(~F.col("plain")).alias("template_all"), F.count_if(~F.col("plain") & own).alias("template_own"),
+    )
+    alone = F.col("plain_own") + F.col("template_own") == 0
+    most_plain, most_template = (F.when(alone, F.col(f"{n}_all")).otherwise(F.col(f"{n}_own")) for n in ("plain", "template"))
+    return marked.join(counts, "item_id").where(alone | ~F.col("common")).select(
+        "item_id", "size", "n_words", "at", "word", "slots", *same, alone.alias("whole"),
+        F.greatest(most_plain, F.lit(1)).alias("most_plain"), F.when(F.col("plain"), most_plain).otherwise(most_template).alias("most"),
     )
 
 
@@ -202,40 +225,41 @@ def _distinct(lists: Column | str) -> Column:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, least_tokens: int = 5, least_share: float = 0.25, least_run: int = 6
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.25, least_run: int = 6
 ) -> DataFrame:
     """Documents that hold a benchmark question, verbatim or with other values.
 
-    Returns one row per document and question found: (doc_id, item_id, n_windows, share,
-    verbatim). ``share`` is the part of the question's windows that the document holds; it must
+    Returns one row per document and question found: (doc_id, item_id, n_words, n_windows,
+    share, verbatim). ``share`` is the part of the question's windows that the document holds; it must
     reach ``least_share``, or ``least_run`` neighbouring windows must be there in one piece, which
     finds an excerpt of a question of any length. ``verbatim`` tells whether all that was found
     has the question's own numbers, names and units. A question shorter than ``window`` words is
-    searched as a whole; one under ``least_tokens`` words says too little and is left out, as are
-    null ids and texts. Windows with more placeholders than words are compared only as plain
+    searched as a whole. A very short one is found in many documents that mean something else, so ``n_words``,
+    the question's length, lets callers filter. Wording that many questions share, such as common
+    instructions, counts for none of them; a question of such wording alone must be there whole. Null ids
+    and texts are left out. Windows with more placeholders than words are compared only as plain
     words, and a copy with other values is measured by the windows that are left. Repeated rows
     count once.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()
-    asked = cut_lineage(question_windows(items, window, least_tokens))
+    asked = cut_lineage(telling_windows(question_windows(items, window)))
     sizes = sorted((r.plain, r["size"]) for r in asked.select("plain", "size").distinct().collect())  # at most `window` values for each form
-    codes = asked.select("code").distinct()
-    wanted = None
-    if (n := codes.count()) <= LOOKUP_LIMIT:
-        wanted = np.sort(np.array([r.code for r in codes.collect()], np.int64).view(np.uint64))
-        asked = F.broadcast(asked)
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    if not n:
-        rows = rows.limit(0)
+    parts = max(1, -(-asked.select("code").distinct().count() // LOOKUP_LIMIT))
+    matches = None
+    for part in range(parts):
+        own = asked.where(F.pmod("code", F.lit(parts)) == part)
+        wanted = np.sort(np.array([r.code for r in own.select("code").distinct().collect()], np.int64).view(np.uint64))
+        found = template_windows(rows if len(wanted) else rows.limit(0), sizes, wanted).join(F.broadcast(own), ["plain", "code", "template"])
+        matches = found if matches is None else matches.unionByName(found)
     # An alignment is a question laid over a document at one place, so it has no more windows than the question.
     aligned = (
-        template_windows(rows, sizes, wanted)
-        .join(asked, ["plain", "code", "template"])
-        .groupBy("doc_id", "item_id", "plain", (F.col("doc_at") - F.col("at")).alias("shift"))
+        matches.groupBy("doc_id", "item_id", "plain", (F.col("doc_at") - F.col("at")).alias("shift"))
         .agg(
             F.array_sort(F.collect_set("at")).alias("found"),
             F.collect_set("word").alias("words"),
             F.max("most").alias("most"),
+            F.max(F.struct("n_words", "whole")).alias("question"),
             F.max("most_plain").alias("most_plain"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("held"))))).alias("pairs"),
         )
@@ -243,7 +267,8 @@ def find_contamination(
     )
     in_one_piece = F.size(F.filter("found", lambda at, i: F.get("found", i + (least_run - 1)) == at + (least_run - 1))) > 0
     found = aligned.groupBy("doc_id", "item_id").agg(
-        _distinct("words").alias("n_words"),
+        F.max("question").alias("question"),
+        _distinct("words").alias("n_found"),
         _distinct(F.when(F.col("plain"), F.col("words"))).alias("n_plain"),
         _distinct(F.when(~F.col("plain"), F.col("found"))).alias("n_template"),
         F.max("most_plain").alias("most_plain"),
@@ -252,11 +277,11 @@ def find_contamination(
     )
     # A name of several words is one token of a template, so a copy with other names is whole only by its templates.
     best = F.greatest(
-        F.struct((F.col("n_words") / F.col("most_plain")).alias("share"), F.col("n_words").alias("n_windows")),
+        F.struct(F.least(F.lit(1.0), F.col("n_found") / F.col("most_plain")).alias("share"), F.col("n_found").alias("n_windows")),
         F.struct(F.coalesce(F.col("n_template") / F.col("most_template"), F.lit(0.0)).alias("share"), F.col("n_template").alias("n_windows")),
     )
     return (
         found.withColumn("best", best)
-        .where(F.col("excerpt") | (F.col("best.share") >= least_share))
-        .select("doc_id", "item_id", "best.n_windows", "best.share", (F.col("n_plain") == F.col("n_words")).alias("verbatim"))
+        .where(F.when(F.col("question.whole"), F.col("best.share") == 1).otherwise(F.col("excerpt") | (F.col("best.share") >= least_share)))
+        .select("doc_id", "item_id", "question.n_words", "best.n_windows", "best.share", (F.col("n_plain") == F.col("n_found")).alias("verbatim"))
     )

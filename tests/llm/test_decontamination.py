@@ -1,5 +1,6 @@
 from tests.llm.rows import ODD, documents
 
+from bondflow.llm import decontamination
 from bondflow.llm.decontamination import find_contamination
 
 ASKED = "If Ann Miller buys 12 apples and pays 3 dollars for each of them, what does she owe Bob after 5 weeks?"
@@ -56,3 +57,20 @@ def test_questions_full_of_numbers(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), questions(spark, [(1, ASKED)])).collect() == []
     assert find_contamination(documents(spark, [(1, ASKED)]), questions(spark, [])).collect() == []
+
+
+def test_wording_that_questions_share_is_no_question(spark):
+    shared = "read the text below with care and then choose the one answer out of four that fits what it says best"
+    items = [(i, f"{shared} {end}") for i, end in enumerate(["who rowed the boat", "where did the seven geese land", "why was the old mill sold so late"])]
+    items += [(i, "copied into this benchmark again and again as one of its questions") for i in (10, 11, 12)]
+    texts = [(1, f"so {shared} and on"), (2, f"well {items[1][1]} then"), (3, f"here {items[3][1]} ends"), (4, "copied into this benchmark again and again as one of")]
+    found = find_contamination(documents(spark, texts), questions(spark, items)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 1), (3, 10), (3, 11), (3, 12)]
+
+
+def test_short_questions_are_found_with_their_length(spark, monkeypatch):
+    texts, items = [(1, "they asked: who sold it? and left"), (2, f"{ASKED} Why?"), (3, "who has sold it")], [(1, "Who sold it?"), (2, "Why?"), (3, ASKED), (4, "?!")]
+    for limit in (2_000_000, 3):  # the same when the questions are gone through in parts
+        monkeypatch.setattr(decontamination, "LOOKUP_LIMIT", limit)
+        found = find_contamination(documents(spark, texts), questions(spark, items)).collect()
+        assert sorted((r.doc_id, r.item_id, r.n_words, r.share) for r in found) == [(1, 1, 3, 1.0), (2, 2, 1, 1.0), (2, 3, 22, 1.0)]
