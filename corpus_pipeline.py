@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from bondflow.llm import byte_pair, decontamination, language_id, personal_data, simhash
 from bondflow.llm.files import saved
+from bondflow.operators.common import sized_broadcast
+
+#: Words of the shortest benchmark question that documents are dropped for.
+LEAST_WORDS = 5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = simhash.near_duplicate_groups(keyed, shingle_words=3, max_bits=2, id_col="_row")
     groups = saved(groups.select(F.col("doc_id").alias("_row"), "component_id"), "near-duplicates")
-    kept = keyed.join(groups.where("_row <> component_id").select("_row"), "_row", "left_anti")
+    kept = keyed.join(sized_broadcast(groups.where("_row <> component_id").select("_row").distinct()), "_row", "left_anti")
     repeated = saved(groups.where("_row = component_id").groupBy("_row").count().where("count > 1").select("_row"), "near-duplicates")
     if not repeated.isEmpty():
         once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
@@ -39,11 +43,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark question, also with other numbers, names or units."""
-    keyed = docs.withColumn("_row", F.coalesce("doc_id", F.xxhash64("text")))
+    """Drop documents that hold a benchmark question, also with other numbers, names or units.
+
+    Rows are told apart by a hash of id and text, so of rows with one id only those with a question
+    go. Questions under ``LEAST_WORDS`` words are everyday phrases, which clean documents hold, too.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontamination.find_contamination(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    leaked = saved(found.where(F.col("n_words") >= LEAST_WORDS).select(F.col("doc_id").alias("_row")).distinct(), "benchmark-questions")
+    return keyed.join(sized_broadcast(leaked), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
