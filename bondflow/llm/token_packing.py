@@ -26,7 +26,8 @@ from bondflow.llm.slices import map_texts
 
 #: Tokens packed together; it bounds a task's memory, and the last rows of a block are its only loose ones.
 BLOCK_TOKENS = 8_000_000
-LONG_RUN = regex.compile(r"\s{100000,}")
+#: White-space characters in a row from which on they are encoded apart.
+LONG_RUN = 100_000
 
 
 class Room:
@@ -89,10 +90,11 @@ def _encoder(path: str) -> tuple[Remembered, type]:
     ids = max(ranks.values()) + 1
     kind = np.uint16 if ids <= 1 << 16 else np.uint32
     library = tiktoken.Encoding("ranks", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
+    long_run = regex.compile(rf"\s{{{LONG_RUN},}}")
 
     def encode(piece: str) -> bytes:
         ids, at = [], 0
-        for run in LONG_RUN.finditer(piece):
+        for run in long_run.finditer(piece) if len(piece) >= LONG_RUN else ():
             end = run.end() - (run.end() < len(piece))
             ids += library.encode_ordinary(piece[at : run.start()]) + library._encode_single_piece(piece[run.start() : end])
             at = end
