@@ -16,7 +16,7 @@ from bondflow.operators import (
 )
 from bondflow.operators import issues as iss
 from bondflow.plans import build as build_plan
-from bondflow.plans import enrich, ingest, late
+from bondflow.plans import enrich, ingest, late, resolve
 from bondflow.plans import publish as publish_plan
 from bondflow.session import cut_lineage, run_dir
 from bondflow.sources import deal_docs, issue_table
@@ -531,6 +531,15 @@ def update_late_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.select("file_name", "deal_number", "late_isins", "tranche_isins")
 
 
+def resolve_stored_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fills in company ids that stored documents lack; writes a new snapshot of the store and
+    returns the ids found."""
+    t = Tables(spark, tables_dir)
+    found = cut_lineage(resolve.resolve_stored_ids(t.deal_docs, t.issues, _ids(t)))
+    resolve.with_resolved_ids(t.deal_docs, found).write.parquet(f"{run_dir(spark, 'deal_docs')}/resolved")
+    return found
+
+
 def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each applied correction changes in a stored deal."""
     t = Tables(spark, tables_dir)
@@ -590,6 +599,13 @@ def outstanding_debt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.outstanding_debt(terms.with_maturity(iss.first_rows(Tables(spark, tables_dir).issues)))
 
 
+def issue_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves a summary of issue sizes per month and returns quantiles per month and year from them."""
+    path = f"{run_dir(spark, 'issue_sizes')}/months"
+    reports.monthly_size_summaries(iss.first_rows(Tables(spark, tables_dir).issues)).write.parquet(path)
+    return reports.issue_size_quantiles(spark.read.parquet(path))
+
+
 def validate_issue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the rejects table under the shared folder and returns it."""
     path = f"{run_dir(spark, 'rejects')}/issue_rows"
