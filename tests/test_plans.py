@@ -1,5 +1,5 @@
 """Plan checks over every job: no Cartesian products or nested-loop joins, Python only in
-the HTML stages, and scans that read only the columns a job needs."""
+the HTML stages and in searches within one row, and scans that read only the columns a job needs."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ HTML_JOBS = {
     "promote_comanagers", "align_tranche_tables", "collect_underwriter_lists", "filing_match_coverage",
     "enrich_issues", "stream_issue_pages",
 }
+# Jobs that search within each row, by dynamic programming, which columns can't express.
+SEARCH_JOBS = {"amount_error_suspects", "prospectus_table_changes"}
 PYTHON_NODES = ("MapInArrow", "MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
 
@@ -27,7 +29,7 @@ def test_plan_shape(spark, data_dir, name):
     df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
     text = plan_text(df)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, text
-    if name not in HTML_JOBS:
+    if name not in HTML_JOBS | SEARCH_JOBS:
         assert not any(node in text for node in PYTHON_NODES), text
 
 
