@@ -27,8 +27,6 @@ URL_RULES = [
     url_filter.UrlRule("allow", "com", "/fr/"),
     url_filter.UrlRule("block", "com", "/de/"),
 ]
-#: Parts of host names that put a host on the block list.
-BLOCKED_TERMS = ["ads", "adult", "bets", "casino", "pills", "spam"]
 #: Labelled documents of each label from which the quality classifier takes its texts.
 LABELS_CHOSEN = 3000
 
@@ -81,9 +79,9 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by URL rules and by a list of unwanted hosts."""
+    """Allow or block every page by URL rules and by a list of the hosts that serve junk text."""
     pages = _table(spark, tables_dir, "pages")
-    return url_filter.judge_urls(pages, URL_RULES, url_filter.hosts_with_terms(pages, BLOCKED_TERMS))
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.hosts_of_junk(pages))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

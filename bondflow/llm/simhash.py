@@ -3,14 +3,15 @@
 A document's fingerprint has 64 bits, each the majority vote of its word shingles' hashes.
 Two fingerprints that differ in at most ``max_bits`` bits differ in at most ``max_bits`` of
 their eight bytes, so they share at least ``8 - max_bits`` bytes at equal positions. The
-inverted index lists fingerprints under every combination of that many positional bytes:
-whoever meets there has the guaranteed minimum of matches. Each list then tallies the shared
-positional bytes of its pairs, drops pairs below the minimum and verifies the bit distance.
-
-A list can hold at most ``256 ** max_bits`` fingerprints however large the corpus is, because
-only the bytes outside the combination vary. From each list only links that connect something
-new are kept, fewer than it has members, so a large group of near copies never turns into all
-of its pairs.
+inverted index lists fingerprints under four positional bytes at a time, for a few choices of
+four such that every close pair meets in one of them. Each list then tallies the shared positional
+bytes of its pairs, drops pairs below the guaranteed minimum and verifies the bit distance.
+
+Texts made from one template can crowd a list. A list above ``most_listed`` fingerprints is
+split by further bytes, up to the guaranteed minimum of shared ones; what is left in one place
+then differs in ``max_bits`` bytes only, so it has at most ``256 ** max_bits`` members however large the
+corpus is, and no pair is lost. From each list only links that connect something new are kept,
+fewer than it has members, so a large group of near copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from bondflow.llm.files import saved
 from bondflow.llm.slices import in_slices, map_texts
 
 SEED = 42
+#: Positional bytes under which the index lists a fingerprint.
+LISTED_BYTES = 4
+#: Fingerprints in one list above which it is split by further bytes.
+MOST_LISTED = 4096
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -84,22 +89,42 @@ def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+def byte_choices(max_bits: int) -> list[tuple[int, ...]]:
+    """Choices of ``LISTED_BYTES`` byte positions, one of which any ``max_bits`` changed bytes leave alone."""
+    open_places = list(combinations(range(8), 8 - LISTED_BYTES))
+    missing, chosen = set(combinations(range(8), max_bits)), []
+    while missing:
+        best = max(open_places, key=lambda places: len(missing.intersection(combinations(places, max_bits))))
+        missing.difference_update(combinations(best, max_bits))
+        chosen.append(tuple(k for k in range(8) if k not in best))
+    return chosen
+
+
+def _listed(prints: DataFrame, choices: list[tuple[int, ...]]) -> DataFrame:
+    """(places, shared, fingerprint): each fingerprint under its bytes at each choice of positions."""
+    masks = [int.from_bytes(bytes(0xFF * (k in places) for k in range(8)), "little", signed=True) for places in choices]
+    shared = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")) for m in masks])
+    return prints.select(F.posexplode(shared).alias("places", "shared"), "fingerprint")
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = 2, most_listed: int = MOST_LISTED) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints in ``prints`` within ``max_bits`` bits.
 
     Any two fingerprints within that distance are connected by the links returned, directly or
-    through others; fingerprints further apart are never linked directly.
+    through others; fingerprints further apart are never linked directly. ``most_listed`` only
+    sets how the work is divided.
     """
-    masks = []
-    for open_bytes in combinations(range(8), max_bits):
-        mask = sum(0xFF << (8 * k) for k in range(8) if k not in open_bytes)
-        masks.append(mask - (1 << 64) if mask >> 63 else mask)
-    entries = prints.select(
-        "fingerprint",
-        F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint")) for m in masks])).alias("places", "shared"),
-    )
+    entries = _listed(prints, byte_choices(max_bits))
+    sizes = entries.groupBy("places", "shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = saved(sizes.select("places", "shared", (F.col("n") > most_listed).alias("crowded")), "index-lists")
+    met = saved(entries.join(sizes, ["places", "shared"]), "index-entries")
+    crowded = met.where("crowded").select("fingerprint").distinct()
+    # Fingerprints that share a crowded list and are close meet again under all bytes they must share.
+    finer = _listed(crowded, list(combinations(range(8), 8 - max_bits)))
     lists = (
-        entries.groupBy("places", "shared")
+        met.where("NOT crowded").select(F.lit(False).alias("split"), "places", "shared", "fingerprint")
+        .unionByName(finer.withColumn("split", F.lit(True)))
+        .groupBy("split", "places", "shared")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
         .select("members")
@@ -130,7 +155,7 @@ def near_duplicate_groups(
     a null ``component_id``. Repeated rows come back repeated. An empty table gives an empty result.
     """
     if not 1 <= max_bits <= 3:
-        raise ValueError("max_bits must be 1, 2 or 3: the index keeps at least five positional bytes")
+        raise ValueError("max_bits must be 1, 2 or 3: close fingerprints then share more bytes than the index lists")
     prints = saved(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
     parts = connected_components(fingerprint_links(nodes.select("fingerprint"), max_bits))

@@ -3,22 +3,27 @@
 The first filter of the cascade encodes the listed hosts. Hosts of the corpus that it takes
 for listed by mistake go into a second filter, listed hosts that the second one claims go into a
 third, and so on until no mistake is left. For every host of the corpus the answer is then
-exact, and it comes from a few constant bit arrays instead of a join.
+exact, and it comes from a few constant bit arrays instead of a join. A list too long for one
+cascade gets several, each for its own share of the hosts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil, log, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondflow.llm.files import saved
 from bondflow.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Most bits that one filter may have; a longer list is joined instead.
+#: Most bits that one filter should have; hosts are divided among cascades to keep to it.
 MOST_BITS = 1 << 26
+#: Characters that decorate junk text and are rare in pages otherwise.
+JUNK = "#*$%|"
 
 
 @dataclass(frozen=True)
@@ -56,11 +61,10 @@ class BloomFilter:
         """Whether the filter claims the key."""
         # One string constant that Catalyst folds into an array once, however long the filter is.
         words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
-        claimed = F.lit(True)
-        for at in _places(key, self.level, self.hashes, 64 * len(self.words)):
-            word = F.get(words, F.shiftright(at, 6).cast("int"))
-            claimed = claimed & (F.getbit(word, at.bitwiseAND(F.lit(63)).cast("int")) == 1)
-        return claimed
+        places = F.array(*_places(key, self.level, self.hashes, 64 * len(self.words)))
+        return F.forall(
+            places, lambda at: F.getbit(F.get(words, F.shiftright(at, 6).cast("int")), at.bitwiseAND(F.lit(63)).cast("int")) == 1
+        )
 
 
 def build_filter(keys: DataFrame, count: int, level: int, error: float) -> BloomFilter:
@@ -76,21 +80,21 @@ def build_filter(keys: DataFrame, count: int, level: int, error: float) -> Bloom
     return BloomFilter(level, hashes, held)
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter] | None:
-    """Filters that tell listed keys from all others of ``universe``; both have a column ``key``.
+def _error(n_listed: int, n_others: int) -> float:
+    """Share of the other keys that the first filter may claim by mistake, so that about as many keys go on as it holds."""
+    return min(0.5, max(1e-6, n_listed / max(1, n_others) / 2**0.5))
 
-    Keys are made distinct and nulls left out. An empty list gives no filters, and None says
-    that the list is too long for ``MOST_BITS``.
+
+def build_cascade(listed: DataFrame, others: DataFrame) -> list[BloomFilter]:
+    """Filters that tell the keys of ``listed`` from those of ``others``.
+
+    Both have a column ``key`` of distinct values, none null and none in both. An empty list gives
+    no filters.
     """
-    wanted = cut_lineage(listed.where("key IS NOT NULL").select("key").distinct())
-    others = cut_lineage(universe.where("key IS NOT NULL").select("key").distinct().join(wanted, "key", "left_anti"))
-    n_wanted, n_others = wanted.count(), others.count()
     levels: list[BloomFilter] = []
-    inside, outside, count = wanted, others, n_wanted
-    error = min(0.5, max(1e-6, n_wanted / max(1, n_others) / 2**0.5))
+    inside, outside, count = listed, others, listed.count()
+    error = _error(count, others.count()) if count else 0.5
     while count:
-        if count * -log2(error) / log(2) > MOST_BITS:
-            return None
         levels.append(build_filter(inside, count, len(levels), error))
         # What the new filter claims by mistake is what the next one encodes.
         inside, outside = cut_lineage(outside.where(levels[-1].holds(F.col("key")))), inside
@@ -98,6 +102,30 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter] |
     return levels
 
 
+def build_cascades(listed: DataFrame, universe: DataFrame, most_bits: int = MOST_BITS) -> Iterator[tuple[Callable[[Column], Column], list[BloomFilter]]]:
+    """Cascades over all keys of ``universe``, each with the condition that names its keys.
+
+    Every key falls to exactly one cascade. There are as many as keep first filters at about
+    ``most_bits`` bits. They come one at a time, so that only one has to be held. ``listed`` and
+    ``universe`` have a column ``key``, repeats and nulls allowed; listed keys outside the
+    universe are left out.
+    """
+    marked = universe.select("key", F.lit(False).alias("listed")).unionByName(listed.select("key", F.lit(True).alias("listed")))
+    keys = marked.where("key IS NOT NULL").groupBy("key").agg(F.max("listed").alias("listed"), F.min("listed").alias("foreign"))
+    keys = cut_lineage(keys.where("NOT foreign").select("key", "listed"))
+    count = {r.listed: r["count"] for r in keys.groupBy("listed").count().collect()}
+    n_listed = count.get(True, 0)
+    bits = -log2(_error(n_listed, count.get(False, 0))) / log(2) if n_listed else 0
+    parts = max(1, ceil(n_listed * bits / most_bits))
+    for part in range(parts):
+
+        def falls_here(key: Column, part: int = part) -> Column:
+            return F.pmod(F.xxhash64(key, F.lit("part")), F.lit(parts)) == part
+
+        here = keys.where(falls_here(F.col("key"))) if parts > 1 else keys
+        yield falls_here, build_cascade(here.where("listed").select("key"), here.where("NOT listed").select("key"))
+
+
 def is_listed(key: Column, levels: list[BloomFilter]) -> Column:
     """Exact membership of a key of the universe: the first filter that denies it decides."""
     answer = F.lit(len(levels) % 2 == 1)
@@ -106,32 +134,39 @@ def is_listed(key: Column, levels: list[BloomFilter]) -> Column:
     return answer
 
 
-def hosts_with_terms(pages: DataFrame, terms: list[str], url_col: str = "url") -> DataFrame:
-    """Column ``key``: the corpus's hosts of which a part between dots and hyphens is one of ``terms``."""
-    hosts = pages.select(url_host(F.col(url_col)).alias("key")).distinct()
-    return hosts.where(F.arrays_overlap(F.split("key", "[.-]"), F.array(*map(F.lit, terms))))
+def hosts_of_junk(pages: DataFrame, least_share: float = 0.015, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Column ``key``: hosts of whose pages, taken together, junk characters make up at least ``least_share``."""
+    html = F.coalesce(html_col, F.lit(""))
+    sizes = pages.select(
+        url_host(F.col(url_col)).alias("key"), F.length(html).alias("all"), F.length(F.translate(html, JUNK, "")).alias("plain")
+    )
+    sums = sizes.where("key <> ''").groupBy("key").agg(F.sum("all").alias("all"), F.sum("plain").alias("plain"))
+    return sums.where((F.col("all") > 0) & (F.col("all") - F.col("plain") >= least_share * F.col("all"))).select("key")
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[UrlRule], listed: DataFrame, id_col: str = "page_id", url_col: str = "url"
+    pages: DataFrame, rules: list[UrlRule], listed: DataFrame, id_col: str = "page_id", url_col: str = "url", most_bits: int = MOST_BITS
 ) -> DataFrame:
     """Whether to allow or block each page's URL.
 
     Returns (page_id, host, path, rule, verdict), one row per input row. The longest rule that
     fits decides. Where none fits, ``rule`` is null and the page is blocked if its host is in
     ``listed`` (column ``key``), else allowed. Null URLs and those without ``://`` have an empty
-    host and path, which no rule fits and no list should name.
+    host and path, which no rule fits and no list should name. ``most_bits`` only sets how many
+    cascades share the work.
     """
     read = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     chosen, verdict = F.when(F.lit(False), F.lit("")), F.when(F.lit(False), F.lit(""))
     for r in sorted(rules, key=lambda r: (-len(r.host + r.path), r.host, r.path)):
         fits = ((F.col("host") == r.host) | F.col("host").endswith(f".{r.host}")) & F.col("path").startswith(r.path)
         chosen, verdict = chosen.when(fits, F.lit(r.host + r.path)), verdict.when(fits, F.lit(r.verdict))
-    levels = build_cascade(listed, read.select(F.col("host").alias("key")))
-    if levels is None:
-        marked = read.join(listed.select(F.col("key").alias("host"), F.lit(True).alias("hit")).distinct(), "host", "left")
-        blocked = F.coalesce("hit", F.lit(False))
-    else:
-        marked, blocked = read, is_listed(F.col("host"), levels)
-    by_list = F.when(blocked, F.lit("block")).otherwise(F.lit("allow"))
-    return marked.select("page_id", "host", "path", chosen.alias("rule"), F.coalesce(verdict, by_list).alias("verdict"))
+    judged = None
+    for falls_here, levels in build_cascades(listed, read.select(F.col("host").alias("key")), most_bits):
+        by_list = F.when(is_listed(F.col("host"), levels), F.lit("block")).otherwise(F.lit("allow"))
+        rows = read.where(falls_here(F.col("host"))).select(
+            "page_id", "host", "path", chosen.alias("rule"), F.coalesce(verdict, by_list).alias("verdict")
+        )
+        # Written at once, so that a long list's filters needn't all be in one plan.
+        rows = saved(rows, "judged-urls")
+        judged = rows if judged is None else judged.unionByName(rows)
+    return judged

@@ -1,11 +1,13 @@
 import random
+from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 from tests.llm.rows import ODD, documents
 
 from bondflow.llm.components import connected_components
-from bondflow.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups
+from bondflow.llm.simhash import byte_choices, fingerprint, fingerprint_links, near_duplicate_groups
 
 
 def plain_fingerprint(text):
@@ -53,7 +55,14 @@ def test_groups_match_all_pairs(spark):
     assert [r.component_id for r in rows if r.doc_id is None] == [None]
 
 
-def test_links_connect_exactly_the_near_fingerprints(spark):
+@pytest.mark.parametrize("max_bits", [1, 2, 3])
+def test_changed_bytes_always_leave_one_choice_alone(max_bits):
+    choices = byte_choices(max_bits)
+    assert all(any(not set(c) & set(changed) for c in choices) for changed in combinations(range(8), max_bits))
+
+
+@pytest.mark.parametrize("most_listed", [4096, 2])
+def test_links_connect_exactly_the_near_fingerprints(spark, most_listed):
     rng = random.Random(6)
     prints = {rng.getrandbits(64) for _ in range(30)}
     for p in list(prints):  # chains of one to three flipped bits, also across bytes
@@ -61,7 +70,7 @@ def test_links_connect_exactly_the_near_fingerprints(spark):
             p ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 3)))
             prints.add(p)
     signed = {p - (1 << 64) if p >> 63 else p for p in prints}
-    links = fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fingerprint bigint"))
+    links = fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fingerprint bigint"), most_listed=most_listed)
     found = {r.node: r.component for r in connected_components(links).collect()}
     near = lowest_reachable(list(signed), lambda a, b: np.bitwise_count(np.int64(a) ^ np.int64(b)) <= 2 if (a < 0) == (b < 0) else ((a ^ b) & (1 << 64) - 1).bit_count() <= 2)
     assert {p: found.get(p, p) for p in signed} == near

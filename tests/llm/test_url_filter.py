@@ -1,19 +1,33 @@
+import pytest
 from pyspark.sql import functions as F
 
-from bondflow.llm.url_filter import UrlRule, build_cascade, is_listed, judge_urls
+from bondflow.llm.url_filter import UrlRule, build_cascades, hosts_of_junk, is_listed, judge_urls
 
 
 def keys(spark, values):
     return spark.createDataFrame([(v,) for v in values], "key string")
 
 
-def test_cascade_is_exact_over_its_universe(spark):
+@pytest.mark.parametrize(("most_bits", "parts"), [(1 << 26, 1), (1000, 3)])
+def test_cascades_are_exact_over_their_universe(spark, most_bits, parts):
     universe = [f"host{i}.example.com" for i in range(5000)]
-    listed = universe[::7] + ["elsewhere.example.com", None]
-    levels = build_cascade(keys(spark, listed), keys(spark, universe))
-    assert len(levels) > 1
-    found = keys(spark, universe).where(is_listed(F.col("key"), levels)).collect()
-    assert sorted(r.key for r in found) == sorted(universe[::7])
+    listed = universe[::7] + ["elsewhere.example.com", None, universe[0]]
+    found, cascades = [], 0
+    for falls_here, levels in build_cascades(keys(spark, listed), keys(spark, universe + [None, universe[1]]), most_bits):
+        key = F.col("key")
+        found += [r.key for r in keys(spark, universe).where(falls_here(key) & is_listed(key, levels)).collect()]
+        assert len(levels) > 1
+        cascades += 1
+    assert sorted(found) == sorted(universe[::7])
+    assert cascades >= parts
+
+
+def test_hosts_of_junk(spark):
+    rows = [  # made-up pages: junk, junk beside long clean text, clean, and rows without text or host
+        ("http://junk.net/1", "buy*** now$$$"), ("http://junk.net/2", None), ("http://mixed.net/1", "a***"), ("http://mixed.net/2", "word " * 400),
+        ("http://clean.net/", "plain words"), ("http://empty.net/", ""), (None, "***"),
+    ]
+    assert [r.key for r in hosts_of_junk(spark.createDataFrame(rows, "url string, html string")).collect()] == ["junk.net"]
 
 
 def test_longest_rule_then_list(spark):
@@ -23,8 +37,8 @@ def test_longest_rule_then_list(spark):
     ]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id bigint, url string, verdict string")
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/en/1")]
-    found = [tuple(r) for r in judge_urls(pages, rules, keys(spark, ["bad-bets.example.net", "x.org"])).collect()]
-    assert found == [
+    found = judge_urls(pages, rules, keys(spark, ["bad-bets.example.net", "x.org"])).collect()
+    assert sorted(map(tuple, found)) == [
         (1, "news.example.org", "/en/12", "example.org/en/1", "block"), (2, "a.example.org", "/fr/", "org/", "allow"),
         (3, "bad-bets.example.net", "/", None, "block"), (4, "", "", None, "allow"), (5, "", "", None, "allow"),
         (6, "ok.example.net", "", None, "allow"), (7, "x.org", "", None, "block"), (7, "x.org", "", None, "block"), (8, "notexample.org", "/en/1", "org/", "allow"),
