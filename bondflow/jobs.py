@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondflow.operators import (
-    amount_errors, amounts, audit, companies, deals, directory_links, filings, misspellings, pages, publish, reports, table_changes, terms,
-    underwriters, validate,
+    amount_errors, amounts, audit, companies, deals, directory_links, filings, influence, misspellings, pages, publish, reports,
+    table_changes, terms, underwriters, validate,
 )
 from bondflow.operators import issues as iss
 from bondflow.plans import build as build_plan
@@ -594,6 +594,11 @@ def league_table_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.with_changes(reports.ranked_league(spark.read.parquet(f"{out}/updated")), reports.ranked_league(saved))
 
 
+def bank_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Banks ranked by whom they underwrite with: PageRank over shared tranches of posted deals."""
+    return influence.bank_influence(deal_docs.stored_deals(Tables(spark, tables_dir).deal_docs))
+
+
 def outstanding_debt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each issuer's live debt after every issue and repayment."""
     return reports.outstanding_debt(terms.with_maturity(iss.first_rows(Tables(spark, tables_dir).issues)))
