@@ -18,6 +18,7 @@ from bondflow.operators import issues as iss
 from bondflow.plans import build as build_plan
 from bondflow.plans import enrich, ingest, late, resolve
 from bondflow.plans import publish as publish_plan
+from bondflow.plans import requests as request_plan
 from bondflow.session import cut_lineage, run_dir
 from bondflow.sources import deal_docs, issue_table
 from bondflow.sources.html import spread
@@ -445,6 +446,15 @@ def build_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Takes every request from its page to a published deal in one run; returns what became of each."""
+    t = Tables(spark, tables_dir)
+    return request_plan.publish_requests(
+        spark, t.requests, t.issue_pages, t.filings, t.issues, t.companies, t.aliases, t.codes, t.post_log, t.deal_docs,
+        run_dir(spark, "requests"),
+    )
+
+
 def write_deal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes one JSON document per deal under the shared folder and describes them as read back."""
     t = Tables(spark, tables_dir)
