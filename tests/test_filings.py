@@ -39,3 +39,11 @@ def test_many_deals_are_matched_without_broadcasting_them(spark, monkeypatch):
     found = filings.match_filings(many_leads(spark), fl, table(spark, "aliases", []))
     assert "SortMergeJoin [search_name" in plan_text(found)
     assert sorted((r.lead_isin, r.filing_id) for r in found.collect()) == [(f"D{d}", i) for d in range(6) for i in range(3)]
+
+
+def test_candidates_are_narrowed_down_before_they_are_sorted(spark):
+    texts = {1: (2, "101-1"), 2: (1, "x"), 3: (1, "77-1 1-1"), 4: (1, "101-1"), 5: (1, None), 6: (3, "5-1")}
+    fl = table(spark, "filings", [prospectus(i, *of) for i, of in texts.items()])
+    picked = filings.pick_prospectus(filings.match_filings(many_leads(spark), fl, table(spark, "aliases", []), with_texts=True))
+    assert "HashAggregate(keys=[lead_isin" in plan_text(picked)
+    assert {r.lead_isin: (r.filing_id, r.matched_key) for r in picked.collect()} == {"D1": (3, "suffix"), "D5": (6, "suffix")}
