@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
+from bondflow import jobs
 from bondflow.operators import filings
 from bondflow.operators.common import sized_broadcast
 from tests.helpers import table
@@ -47,3 +48,11 @@ def test_candidates_are_narrowed_down_before_they_are_sorted(spark):
     picked = filings.pick_prospectus(filings.match_filings(many_leads(spark), fl, table(spark, "aliases", []), with_texts=True))
     assert "HashAggregate(keys=[lead_isin" in plan_text(picked)
     assert {r.lead_isin: (r.filing_id, r.matched_key) for r in picked.collect()} == {"D1": (3, "suffix"), "D5": (6, "suffix")}
+
+
+def test_coverage_does_not_store_the_pairs_of_deals_and_filings(spark, data_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "cut_lineage", lambda df: stored.append(df.columns) or df)
+    found = jobs.filing_match_coverage(spark, str(data_dir / "sf0.001"))
+    assert stored and not any("filed_date" in columns for columns in stored)
+    assert found.agg({"n_candidates": "sum"}).first()[0] > 0
