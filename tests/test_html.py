@@ -8,7 +8,10 @@ from __future__ import annotations
 import html as htmllib
 import random
 
+import pyarrow as pa
+
 from bondflow.operators import pages, underwriters
+from bondflow.sources import html
 from bondflow.sources.html import page_tables, underwriter_tables
 from tests.helpers import table
 
@@ -115,3 +118,10 @@ def test_anchor_fallbacks_and_distinct_tables():
     assert underwriter_tables("<div>no tables</div>") == []
     ((_, _, empty),) = underwriter_tables("<table><tr><th>인수인</th></tr></table>")
     assert empty == []
+
+
+def test_few_pages_are_held_at_once():
+    batch = pa.RecordBatch.from_pydict({"k": list(range(250)), "_html": ["<table><tr><td>x</td></tr></table>"] * 250})
+    found = list(html._rows_per_record([batch], ["k"], html._page_record, [("tables", pa.list_(html.PAGE_TABLE))]))
+    assert max(b.num_rows for b in found) <= html.PAGES_AT_ONCE
+    assert [k for b in found for k in b["k"].to_pylist()] == list(range(250))
