@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bondflow.functions import columns as C
+from bondflow.operators.pages import english_fields
 
 CASES = {
     "series": (C.series, [("가나캐피탈 123-1(사)", "123-1"), ("가나캐피탈123-1", ""), ("가나 제5회", ""),
@@ -58,3 +59,10 @@ def test_deal_number_is_stable_positive_and_distinct(spark):
     assert len(set(nums)) == len(nums)
     again = [r[0] for r in df.select(C.deal_number("isin")).collect()]
     assert nums == again
+
+
+def test_english_names_are_looked_up_once(spark):
+    rows = [([("발행기관명", "a"), ("x", "1"), ("issuer_name", "b"), ("x", "2")],)]
+    named = spark.createDataFrame(rows, "pairs array<struct<label:string,value:string>>").select(english_fields().alias("f"))
+    assert named._jdf.queryExecution().analyzed().toString().count("try_element_at(") == 1
+    assert named.first().f == {"issuer_name": "b", "x": "2"}
