@@ -93,3 +93,19 @@ def test_years_are_merged_from_monthly_summaries(spark):
         for name, q in reports.QUANTILES.items():
             assert sum(x < r[name] for x in held) <= (q + 0.01) * len(held)
             assert sum(x <= r[name] for x in held) >= (q - 0.01) * len(held)
+
+
+def test_overdue_requests_do_not_depend_on_the_time_zone(spark, tmp_path):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        spark.sql("SELECT 'late' AS isin, timestamp_seconds(1700000000) AS requested_at").write.parquet(f"{tmp_path}/requests")
+        spark.sql("SELECT 'other' AS isin, timestamp_seconds(1700000000 + 14 * 86400) AS fetched_at").write.parquet(f"{tmp_path}/pages")
+        events = overdue.request_events(
+            spark.readStream.schema("isin string, requested_at timestamp").parquet(f"{tmp_path}/requests"),
+            spark.readStream.schema("isin string, fetched_at timestamp").parquet(f"{tmp_path}/pages"),
+        )
+        overdue.start(events, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+        found = spark.read.schema(overdue.OVERDUE).parquet(f"{tmp_path}/table")
+        assert found.selectExpr("isin", "unix_seconds(requested_at)", "unix_seconds(due_at)").collect() == [("late", 1700000000, 1700000000 + 14 * 86400)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
