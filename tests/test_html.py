@@ -125,3 +125,11 @@ def test_few_pages_are_held_at_once():
     found = list(html._rows_per_record([batch], ["k"], html._page_record, [("tables", pa.list_(html.PAGE_TABLE))]))
     assert max(b.num_rows for b in found) <= html.PAGES_AT_ONCE
     assert [k for b in found for k in b["k"].to_pylist()] == list(range(250))
+
+
+def test_few_filings_are_held_at_once():
+    text = "<table><tr><th>인수인</th></tr><tr><td>x</td></tr></table>"
+    batch = pa.RecordBatch.from_pydict({"filing_id": list(range(250)), "_html": [text] * 250})
+    out = [("table_no", pa.int32()), ("has_role_header", pa.bool_()), ("rows", pa.list_(html.TABLE_ROW))]
+    found = list(html._rows_per_record([batch], ["filing_id"], html._filing_records, out))
+    assert max(b.num_rows for b in found) <= html.PAGES_AT_ONCE and sum(b.num_rows for b in found) == 250
