@@ -23,7 +23,8 @@ from bondflow.sources.tables import SCHEMAS
 
 def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame,
           post_log: DataFrame | None = None, isins: DataFrame | None = None,
-          rejects_path: str | None = None, published_deals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+          rejects_path: str | None = None, published_deals: DataFrame | None = None,
+          ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Returns (documents, exclusions).
 
     Documents: one row per deal to build (lead_isin, isins, document, parse_notes, body).
@@ -31,7 +32,8 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
     ``post_log`` (any table with an ``isin`` column: a post log or an earlier parse log),
     deals whose ISINs are all logged are skipped; with ``isins``, only deals containing
     one of them are built. Deals with an ISIN in ``published_deals`` (all tranches of deals with a
-    published one) are left out: their late tranches join the stored document instead.
+    published one) are left out: their late tranches join the stored document instead. ``ids`` are
+    the resolved names of ``issues``, for callers that have them.
     """
     checked = validate.with_reason(issues)
     if rejects_path is not None:
@@ -47,7 +49,8 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
         todo = todo.join(published_deals.select("isin"), "isin", "left_anti")
     flags = terms.exclude_warrant_deals(todo)
     kept = todo.join(flags.where(~F.col("excluded")).select("isin"), "isin", "left_semi")
-    ids = cut_lineage(companies.resolve_names(issues, companies_df, aliases))
+    if ids is None:
+        ids = cut_lineage(companies.resolve_names(issues, companies_df, aliases))
     built = deals.build_deals(kept, ids, codes).withColumn("body", document_json(F.col("document")))
     return built, flags
 
@@ -98,7 +101,8 @@ def _saved(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def build_and_publish(spark: SparkSession, issues: DataFrame, companies_df: DataFrame, aliases: DataFrame,
                       codes: DataFrame, post_log: DataFrame | None, store_dir: str,
-                      isins: DataFrame | None = None, published_docs: DataFrame | None = None) -> DataFrame:
+                      isins: DataFrame | None = None, published_docs: DataFrame | None = None,
+                      tranches: DataFrame | None = None) -> DataFrame:
     """Builds the deals the post log does not cover, publishes them and returns this run's
     post-log rows, which are also saved under ``store_dir``.
 
@@ -108,7 +112,8 @@ def build_and_publish(spark: SparkSession, issues: DataFrame, companies_df: Data
 
     A rejected deal is logged with number 0 and its document kept under ``failed/``. Later runs
     build it again, and send it once it differs from what was sent last, as after its issuer has
-    been added to the directory.
+    been added to the directory. ``tranches`` are the numbered tranches of ``issues``, for callers
+    that have them.
     """
     log_path, updates_path, failed_path = (f"{store_dir}/{name}" for name in ("post_log", "updates", "failed"))
     documents = SCHEMAS["deal_docs"]
@@ -123,12 +128,14 @@ def build_and_publish(spark: SparkSession, issues: DataFrame, companies_df: Data
         docs = docs.unionByName(published_docs.select("file_name", "body", "written_at"))
     docs = cut_lineage(last_by(docs, ["file_name"], ["written_at", "body"]))
     # Deals are looked up in the whole table, as an unusable row can be the published one.
-    every = cut_lineage(iss.number_tranches(issues))
-    stored = every.join(late.published_tranches(docs).select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
+    every = cut_lineage(iss.number_tranches(issues)) if tranches is None else tranches
+    held = cut_lineage(late.published_tranches(docs))
+    stored = every.join(held.select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
     published = every.join(stored, "lead_isin", "left_semi")
 
-    changes = cut_lineage(late.update_late_deals(issues, companies_df, aliases, codes, docs, isins, every))
-    built, flags = build(issues, companies_df, aliases, codes, done, isins, published_deals=published)
+    ids = cut_lineage(companies.resolve_names(issues, companies_df, aliases))
+    changes = cut_lineage(late.update_late_deals(issues, companies_df, aliases, codes, docs, isins, every, held, ids))
+    built, flags = build(issues, companies_df, aliases, codes, done, isins, published_deals=published, ids=ids)
     failed_before = last_by(_saved(spark, failed_path, documents), ["file_name"], ["written_at", "body"])
     pending = cut_lineage(as_deal_docs(built).join(failed_before.select("file_name", "body"), ["file_name", "body"], "left_anti"))
     numbers = with_document(docs).where(F.col("posted") & F.col("deal_number").isNotNull()).select("deal_number", "lead_isin")

@@ -34,17 +34,20 @@ def deals_in_store(tranches: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def update_late_deals(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame, docs: DataFrame,
-                      isins: DataFrame | None = None, tranches: DataFrame | None = None) -> DataFrame:
+                      isins: DataFrame | None = None, tranches: DataFrame | None = None,
+                      published: DataFrame | None = None, ids: DataFrame | None = None) -> DataFrame:
     """Posted documents that gain tranches: (file_name, deal_number, late_isins, tranche_isins, body).
 
     Late are valid issue rows of a deal in the store whose ISIN no document publishes; with
     ``isins``, only in deals that contain one of them. All tranches are ordered by series as
     text, then ISIN; stored ones without an issue row come last, in stored order. ``tranches`` are
-    the numbered tranches of ``issues``, for callers that have them.
+    the numbered tranches of ``issues``, ``published`` the ``published_tranches`` of ``docs`` and ``ids`` the
+    resolved names of ``issues``, for callers that have them.
     """
     if tranches is None:
         tranches = cut_lineage(iss.number_tranches(issues))
-    published = cut_lineage(published_tranches(docs))
+    if published is None:
+        published = cut_lineage(published_tranches(docs))
     stored = deals_in_store(tranches, published)
     if isins is not None:
         chosen = tranches.join(isins.select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
@@ -55,7 +58,8 @@ def update_late_deals(issues: DataFrame, companies_df: DataFrame, aliases: DataF
         .join(unusable, "isin", "left_anti").join(stored, "lead_isin").select("isin", "file_name")
     )
     rows = cut_lineage(deals.tranche_rows(tranches.join(late.select("isin"), "isin", "left_semi"), codes))
-    ids = companies.resolve_names(issues, companies_df, aliases)
+    if ids is None:
+        ids = companies.resolve_names(issues, companies_df, aliases)
     members = deals.syndicates(deals.member_rows(rows), ids, rows.select("isin"))
     built = deals.with_tranche_record(rows, members).select("isin", "tranche").join(late, "isin")
     changed = late.select("file_name").distinct()

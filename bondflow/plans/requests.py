@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bondflow.operators import issues as iss
 from bondflow.operators import terms, validate
 from bondflow.operators.pages import read_requests
-from bondflow.plans import build, enrich, late
+from bondflow.plans import build, enrich
 from bondflow.plans.ingest import ingest, issue_table
 from bondflow.plans.publish import read_store
 from bondflow.session import cut_lineage, path_exists
@@ -34,21 +34,26 @@ def rows_to_build(issues: DataFrame, filings: DataFrame, aliases: DataFrame) ->
     return cut_lineage(rows.join(found, "isin", "left").select("pos", *ISSUE_PAGE_FIELDS, *lists))
 
 
-def published_isins(docs: DataFrame, post_log: DataFrame) -> DataFrame:
-    """Distinct ISINs that a posted document holds or that the post log has with a number above 0. A
-    document holds its lead and the first ISIN of each tranche; an unreadable one holds its lead only."""
+def posted_documents(docs: DataFrame) -> DataFrame:
+    """(file_name, deal_number, lead_isin, firsts) of posted documents; ``firsts`` has the first ISIN of
+    each tranche, none if the document is unreadable."""
     firsts = F.transform(F.coalesce("doc.Tranches", F.array()), lambda t: F.get(t["ISINs"], 0))
-    held = with_document(docs).where("posted AND deal_number IS NOT NULL")
-    held = held.select(F.explode(F.concat(F.array("lead_isin"), firsts)).alias("isin"))
+    return with_document(docs).where("posted AND deal_number IS NOT NULL").select("file_name", "deal_number", "lead_isin", firsts.alias("firsts"))
+
+
+def published_isins(posted: DataFrame, post_log: DataFrame) -> DataFrame:
+    """Distinct ISINs that one of the ``posted_documents`` holds or that the post log has with a number above 0. A
+    document holds its lead and the first ISIN of each tranche; an unreadable one holds its lead only."""
+    held = posted.select(F.explode(F.concat(F.array("lead_isin"), "firsts")).alias("isin"))
     return held.unionByName(post_log.where("deal_number > 0").select("isin")).where("isin IS NOT NULL").distinct()
 
 
-def outcomes_before_sending(requests: DataFrame, issues: DataFrame, published: DataFrame) -> DataFrame:
+def outcomes_before_sending(requests: DataFrame, issues: DataFrame, tranches: DataFrame, published: DataFrame) -> DataFrame:
     """(isin, outcome, post_note) per requested ISIN; ``outcome`` is null for those whose deal is to be sent.
 
-    The first that applies counts: no page, published before, excluded, rejected, late.
+    ``tranches`` are the numbered tranches of ``issues``. The first that applies counts: no page,
+    published before, excluded, rejected, late.
     """
-    tranches = cut_lineage(iss.number_tranches(issues))
     excluded = terms.exclude_warrant_deals(tranches).where("excluded").select("isin", F.lit(True).alias("excluded"))
     begun = tranches.join(published, "isin", "left_semi").select("lead_isin").distinct()
     followers = tranches.join(begun, "lead_isin", "left_semi").select("isin", F.lit(True).alias("late"))
@@ -85,14 +90,16 @@ def publish_requests(spark: SparkSession, requests: DataFrame, pages: DataFrame,
         logged = logged.unionByName(spark.read.schema(build.POST_LOG_SCHEMA).parquet(log_path).select("isin", "deal_number"))
     if path_exists(spark, updates_path):
         held = held.unionByName(spark.read.schema(SCHEMAS["deal_docs"]).parquet(updates_path))
-    known = cut_lineage(outcomes_before_sending(requests, issues, cut_lineage(published_isins(held, logged))))
+    posted_before = cut_lineage(posted_documents(held))
+    tranches = cut_lineage(iss.number_tranches(issues))
+    known = cut_lineage(outcomes_before_sending(requests, issues, tranches, cut_lineage(published_isins(posted_before, logged))))
 
     # Late tranches join their document where it can be read; without one there is nothing to send.
-    readable = late.deals_in_store(iss.number_tranches(issues), late.published_tranches(held)).select("lead_isin")
-    joining = iss.number_tranches(issues).join(readable, "lead_isin", "left_semi").select("isin")
+    readable = tranches.join(posted_before.select(F.explode("firsts").alias("isin")), "isin", "left_semi").select("lead_isin").distinct()
+    joining = tranches.join(readable, "lead_isin", "left_semi").select("isin")
     joining = known.where("outcome = 'late'").join(joining, "isin", "left_semi").select("isin")
     sent = cut_lineage(known.where("outcome IS NULL").select("isin").unionByName(joining))
-    build.build_and_publish(spark, issues, companies, aliases, codes, None, store, isins=sent, published_docs=docs)
+    build.build_and_publish(spark, issues, companies, aliases, codes, None, store, isins=sent, published_docs=docs, tranches=tranches)
 
     log = spark.read.schema(build.POST_LOG_SCHEMA).parquet(log_path)
     # Of a deal that failed more than once, or was posted later, the best outcome counts.

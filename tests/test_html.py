@@ -133,3 +133,36 @@ def test_few_filings_are_held_at_once():
     out = [("table_no", pa.int32()), ("has_role_header", pa.bool_()), ("rows", pa.list_(html.TABLE_ROW))]
     found = list(html._rows_per_record([batch], ["filing_id"], html._filing_records, out))
     assert max(b.num_rows for b in found) <= html.PAGES_AT_ONCE and sum(b.num_rows for b in found) == 250
+
+
+def test_plain_pages_skip_the_slow_parser(monkeypatch):
+    pages_ = [render_field_table([("발행금액", "a & b <x>"), ("옵션", "")], random.Random(n)) for n in range(4)]
+    text = "<!DOCTYPE html><html><head><title>가</title></head><body><!-- 나 --><br/>" + "<p>다".join(pages_) + "</body></html>"
+    root = html._Builder(text)
+    root.feed(text)
+    root.close()
+    expected = [(n.tag, n.start, n.end, n.attrs, n.text()) for n in root.tree.root.iter()]
+
+    def unused(text):
+        raise AssertionError("html.parser is not needed here")
+
+    monkeypatch.setattr(html, "_Builder", unused)
+    assert [(n.tag, n.start, n.end, n.attrs, n.text()) for n in html.parse(text).iter()] == expected
+
+
+def test_both_parsers_find_the_same():
+    rng = random.Random(5)
+    parts = [
+        "<table summary=\"a\" class=\"b\">", "</table>", "<tbody>", "</tbody>", "<tr>", "</tr>", "<th scope=\"row\">", "</th>", "<td>", "</td>", "<p>",
+        "</p>", "<br/>", "인수인", "구분", "x &amp; y", "&nbsp", "&", "<!-- c -->", "<title>t</title>", "<div id=\"x\"/>", "\n",
+    ]
+    odd = ["a<b", "<TD>", "</td >", "<td a='b'>", "<td a=\"x>y\">", "<script>a<td></script>", "<!-->", "<title>", "</>", "<td a=\"&lt;\">"]
+    for n in range(3000):
+        text = "".join(rng.choice(parts + odd * (n % 2)) for _ in range(rng.randint(1, 20)))
+        slow = html._Builder(text)
+        slow.feed(text)
+        slow.close()
+        for node in slow.tree.stack[1:]:
+            node.end = len(text)
+        expected = [(x.tag, x.start, x.end, x.attrs, x.text()) for x in slow.tree.root.iter()]
+        assert [(x.tag, x.start, x.end, x.attrs, x.text()) for x in html.parse(text).iter()] == expected, text

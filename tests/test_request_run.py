@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from bondflow.operators import issues as iss
 from bondflow.plans.requests import publish_requests
 from tests.helpers import issue, table
 
@@ -20,7 +21,10 @@ def page(isin: str) -> dict:
     return {"isin": isin, "code_grant_date": AT.date(), "fetched_at": AT, "html": f'<table summary="a" class="b">{cells}</table>'}
 
 
-def test_every_outcome_and_a_second_run(spark, tmp_path):
+def test_every_outcome_and_a_second_run(spark, tmp_path, monkeypatch):
+    numbered = []
+    number = iss.number_tranches
+    monkeypatch.setattr(iss, "number_tranches", lambda *a, **k: numbered.append(a) or number(*a, **k))
     requests = ["NEW", "POSTED", "LOGGED", "LATE", "CUT2", "WARRANT", "BAD", "UNKNOWN", "NOWHERE", "NEW", None]
     issues = [
         issue(1, "POSTED", "가나 1-1"), issue(2, "LATE", "가나 1-2"), issue(3, "LOGGED", "가나 2-1"), issue(4, "WARRANT", "가나 3-1", special_bond_type="일반채권 -분리형BW"),
@@ -39,6 +43,8 @@ def test_every_outcome_and_a_second_run(spark, tmp_path):
     }
     given = [table(spark, name, rows) for name, rows in tables.items()]
     first = {r.isin: (r.outcome, r.post_note) for r in publish_requests(spark, *given, str(tmp_path)).collect()}
+    # Once by the names that filings use, once for all rows and once for the valid ones.
+    assert len(numbered) == 3
     note = first["UNKNOWN"][1]
     assert note
     settled = {
