@@ -13,6 +13,7 @@ from bondflow.functions.columns import iso_midnight
 from bondflow.operators import companies, deals, validate
 from bondflow.operators import issues as iss
 from bondflow.operators.audit import with_tranches
+from bondflow.operators.common import sized_broadcast
 from bondflow.operators.document_diff import deal_texts, differing_fields, tranche_texts
 from bondflow.session import cut_lineage
 from bondflow.sources.deal_docs import document_json, stored_deals
@@ -41,28 +42,32 @@ def update_late_deals(issues: DataFrame, companies_df: DataFrame, aliases: DataF
     Late are valid issue rows of a deal in the store whose ISIN no document publishes; with
     ``isins``, only in deals that contain one of them. All tranches are ordered by series as
     text, then ISIN; stored ones without an issue row come last, in stored order. ``tranches`` are
-    the numbered tranches of ``issues``, ``published`` the ``published_tranches`` of ``docs`` and ``ids`` the
+    the numbered tranches of ``issues`` (isin, lead_isin, tranche_no), ``published`` the ``published_tranches`` of ``docs`` and ``ids`` the
     resolved names of ``issues``, for callers that have them.
     """
     if tranches is None:
-        tranches = cut_lineage(iss.number_tranches(issues))
+        tranches = cut_lineage(iss.number_tranches(issues).select("isin", "lead_isin", "tranche_no"))
     if published is None:
         published = cut_lineage(published_tranches(docs))
     stored = deals_in_store(tranches, published)
     if isins is not None:
         chosen = tranches.join(isins.select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
         stored = stored.join(chosen, "lead_isin", "left_semi")
-    unusable = validate.rejected_rows(iss.first_rows(issues)).select("isin")
-    late = cut_lineage(
-        tranches.select("isin", "lead_isin").join(published.select("isin").distinct(), "isin", "left_anti")
-        .join(unusable, "isin", "left_anti").join(stored, "lead_isin").select("isin", "file_name")
+    unpublished = cut_lineage(
+        tranches.select("isin", "lead_isin", "tranche_no").join(published.select("isin").distinct(), "isin", "left_anti")
+        .join(stored, "lead_isin").select("isin", "lead_isin", "tranche_no", "file_name")
     )
-    rows = cut_lineage(deals.tranche_rows(tranches.join(late.select("isin"), "isin", "left_semi"), codes))
+    # Few issue rows are late, so the table is narrowed down to theirs before whole rows are moved.
+    own = cut_lineage(issues.join(sized_broadcast(unpublished.select("isin")), "isin", "left_semi"))
+    unusable = validate.rejected_rows(iss.first_rows(own)).select("isin")
+    numbered = cut_lineage(unpublished.join(unusable, "isin", "left_anti"))
+    late = numbered.select("isin", "file_name")
+    rows = cut_lineage(deals.tranche_rows(iss.deal_rows(own).join(numbered.drop("file_name"), "isin"), codes))
     if ids is None:
         ids = companies.resolve_names(issues, companies_df, aliases)
     members = deals.syndicates(deals.member_rows(rows), ids, rows.select("isin"))
     built = deals.with_tranche_record(rows, members).select("isin", "tranche").join(late, "isin")
-    changed = late.select("file_name").distinct()
+    changed = sized_broadcast(late.select("file_name").distinct())
     series = iss.derive_series_keys(iss.first_rows(issues)).select("isin", "series", F.lit(True).alias("known"))
     kept = published.select("file_name", "isin", "tranche", "place", F.lit(False).alias("late")).join(changed, "file_name", "left_semi")
     new = built.select("file_name", "isin", "tranche", F.lit(-1).alias("place"), F.lit(True).alias("late"))

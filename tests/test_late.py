@@ -15,6 +15,7 @@ from bondflow.operators import pages as pg
 from bondflow.plans import build as build_plan
 from bondflow.plans import enrich
 from bondflow.plans import ingest as ingest_plan
+from bondflow.plans import late as late_plan
 from bondflow.plans import publish as publish_plan
 from bondflow.sources import deal_docs
 from bondflow.sources.fields import FIELD_NAMES
@@ -64,6 +65,22 @@ def test_rejected_lead_and_chosen_isins(spark, tmp_path):
     assert everything["C"] == ("B", 5) and everything["N"][0] == "N" and set(everything) == {"C", "N"}
 
 
+def test_whole_issue_rows_are_kept_for_late_tranches_only(spark, monkeypatch):
+    kept, keep = [], late_plan.cut_lineage
+    monkeypatch.setattr(late_plan, "cut_lineage", lambda df: kept.append(keep(df)) or kept[-1])
+    rows = [
+        issue(1, "B", "가나 7-2"), issue(2, "A", "가나 7-1"), issue(3, "A", "가나 9-1", issue_size="-"), issue(4, "N", "가나 8-1"),
+        # The first row of an ISIN counts, and rows without an ISIN or a listing date belong to no deal.
+        issue(5, "C", "가나 7-3", issue_size="-"), issue(6, "C", "가나 7-3"), issue(7, None, "가나 7-4"), issue(8, "D", "가나 7-5", listing_date=None),
+    ]
+    held = table(spark, "deal_docs", [{"file_name": "B_5.json", "body": POSTED}, {"file_name": None, "body": POSTED}, {"file_name": "Q_6.json"}])
+    given = directory(spark), table(spark, "aliases", []), codes(spark)
+    (found,) = late_plan.update_late_deals(table(spark, "issues", rows), *given, held).collect()
+    assert (found.file_name, found.deal_number, found.late_isins, found.tranche_isins) == ("B_5.json", 5, ["A"], ["A", "B"])
+    assert {r.isin for df in kept if "korean_title" in df.columns for r in df.collect()} == {"A", "C"}
+    assert late_plan.update_late_deals(table(spark, "issues", []), *given, held).collect() == []
+
+
 def test_isin_wrapped_in_white_space_is_ingested_once(spark, tmp_path):
     page = {"isin": "N1", "code_grant_date": dt.date(2023, 5, 1), "fetched_at": dt.datetime(2024, 1, 1), "html": page_html("\n\t N1 \n", " 가 ", " 1 ")}
     requests, pages = table(spark, "requests", [{"pos": 0, "isin": "N1"}]), table(spark, "issue_pages", [page])
