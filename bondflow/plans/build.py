publish_requests: choose deals by their keys before moving issue rows

Symptom: A run over the request list moved whole issue rows between machines at every step that chose, numbered or completed them.
Evidence: On 0.04 GB of tables Spark's event log has 965 MB written to shuffles, 121 MB of them for whole rows going through six joins to choose the deals to build. On 0.01 GB, in a cluster session with 1500 MB for the driver, the run was stopped for taking more, after 90 MB of shuffle.
Fix: Deals are numbered and chosen by ISIN, lead and bond type alone, once; whole rows are then moved once, for the chosen deals. Saved rows that have all their lists no longer go through the join with newly found ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4000 -> 3120 s, shuffle 10.12 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 442 -> 442 MB; at 6 GB of input CPU 17835 -> 15303 s, shuffle 60.94 -> 41.66 GB, spill 0.40 -> 0.39 GB, read 3.60 -> 3.60 GB, longest task 115 -> 110 s, peak JVM execution memory of a task 1124 -> 1124 MB; with hot keys, at 1 GB of input CPU 3814 -> 3394 s, shuffle 9.90 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 442 -> 442 MB.

@@ -38,7 +38,9 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
     checked = validate.with_reason(issues)
     if rejects_path is not None:
         checked.where(F.col("reason").isNotNull()).select("pos", "isin", "reason").write.mode("overwrite").parquet(rejects_path)
-    tranches = cut_lineage(iss.number_tranches(checked.where("reason IS NULL").drop("reason")))
+    usable = checked.where("reason IS NULL").drop("reason")
+    # Deals are chosen by their numbered ISINs alone; whole rows are moved once, for the chosen ones.
+    tranches = cut_lineage(iss.number_tranches(usable).select("isin", "lead_isin", "tranche_no", "special_bond_type"))
     todo = tranches
     if post_log is not None:
         todo = todo.join(pb.pending_deals(tranches, post_log).select("isin"), "isin", "left_semi")
@@ -47,11 +49,11 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
         todo = todo.join(chosen, "lead_isin", "left_semi")
     if published_deals is not None:
         todo = todo.join(published_deals.select("isin"), "isin", "left_anti")
-    flags = terms.exclude_warrant_deals(todo)
-    kept = todo.join(flags.where(~F.col("excluded")).select("isin"), "isin", "left_semi")
+    flags = cut_lineage(terms.exclude_warrant_deals(todo))
+    kept = tranches.join(flags.where(~F.col("excluded")).select("isin"), "isin", "left_semi").drop("special_bond_type")
     if ids is None:
         ids = cut_lineage(companies.resolve_names(issues, companies_df, aliases))
-    built = deals.build_deals(kept, ids, codes).withColumn("body", document_json(F.col("document")))
+    built = deals.build_deals(iss.deal_rows(usable).join(kept, "isin"), ids, codes).withColumn("body", document_json(F.col("document")))
     return built, flags
 
 
@@ -112,8 +114,8 @@ def build_and_publish(spark: SparkSession, issues: DataFrame, companies_df: Data
 
     A rejected deal is logged with number 0 and its document kept under ``failed/``. Later runs
     build it again, and send it once it differs from what was sent last, as after its issuer has
-    been added to the directory. ``tranches`` are the numbered tranches of ``issues``, for callers
-    that have them.
+    been added to the directory. ``tranches`` are the numbered tranches of ``issues`` (isin, lead_isin,
+    tranche_no), for callers that have them.
     """
     log_path, updates_path, failed_path = (f"{store_dir}/{name}" for name in ("post_log", "updates", "failed"))
     documents = SCHEMAS["deal_docs"]
@@ -128,7 +130,7 @@ def build_and_publish(spark: SparkSession, issues: DataFrame, companies_df: Data
         docs = docs.unionByName(published_docs.select("file_name", "body", "written_at"))
     docs = cut_lineage(last_by(docs, ["file_name"], ["written_at", "body"]))
     # Deals are looked up in the whole table, as an unusable row can be the published one.
-    every = cut_lineage(iss.number_tranches(issues)) if tranches is None else tranches
+    every = cut_lineage(iss.number_tranches(issues).select("isin", "lead_isin", "tranche_no")) if tranches is None else tranches
     held = cut_lineage(late.published_tranches(docs))
     stored = every.join(held.select("isin").distinct(), "isin", "left_semi").select("lead_isin").distinct()
     published = every.join(stored, "lead_isin", "left_semi")

@@ -31,7 +31,10 @@ def rows_to_build(issues: DataFrame, filings: DataFrame, aliases: DataFrame) ->
     found = found.join(rows.where(new).select("isin").distinct(), "isin", "left_semi")
     found = found.select("isin", *[enrich.list_literal(F.col(c)).alias(f"found_{c}") for c in LIST_COLUMNS])
     lists = [F.coalesce(c, f"found_{c}", F.lit("[]")).alias(c) for c in LIST_COLUMNS]
-    return cut_lineage(rows.join(found, "isin", "left").select("pos", *ISSUE_PAGE_FIELDS, *lists))
+    # Only rows that lack a list are joined; the saved table, which grows with every run, stays where it is.
+    lacking = F.array_contains(F.array(*[F.col(c).isNull() for c in LIST_COLUMNS]), True)
+    filled = rows.where(lacking).join(found, "isin", "left").select("pos", *ISSUE_PAGE_FIELDS, *lists)
+    return cut_lineage(rows.where(~lacking).select("pos", *ISSUE_PAGE_FIELDS, *LIST_COLUMNS).unionByName(filled))
 
 
 def posted_documents(docs: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def publish_requests(spark: SparkSession, requests: DataFrame, pages: DataFrame,
     if path_exists(spark, updates_path):
         held = held.unionByName(spark.read.schema(SCHEMAS["deal_docs"]).parquet(updates_path))
     posted_before = cut_lineage(posted_documents(held))
-    tranches = cut_lineage(iss.number_tranches(issues))
+    tranches = cut_lineage(iss.number_tranches(issues).select("isin", "lead_isin", "tranche_no", "special_bond_type"))
     known = cut_lineage(outcomes_before_sending(requests, issues, tranches, cut_lineage(published_isins(posted_before, logged))))
 
     # Late tranches join their document where it can be read; without one there is nothing to send.

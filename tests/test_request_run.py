@@ -6,8 +6,10 @@ import datetime as dt
 import json
 
 from bondflow.operators import issues as iss
-from bondflow.plans.requests import publish_requests
+from bondflow.plans.requests import publish_requests, rows_to_build
+from bondflow.sources.tables import LIST_COLUMNS
 from tests.helpers import issue, table
+from tests.test_rules import TERMS_HTML
 
 AT = dt.datetime(2024, 1, 1)
 LABELS = {
@@ -61,3 +63,19 @@ def test_every_outcome_and_a_second_run(spark, tmp_path, monkeypatch):
     new = spark.read.parquet(f"{tmp_path}/issues").collect()
     assert [r.isin for r in new] == ["NEW"]
     assert spark.read.parquet(f"{tmp_path}/outcomes").count() == 2 * len(first)
+
+
+def test_rows_lacking_a_list_get_those_of_their_prospectus(spark):
+    filing = {
+        "filing_id": 1, "company_name": "가나캐피탈", "filed_date": dt.date(2020, 9, 4), "title": "투자설명서", "result_rank": 1,
+        "offering_html": "<p>제1-1회 무보증사채</p>", "terms_html": TERMS_HTML,
+    }
+    nothing = dict.fromkeys(LIST_COLUMNS)
+    saved = {"bookrunners": "['마바증권']", "bkr_parts": "['1']"}
+    rows = [issue(0, "A", " 가나 1-1\n", **nothing), issue(1, "S", " 가나 2-1 ", **saved), issue(2, "P", "가나 3-1", **saved | {"comanagers": None}), issue(3, None, "가나 4-1", **nothing)]
+    found = rows_to_build(table(spark, "issues", rows), table(spark, "filings", [filing]), table(spark, "aliases", []))
+    got = {r.pos: (r.isin, r.korean_title, r.bookrunners, r.comanagers) for r in found.collect()}
+    assert got == {
+        0: ("A", "가나 1-1", "['다라증권']", "['마바증권']"), 1: ("S", " 가나 2-1 ", "['마바증권']", "[]"),
+        2: ("P", "가나 3-1", "['마바증권']", "[]"), 3: (None, "가나 4-1", "[]", "[]"),
+    }

@@ -186,6 +186,22 @@ def test_build_resumes_from_its_parse_log(spark, tmp_path):
     assert [r.isins for r in late.collect()] == [["A", "B", "D"]]
 
 
+def test_deals_are_chosen_before_whole_issue_rows_are_moved(spark, monkeypatch):
+    kept, keep = [], build_plan.cut_lineage
+    monkeypatch.setattr(build_plan, "cut_lineage", lambda df: kept.append(keep(df)) or kept[-1])
+    rows = [
+        issue(0, "A", "가나 1-1", issue_size="-"), issue(1, "A", "가나 1-3"), issue(2, "B", "가나 1-2"), issue(3, "B", "가나 1-2"), issue(4, None, "가나 1-4"),
+        issue(5, "W", "가나 2-1", special_bond_type="일반채권 -분리형BW"), issue(6, "V", "가나 2-2"), issue(7, "X", "가나 3-1", issue_size=None),
+    ]
+    none = table(spark, "companies", []), table(spark, "aliases", [])
+    built, flags = build_plan.build(table(spark, "issues", rows), *none, codes(spark))
+    # The first usable row of an ISIN counts.
+    assert [(r.lead_isin, r.isins) for r in built.collect()] == [("B", ["B", "A"])]
+    assert {r.isin: r.excluded for r in flags.collect()} == {"A": False, "B": False, "V": True, "W": True}
+    assert not any("issue_size" in df.columns for df in kept)
+    assert build_plan.build(table(spark, "issues", []), *none, codes(spark))[0].collect() == []
+
+
 def test_page_refetch_changes(spark):
     t0 = dt.datetime(2024, 1, 1)
     old = page_html("R1", "가", "1")
