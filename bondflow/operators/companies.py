@@ -9,7 +9,7 @@ resolved once however many issue rows carry it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondflow.functions import columns as C
@@ -19,16 +19,21 @@ from bondflow.sources.issue_table import decode_lists
 SHORT_NAME = 2  # a clean name this short is looked up by its alias first
 
 
-def normalize_names(issues: DataFrame) -> DataFrame:
-    """Distinct (kind, name, clean_name) for issuers, paying agents and banks."""
-    rows = decode_lists(issues)
-    issuers = rows.select(F.lit("issuer").alias("kind"), F.col("issuer_name").alias("name"))
-    agents = rows.select(F.lit("agent").alias("kind"), F.col("principal_paying_agency").alias("name"))
-    banks = rows.select(
-        F.lit("bank").alias("kind"),
-        F.explode(F.array_union(F.coalesce("bookrunners", F.array()), F.coalesce("comanagers", F.array()))).alias("name"),
+def _row_names() -> Column:
+    """The (kind, name) of every company in a decoded issue row: issuer, paying agent and banks."""
+    def named(kind: str, name: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), name.alias("name"))
+
+    banks = F.array_union(F.coalesce("bookrunners", F.array()), F.coalesce("comanagers", F.array()))
+    return F.concat(
+        F.array(named("issuer", F.col("issuer_name")), named("agent", F.col("principal_paying_agency"))),
+        F.transform(banks, lambda bank: named("bank", bank)),
     )
-    names = issuers.unionByName(agents).unionByName(banks).where(F.col("name").isNotNull()).distinct()
+
+
+def normalize_names(issues: DataFrame) -> DataFrame:
+    """Distinct (kind, name, clean_name) for issuers, paying agents and banks, in one pass over the rows."""
+    names = decode_lists(issues).select(F.inline(_row_names())).where(F.col("name").isNotNull()).distinct()
     clean = F.when(F.col("kind") == "issuer", C.strip_brackets("name")).otherwise(C.lookup_name("name"))
     return names.withColumn("clean_name", clean)
 
@@ -138,18 +143,7 @@ def unresolved_company_report(issues: DataFrame, ids: DataFrame) -> DataFrame:
     carried = rows.select(
         "pos",
         "issuer_name",
-        F.explode(
-            F.array_distinct(
-                F.concat(
-                    F.array(F.struct(F.lit("issuer").alias("kind"), F.col("issuer_name").alias("name"))),
-                    F.array(F.struct(F.lit("agent").alias("kind"), F.col("principal_paying_agency").alias("name"))),
-                    F.transform(
-                        F.array_union(F.coalesce("bookrunners", F.array()), F.coalesce("comanagers", F.array())),
-                        lambda n: F.struct(F.lit("bank").alias("kind"), n.alias("name")),
-                    ),
-                )
-            )
-        ).alias("k"),
+        F.explode(F.array_distinct(_row_names())).alias("k"),
     ).select("pos", "issuer_name", "k.kind", "k.name")
     unresolved = ids.where(F.col("company_id") == -1).select("kind", "name")
     return (

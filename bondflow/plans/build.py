@@ -60,12 +60,14 @@ def build(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes:
 def deal_documents(issues: DataFrame, companies_df: DataFrame, aliases: DataFrame, codes: DataFrame) -> DataFrame:
     """One document per deal (see ``deals.build_deals``), without warrant deals and without tranches
     whose first row is unusable. The first tranche left leads; a deal with none left has no document."""
-    tranches = cut_lineage(iss.number_tranches(issues))
-    kept = tranches.join(terms.exclude_warrant_deals(tranches).where("excluded").select("isin"), "isin", "left_anti")
-    kept = validate.with_reason(kept).where("reason IS NULL").drop("reason")
+    tranches = cut_lineage(validate.with_reason(iss.number_tranches(issues)))
+    # Tranches are chosen and numbered again without the rest of their rows, which are then moved once.
+    keys = tranches.select("isin", "lead_isin", "tranche_no", "special_bond_type", "reason")
+    kept = keys.join(terms.exclude_warrant_deals(keys).where("excluded").select("isin"), "isin", "left_anti").where("reason IS NULL")
     leads = kept.groupBy("lead_isin").agg(F.min_by("isin", "tranche_no").alias("_lead"), F.min("tranche_no").alias("_first"))
-    kept = kept.join(leads, "lead_isin").withColumn("lead_isin", F.col("_lead")).withColumn("tranche_no", F.col("tranche_no") - F.col("_first"))
-    return deals.build_deals(kept.drop("_lead", "_first"), cut_lineage(companies.resolve_names(issues, companies_df, aliases)), codes)
+    numbers = kept.join(leads, "lead_isin").select("isin", F.col("_lead").alias("lead_isin"), (F.col("tranche_no") - F.col("_first")).alias("tranche_no"))
+    rows = tranches.drop("lead_isin", "tranche_no", "reason").join(numbers, "isin")
+    return deals.build_deals(rows, cut_lineage(companies.resolve_names(issues, companies_df, aliases)), codes)
 
 
 PARSE_LOG_SCHEMA = "isin string, lead_isin string, parse_notes array<string>, run_id bigint"

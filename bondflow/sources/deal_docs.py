@@ -88,16 +88,17 @@ def read_documents(spark, path: str) -> DataFrame:
 def describe_documents(documents: DataFrame) -> DataFrame:
     """What each document of ``read_documents`` holds: issuer, ISINs, total size and members, and the
     fewest fields found in the deal, in any tranche and in any member."""
-    tranches = F.from_json("body", "struct<Tranches:array<string>>")["Tranches"]
-    members = F.flatten(F.transform(tranches, lambda t: F.from_json(t, "struct<Syndicate:array<string>>")["Syndicate"]))
+    members = F.flatten(F.transform("tranches", lambda t: F.from_json(t, "struct<Syndicate:array<string>>")["Syndicate"]))
+    # Columns of their own, as each is used more than once and would be parsed again each time.
+    texts = documents.withColumn("tranches", F.from_json("body", "struct<Tranches:array<string>>")["Tranches"]).withColumn("members", members)
 
-    def fields(objects: Column) -> Column:
+    def fields(objects: str) -> Column:
         return F.array_min(F.transform(objects, lambda o: F.size(F.json_object_keys(o))))
 
     zero = F.lit(0).cast("decimal(28,2)")
     total = F.aggregate("doc.Tranches", zero, lambda acc, t: (acc + F.coalesce(t["CurrencyAmount"], zero)).cast("decimal(28,2)"))
-    return documents.select(
+    return texts.select(
         "lead_isin", F.col("doc.IssuerId").alias("issuer_id"), F.transform("doc.Tranches", lambda t: F.get(t["ISINs"], 0)).alias("tranche_isins"),
-        total.alias("total_millions"), F.size(members).alias("n_members"), F.size(F.json_object_keys("body")).alias("n_deal_fields"),
-        fields(tranches).alias("n_tranche_fields"), fields(members).alias("n_member_fields"),
+        total.alias("total_millions"), F.size("members").alias("n_members"), F.size(F.json_object_keys("body")).alias("n_deal_fields"),
+        fields("tranches").alias("n_tranche_fields"), fields("members").alias("n_member_fields"),
     )

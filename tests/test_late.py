@@ -9,9 +9,11 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from bondflow.operators import audit
 from bondflow.operators import pages as pg
+from bondflow.operators.documents import DEAL_TYPE
 from bondflow.plans import build as build_plan
 from bondflow.plans import enrich
 from bondflow.plans import ingest as ingest_plan
@@ -148,3 +150,15 @@ def test_written_documents_lead_with_the_first_usable_tranche(spark, tmp_path):
     assert (found.lead_isin, found.issuer_id, found.tranche_isins, float(found.total_millions)) == ("B", 5, ["B", "C"], 50001.5)
     assert (found.n_members, found.n_deal_fields, found.n_tranche_fields, found.n_member_fields) == (2, 30, 47, 5)
     assert read.first().doc == built.first().document
+    # Each text is parsed once, however many columns need its parts.
+    plan = deal_docs.describe_documents(read)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(Tranches,ArrayType(StringType") == plan.count("from_json(StructField(Syndicate,") == 1
+
+
+@pytest.mark.parametrize("body", [None, "", "{cut", "{}", '{"Tranches": null}', '{"Tranches": []}'])
+def test_describing_odd_documents(spark, body):
+    # Made-up damaged and empty texts.
+    read = spark.createDataFrame([("A", body)], "lead_isin string, body string")
+    read = read.withColumn("doc", F.from_json("body", DEAL_TYPE))
+    found = deal_docs.describe_documents(read).first()
+    assert (found.lead_isin, found.issuer_id, found.n_tranche_fields, found.n_member_fields) == ("A", None, None, None)

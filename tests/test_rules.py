@@ -144,6 +144,17 @@ def resolve(spark, names, companies_rows, alias_rows=()):
     return {r.name: r.company_id for r in companies.attach_company_ids(n, best).collect()}
 
 
+def test_names_are_read_in_one_pass(spark):
+    rows = [issue(0, "A", "가나 1", issuer_name=None, bookrunners="['다라', '다라']", comanagers="['마바', '다라']"),
+            issue(0, "A", "가나 1", issuer_name="", principal_paying_agency=None, bookrunners=None, comanagers="[cut"), issue(1, None, "가나 2", issuer_name="다라")]
+    names = companies.normalize_names(table(spark, "issues", rows))
+    assert sorted((r["kind"], r["name"]) for r in names.collect()) == [
+        ("agent", "사아은행"), ("bank", "다라"), ("bank", "마바"), ("issuer", ""), ("issuer", "다라")
+    ]
+    assert names._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    assert companies.normalize_names(table(spark, "issues", [])).collect() == []
+
+
 def test_companies_are_searched_without_the_company_sign_and_chosen_per_kind(spark):
     # Made-up companies; 나다라은행 stands in the directory twice, once with its bracketed addition.
     rows = [issue(0, "A", "가나 1", issuer_name="㈜가나다", principal_paying_agency="나다라은행(주)"),
